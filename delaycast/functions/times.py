@@ -1,8 +1,10 @@
 """Wall-clock times of the feed and the ISO text of the messages.
 
 The feed writes local times as ``d/M/yyyy H:m:s`` with one- or two-digit fields.
-Parsing builds a ``TIMESTAMP_NTZ`` from the parts, so no result depends on the
-session time zone, and formatting reads the parts back the same way.
+Every conversion goes through epoch seconds: the text is parsed with an explicit
+zone appended (UTC for wall-clock arithmetic, or the local zone), so no result
+depends on the session time zone, and text is rebuilt from the seconds with
+integer arithmetic rather than ``date_format`` (which renders in the session zone).
 """
 
 from __future__ import annotations
@@ -16,95 +18,85 @@ from delaycast.config import LOCAL_OFFSET_HOURS, LOCAL_ZONE
 _LOCAL_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 # yyyy-MM-ddTHH:mm:ss.SSSZ as the ingest writes it.
 _ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+_DAY = 86400
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_local_time(c: Column | str) -> Column:
-    """``TIMESTAMP_NTZ`` of a ``d/M/yyyy H:m:s`` text naming a real date and time.
+def local_epoch_seconds(c: Column | str, zone: str | None = None) -> Column:
+    """Epoch seconds of a ``d/M/yyyy H:m:s`` text naming a real date and time.
 
-    Anything else (empty, other layout, 31/02, 24:00:00, second 60) gives null.
+    With ``zone`` the text is wall-clock time there (a time in the spring-forward
+    gap moves forward by the gap; a repeated autumn hour takes the earlier
+    instant).  Without, the text is read as UTC, so the result is its wall clock
+    as seconds, fit for fixed-offset arithmetic.  Anything else (empty, other
+    layout, 31/02, 24:00:00, second 60) gives null.
     """
     s = _col(c)
-    p = F.split(s, "[/ :]")
-    sec = p.getItem(5).cast("int")
-    ts = F.try_make_timestamp_ntz(
-        p.getItem(2).cast("int"),
-        p.getItem(1).cast("int"),
-        p.getItem(0).cast("int"),
-        p.getItem(3).cast("int"),
-        p.getItem(4).cast("int"),
-        sec,
+    if zone is None:
+        ts = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("d/M/yyyy H:m:s xx"))
+    else:
+        ts = F.try_to_timestamp(F.concat(s, F.lit(" " + zone)), F.lit("d/M/yyyy H:m:s VV"))
+    return F.unix_seconds(F.when(s.rlike(_LOCAL_TIME), ts))
+
+
+def local_date(c: Column | str) -> Column:
+    """Calendar date of a feed time text (its own wall clock), null if it does not parse."""
+    return F.date_from_unix_date(F.floor(local_epoch_seconds(c) / _DAY).cast("int"))
+
+
+def format_epoch_iso(seconds: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.000Z`` text of epoch seconds, in UTC."""
+    day = F.floor(seconds / _DAY)
+    sod = seconds - day * _DAY
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.lit("T"),
+        two(F.floor(sod / 3600)),
+        F.lit(":"),
+        two(F.floor(sod % 3600 / 60)),
+        F.lit(":"),
+        two(sod % 60),
+        F.lit(".000Z"),
     )
-    return F.when(s.rlike(_LOCAL_TIME) & (sec < 60), ts)
 
 
-def local_to_utc_fixed(ts: Column, hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """Shift a local wall-clock time back by a fixed number of hours."""
-    return ts - F.make_dt_interval(F.lit(0), F.lit(hours))
+def local_text_to_utc_iso(c: Column | str, zone: str | None = None, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """Feed time text to UTC ISO text.
 
-
-def local_to_utc_zoned(ts: Column, zone: str = LOCAL_ZONE) -> Column:
-    """Read a wall-clock time in ``zone`` and return the UTC wall-clock time.
-
-    A time inside the spring-forward gap moves forward by the gap; a repeated
-    autumn hour takes the earlier instant.
+    Without ``zone``: the local time minus a fixed ``offset_hours`` (right for
+    summer time).  With ``zone`` (e.g. ``Europe/Rome``): the offset follows the
+    zone's summer and winter time.
     """
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), ts)
-
-
-def format_iso_utc(ts: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.000Z`` text of a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02d.000Z",
-        F.year(ts),
-        F.month(ts),
-        F.dayofmonth(ts),
-        F.hour(ts),
-        F.minute(ts),
-        F.second(ts),
-    )
+    if zone is None:
+        return format_epoch_iso(local_epoch_seconds(c) - F.lit(offset_hours * 3600))
+    return format_epoch_iso(local_epoch_seconds(c, zone))
 
 
-def local_text_to_utc_iso(c: Column | str, zone: str | None = None) -> Column:
-    """Feed time text to UTC ISO text: fixed two-hour offset, or ``zone`` if given."""
-    ts = parse_local_time(c)
-    utc = local_to_utc_fixed(ts) if zone is None else local_to_utc_zoned(ts, zone)
-    return F.when(ts.isNotNull(), format_iso_utc(utc))
+def parse_iso_utc(c: Column | str) -> Column:
+    """Timestamp of a ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text (UTC), null if malformed."""
+    s = _col(c)
+    ts = F.try_to_timestamp(s, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+    return F.when(s.rlike(_ISO_UTC), ts)
 
 
 def parse_iso_utc_hour(c: Column | str) -> Column:
     """Start of the UTC hour of a ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text, as a timestamp."""
-    s = _col(c)
-    ts = F.try_make_timestamp(
-        F.substring(s, 1, 4).cast("int"),
-        F.substring(s, 6, 2).cast("int"),
-        F.substring(s, 9, 2).cast("int"),
-        F.substring(s, 12, 2).cast("int"),
-        F.lit(0),
-        F.lit(0),
-        F.lit("UTC"),
-    )
-    valid = (
-        s.rlike(_ISO_UTC)
-        & (F.substring(s, 15, 2).cast("int") < 60)
-        & (F.substring(s, 18, 2).cast("int") < 60)
-    )
-    return F.when(valid, ts)
-
-
-def parse_iso_utc(c: Column | str) -> Column:
-    """Timestamp of a ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text (UTC), null if malformed."""
-    s = _col(c)
-    ts = F.try_make_timestamp(
-        F.substring(s, 1, 4).cast("int"),
-        F.substring(s, 6, 2).cast("int"),
-        F.substring(s, 9, 2).cast("int"),
-        F.substring(s, 12, 2).cast("int"),
-        F.substring(s, 15, 2).cast("int"),
-        F.substring(s, 18, 6).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(s.rlike(_ISO_UTC) & (F.substring(s, 18, 2).cast("int") < 60), ts)
+    return F.timestamp_seconds(F.floor(F.unix_seconds(parse_iso_utc(c)) / 3600) * 3600)
+
+
+__all__ = [
+    "LOCAL_ZONE",
+    "format_epoch_iso",
+    "local_date",
+    "local_epoch_seconds",
+    "local_text_to_utc_iso",
+    "parse_iso_utc",
+    "parse_iso_utc_hour",
+]

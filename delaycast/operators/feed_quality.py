@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.times import parse_local_time
+from delaycast.functions.times import local_date
 from delaycast.operators.dedup import first_rows
 from delaycast.operators.regions import attach_region
 from delaycast.schemas import FEED_ORDER, is_blank_line, is_header_line
@@ -71,7 +71,7 @@ def snapshot_growth(feed_rows: DataFrame) -> DataFrame:
 def late_reported_runs(feed_rows: DataFrame) -> DataFrame:
     """Runs first listed in the export of a day later than their departure date."""
     rows = feed_rows.filter(F.col("numTreno").isNotNull()).withColumn(
-        "dep_date", F.to_date(parse_local_time("oraPart"))
+        "dep_date", local_date("oraPart")
     ).filter(F.col("dep_date").isNotNull())
     first = first_rows(rows, ["numTreno", "dep_date"], ["feed_day", "polled_at"])
     return first.filter(F.col("feed_day") > F.col("dep_date")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from delaycast.functions.times import parse_local_time
+from delaycast.functions.times import local_date
 from delaycast.operators.regions import attach_region
 
 
@@ -41,7 +41,7 @@ def worst_runs_per_day(typed: DataFrame, k: int = 10) -> DataFrame:
     each task before the shuffle, so a busy day moves at most ``k`` rows per task.
     """
     rows = typed.filter(F.col("ritardoArr").isNotNull() & F.col("numTreno").isNotNull()).withColumn(
-        "day", F.to_date(parse_local_time("oraPart"))
+        "day", local_date("oraPart")
     ).filter(F.col("day").isNotNull())
     w = Window.partitionBy("day").orderBy(
         F.col("ritardoArr").desc(),
@@ -81,7 +81,7 @@ def region_delay_daily(typed: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per origin region and service day: runs, mean and worst arrival delay."""
     rows = (
         typed.filter(F.col("ritardoArr").isNotNull())
-        .withColumn("day", F.to_date(parse_local_time("oraPart")))
+        .withColumn("day", local_date("oraPart"))
         .filter(F.col("day").isNotNull())
         .select("stazPart", "day", "ritardoArr")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.messages import encode_message
 from delaycast.functions.text import empty_if_null
-from delaycast.functions.times import format_iso_utc, local_to_utc_fixed, local_to_utc_zoned, parse_local_time
+from delaycast.config import LOCAL_OFFSET_HOURS
+from delaycast.functions.times import format_epoch_iso, local_epoch_seconds
 from delaycast.operators.dedup import first_rows
 from delaycast.operators.regions import attach_region, region_dimension
 from delaycast.schemas import FEED_FIELDS, MESSAGE_FIELDS
@@ -33,12 +34,12 @@ def messages_from_first_rows(
     first: DataFrame, dimension: DataFrame, keys: list[str] = TRAIN_KEY, zone: str | None = None
 ) -> DataFrame:
     """Messages for the first rows whose two times parse, with the origin's region."""
-    parsed = first.withColumns({"_dep": parse_local_time("oraPart"), "_arr": parse_local_time("oraArr")})
-    sendable = parsed.filter(F.col("_dep").isNotNull() & F.col("_arr").isNotNull())
-    to_utc = local_to_utc_fixed if zone is None else (lambda ts: local_to_utc_zoned(ts, zone))
-    converted = sendable.withColumns(
-        {"oraPart": format_iso_utc(to_utc(F.col("_dep"))), "oraArr": format_iso_utc(to_utc(F.col("_arr")))}
+    shift = LOCAL_OFFSET_HOURS * 3600 if zone is None else 0
+    parsed = first.withColumns(
+        {"_dep": local_epoch_seconds("oraPart", zone) - shift, "_arr": local_epoch_seconds("oraArr", zone) - shift}
     )
+    sendable = parsed.filter(F.col("_dep").isNotNull() & F.col("_arr").isNotNull())
+    converted = sendable.withColumns({"oraPart": format_epoch_iso(F.col("_dep")), "oraArr": format_epoch_iso(F.col("_arr"))})
     with_region = attach_region(converted, dimension)
     extra = [k for k in keys if k not in MESSAGE_FIELDS]
     return with_region.select(*extra, *[empty_if_null(f).alias(f) for f in MESSAGE_FIELDS])
