@@ -39,12 +39,10 @@ def is_json_object(value: Column | str = "value") -> Column:
 
 
 def decode_message(value: Column | str = "value") -> Column:
-    """Struct of the declared keys as text; all null unless the payload is an object.
+    """Struct of the declared keys as text; null unless the payload is an object.
 
     Keys match case-sensitively, extra keys are ignored, a JSON number or boolean
     becomes its JSON text and an absent key or JSON null gives null.
     """
     text = _col(value).cast("string")
-    return F.when(is_json_object(value), F.from_json(text, DECODED_SCHEMA)).otherwise(
-        F.lit(None).cast(DECODED_SCHEMA)
-    )
+    return F.when(is_json_object(value), F.from_json(text, DECODED_SCHEMA))

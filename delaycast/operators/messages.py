@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.functions.messages import is_json_object, payload_text
+from delaycast.functions.messages import payload_text
 from delaycast.functions.numbers import lenient_double, lenient_int
 from delaycast.schemas import REQUIRED_MESSAGE_FIELDS
 from delaycast.sources.topic import decode_topic
@@ -47,19 +47,29 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 
     ``not_json``: not one valid UTF-8 JSON object; ``missing_field``: a required
     field absent or null; ``bad_number``: train number or departure delay is not a
-    lenient integer.  One narrow pass: no join against the scored output.
+    lenient integer.  One narrow pass, no join against the scored output; each
+    step is its own projection so the payload is parsed and each number
+    converted once.
     """
-    decoded = decode_topic(records, keep=("partition", "offset", "value"))
-    num = lenient_int("numTreno").cast("double")
-    dep = lenient_int("ritardoPart").cast("double")
+    decoded = decode_topic(records, keep=("partition", "offset", "value"), with_validity=True)
+    fields = decoded.select("partition", "offset", "value", F.col("is_object").alias("_object"), *REQUIRED_MESSAGE_FIELDS)
+    checked = fields.select(
+        "partition",
+        "offset",
+        "value",
+        "_object",
+        _any_missing().alias("_missing"),
+        lenient_int("numTreno").cast("double").alias("_num"),
+        lenient_int("ritardoPart").cast("double").alias("_dep"),
+    )
+    bad_number = F.col("_num").isNull() | F.isnan("_num") | F.col("_dep").isNull() | F.isnan("_dep")
     reason = (
-        F.when(~is_json_object("value"), F.lit("not_json"))
-        .when(_any_missing(), F.lit("missing_field"))
-        .when(num.isNull() | F.isnan(num) | dep.isNull() | F.isnan(dep), F.lit("bad_number"))
+        F.when(~F.col("_object"), F.lit("not_json"))
+        .when(F.col("_missing"), F.lit("missing_field"))
+        .when(bad_number, F.lit("bad_number"))
     )
-    return (
-        decoded.select("partition", "offset", reason.alias("reason"), payload_text("value").alias("payload"))
-        .filter(F.col("reason").isNotNull())
+    return checked.select("partition", "offset", reason.alias("reason"), payload_text("value").alias("payload")).filter(
+        F.col("reason").isNotNull()
     )
 
 

@@ -51,14 +51,23 @@ def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def decode_topic(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_topic(
+    records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), with_validity: bool = False
+) -> DataFrame:
     """Decode each payload into the declared keys, as text columns.
 
     ``@lt`` and ``@timestamp`` become ``at_lt`` and ``at_timestamp``.  A payload
-    that is not one valid JSON object gives nulls in every field.
+    that is not one valid JSON object gives nulls in every field; with
+    ``with_validity`` a boolean ``is_object`` column says which payloads were.
     """
-    msg = decode_message("value")
-    return records.select(
+    # The record is decoded by a generator (``inline`` of a one-element array): it
+    # runs once per message, and filters on the decoded fields stay above it.  In a
+    # projection the optimizer would push such filters below it and substitute the
+    # parse into every field the filter reads.
+    record = F.struct(*[F.col(c) for c in keep], decode_message("value").alias("_msg"))
+    parsed = records.select(F.inline(F.array(record)))
+    return parsed.select(
         *keep,
-        *[msg.getField(k).alias(DECODED_COLUMN.get(k, k)) for k in DECODED_KEYS],
+        *([F.col("_msg").isNotNull().alias("is_object")] if with_validity else []),
+        *[F.col("_msg").getField(k).alias(DECODED_COLUMN.get(k, k)) for k in DECODED_KEYS],
     )
