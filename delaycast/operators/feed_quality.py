@@ -15,15 +15,21 @@ def _order():
 
 
 def feed_corrections(feed_rows: DataFrame) -> DataFrame:
-    """Runs whose arrival delay changed between snapshots of one export day."""
+    """Runs whose arrival delay changed between snapshots of one export day.
+
+    A run appears at most once or twice per poll, and a day has a bounded number
+    of polls, so the sets of distinct delay texts and polls of one run-day are
+    small.  Counting them as set sizes keeps the whole report one hash aggregation,
+    partial in each task, instead of a three-way expansion for two distinct counts.
+    """
     rows = feed_rows.filter(F.col("numTreno").isNotNull() & F.col("ritardoArr").isNotNull() & ~is_header_line())
     return (
         rows.groupBy("feed_day", "numTreno")
         .agg(
             F.min_by("ritardoArr", _order()).alias("first_value"),
             F.max_by("ritardoArr", _order()).alias("last_value"),
-            F.count_distinct("ritardoArr").alias("values"),
-            F.count_distinct("poll_id").alias("polls"),
+            F.size(F.collect_set("ritardoArr")).cast("bigint").alias("values"),
+            F.size(F.collect_set("poll_id")).cast("bigint").alias("polls"),
         )
         .filter(F.col("values") >= 2)
     )
