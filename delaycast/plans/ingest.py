@@ -17,7 +17,7 @@ from delaycast.config import LOCAL_OFFSET_HOURS
 from delaycast.functions.times import format_epoch_iso, local_epoch_seconds
 from delaycast.operators.dedup import first_rows
 from delaycast.operators.regions import attach_region, region_dimension
-from delaycast.schemas import FEED_FIELDS, MESSAGE_FIELDS
+from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS, MESSAGE_FIELDS
 from delaycast.sources.tables import read_table
 
 TRAIN_KEY = ["numTreno"]
@@ -42,7 +42,7 @@ def messages_from_first_rows(
     converted = sendable.withColumns({"oraPart": format_epoch_iso(F.col("_dep")), "oraArr": format_epoch_iso(F.col("_arr"))})
     with_region = attach_region(converted, dimension)
     extra = [k for k in keys if k not in MESSAGE_FIELDS]
-    return with_region.select(*extra, *[empty_if_null(f).alias(f) for f in MESSAGE_FIELDS])
+    return with_region.select(*extra, *[empty_if_null(f).alias(f) for f in INGEST_COLUMNS])
 
 
 def ingest_messages(feed_rows: DataFrame, dimension: DataFrame, keys: list[str] = TRAIN_KEY) -> DataFrame:

@@ -4,7 +4,7 @@ WITH f AS (
   FROM feed_rows WHERE numTreno IS NOT NULL),
 p AS (
   SELECT *, CASE WHEN regexp_full_match(oraPart, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') THEN try_strptime(oraPart, '%d/%m/%Y %H:%M:%S') END AS dep, CASE WHEN regexp_full_match(oraArr, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') THEN try_strptime(oraArr, '%d/%m/%Y %H:%M:%S') END AS arr FROM f WHERE rn = 1)
-SELECT coalesce(categoria, '') AS categoria, numTreno, coalesce(stazPart, '') AS stazPart,
+SELECT numTreno, coalesce(categoria, '') AS categoria, coalesce(stazPart, '') AS stazPart,
        strftime((dep) - INTERVAL 2 HOUR, '%Y-%m-%dT%H:%M:%S.000Z') AS oraPart, coalesce(ritardoPart, '') AS ritardoPart,
        coalesce(stazArr, '') AS stazArr, coalesce(m.region, 'unkown') AS regione,
        strftime((arr) - INTERVAL 2 HOUR, '%Y-%m-%dT%H:%M:%S.000Z') AS oraArr, coalesce(ritardoArr, '') AS ritardoArr,

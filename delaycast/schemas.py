@@ -55,6 +55,10 @@ MESSAGE_FIELDS = [
     "variazioni",
 ]
 
+#: Columns of an ingest output row: the train number (the key) first, then the
+#: other message fields in publishing order.
+INGEST_COLUMNS = ["numTreno", *[f for f in MESSAGE_FIELDS if f != "numTreno"]]
+
 #: Keys the scorer decodes from a message, all as text.  ``@lt`` is declared but
 #: nothing produces it; ``@timestamp`` is the relay's ingest stamp.
 DECODED_KEYS = [

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from delaycast.operators.regions import region_dimension
 from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, first_per_key, messages_from_first_rows, publishable
-from delaycast.schemas import FEED_FIELDS, MESSAGE_FIELDS
+from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS
 from delaycast.sources.sinks import to_topic_records, write_topic_files
 from delaycast.streaming.ledger import BatchTable
 
@@ -37,7 +37,7 @@ def _ledger_schema(keys: list[str]) -> T.StructType:
 
 def _message_schema(keys: list[str]) -> T.StructType:
     fields = [T.StructField("feed_day", T.DateType())] if "feed_day" in keys else []
-    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS]])
+    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in INGEST_COLUMNS]])
 
 
 class IngestBatch:
