@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
+from delaycast.config import LOCAL_ZONE
 from delaycast.functions.text import empty_if_null
 from delaycast.schemas import FEED_FIELDS, FEED_TEXT_SCHEMA, is_blank_line
 
@@ -69,6 +72,29 @@ def snapshot_csv_stream(
     return _with_file_position(reader.csv(landing_dir))
 
 
+def snapshot_rows(csv_lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Lines of export CSV files (from :func:`read_snapshot_csv`) as snapshot rows.
+
+    Each file is one poll: ``polled_at`` is its modification time, ``poll_id`` a
+    stable hash of its path, ``feed_day`` the first ``yyyyMMdd`` in the file name
+    (else the poll's date in ``zone``), and ``line_no`` the line's position in the
+    file.  Quoted line breaks make the reader keep each file in one task, in file
+    order, so the position comes from ``monotonically_increasing_id`` numbered per
+    file.  Call it on a batch (in a stream, inside ``foreachBatch``).
+    """
+    name_day = F.to_date(F.regexp_extract(F.col("source_file"), r"([0-9]{8})[^/]*$", 1), "yyyyMMdd")
+    local_day = F.to_date(F.from_utc_timestamp(F.col("polled_at"), zone))
+    positioned = csv_lines.withColumn("_pos", F.monotonically_increasing_id())
+    w = Window.partitionBy("source_file").orderBy("_pos")
+    return positioned.select(
+        F.xxhash64("source_file").alias("poll_id"),
+        "polled_at",
+        F.coalesce(name_day, local_day).alias("feed_day"),
+        (F.row_number().over(w) - 1).cast("int").alias("line_no"),
+        *FEED_FIELDS,
+    )
+
+
 def snapshot_table_stream(
     spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:

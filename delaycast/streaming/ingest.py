@@ -1,5 +1,8 @@
 """Streaming ingest: snapshots land, messages go out, each key once.
 
+Snapshots arrive either as snapshot-row files or as the export's CSV files
+(``from_csv``: each file is one poll, see :func:`delaycast.sources.feed.snapshot_rows`).
+
 Every micro-batch (one or more whole polls, in poll order) is handled by
 :class:`IngestBatch` in ``foreachBatch``:
 
@@ -26,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from delaycast.operators.regions import region_dimension
 from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, first_per_key, messages_from_first_rows, publishable
 from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS
+from delaycast.sources.feed import snapshot_rows
 from delaycast.sources.sinks import to_topic_records, write_topic_files
 from delaycast.streaming.ledger import BatchTable
 
@@ -52,8 +56,10 @@ class IngestBatch:
         keys: list[str] = TRAIN_KEY,
         topic_dir: str | None = None,
         publish: Callable[[DataFrame, int], None] | None = None,
+        from_csv: bool = False,
     ):
         self.keys = list(keys)
+        self.from_csv = from_csv
         self.dimension = region_dimension(station_regions)
         by_day = ("feed_day",) if "feed_day" in self.keys else ()
         self.ledger = BatchTable(spark, ledger_dir, _ledger_schema(self.keys), by_day)
@@ -69,6 +75,8 @@ class IngestBatch:
         return earlier.select(*self.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.from_csv:
+            batch = snapshot_rows(batch)
         first = first_per_key(batch, self.keys)
         new = first.join(self.seen_keys(batch, batch_id), self.keys, "left_anti")
         self.ledger.write(new, batch_id)

@@ -108,3 +108,29 @@ def test_latest_per_key(spark, scratch):
     table.write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
     got = {r.k: r.v for r in latest_per_key(table.read(), ["k"]).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_csv_snapshots_stream_equals_batch(spark, scratch, regions):
+    import csv
+
+    from delaycast.sources.feed import read_snapshot_csv, snapshot_csv_stream, snapshot_rows
+
+    landing = f"{scratch}/csv"
+    os.makedirs(landing)
+    for i, rows in enumerate(POLLS):
+        path = f"{landing}/export_20240703_{i:02d}.csv"
+        with open(path, "w", newline="", encoding="utf-8") as f:
+            csv.writer(f).writerows([r[4:] for r in rows])
+        os.utime(path, (1_000_000 + i * 60, 1_000_000 + i * 60))
+    batch = snapshot_rows(read_snapshot_csv(spark, landing))
+    rows = batch.collect()
+    assert len({(r.poll_id, r.line_no) for r in rows}) == len(rows) == sum(len(p) for p in POLLS)
+    assert {r.feed_day for r in rows} == {dt.date(2024, 7, 3)}
+    first_poll = sorted((r for r in rows if r.polled_at == min(x.polled_at for x in rows)), key=lambda r: r.line_no)
+    assert [r.numTreno for r in first_poll] == ["1", "2"]
+    want = sorted(map(tuple, ingest_messages(batch, region_dimension(regions)).collect()))
+    handler = IngestBatch(spark, regions, f"{scratch}/out", f"{scratch}/ledger", from_csv=True)
+    stream = snapshot_csv_stream(spark, landing, max_files_per_trigger=2)
+    start_ingest_stream(stream, handler, f"{scratch}/ck", available_now=True).awaitTermination(300)
+    got = sorted(map(tuple, sent_messages(handler).collect()))
+    assert got == want and len(got) == 6
