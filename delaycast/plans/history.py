@@ -104,6 +104,14 @@ def delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_report(run)
 
 
+def delay_model_training_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training job with a seeded random 80/20 split (seed 1234) instead of the
+    keyed one: fit, save, and report row counts and RMSE."""
+    run = train_delay_model(_runs(spark, tables_dir), split="random")
+    run.model.save(new_work_dir(spark, "delay-model"))
+    return training_report(run)
+
+
 def delay_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction for every training row, with its split."""
     run = train_delay_model(_runs(spark, tables_dir))

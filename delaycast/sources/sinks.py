@@ -25,15 +25,14 @@ def to_topic_records(messages: DataFrame, value: Column, stamp: Column | None =
     )
 
 
+def kafka_sink_options(bootstrap_servers: str, topic: str = "data") -> dict[str, str]:
+    """Options of the Kafka sink for one topic."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
 def write_topic(records: DataFrame, bootstrap_servers: str, topic: str = "data") -> None:
     """Publish records to Kafka (at least once).  Needs the Kafka connector."""
-    (
-        records.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .save()
-    )
+    records.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
 
 
 def write_topic_files(records: DataFrame, path: str, mode: str = "append") -> None:
@@ -69,16 +68,20 @@ def write_index_bulk(
     _bulk_lines(docs, index, id_col, version_col).write.mode(mode).text(path)
 
 
-def write_index_es(
-    docs: DataFrame, index: str = "tap", id_col: str | None = None, options: dict[str, str] | None = None
-) -> None:
-    """Write documents with the Elasticsearch connector (``es.mapping.id`` if an id)."""
-    writer = docs.write.format("es").mode("append")
+def es_sink_options(
+    nodes: str = "elasticsearch", port: int = 9200, id_col: str | None = None, extra: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Options of the Elasticsearch connector: append, or upsert by ``id_col``."""
+    options = {"es.nodes": nodes, "es.port": str(port)}
     if id_col:
-        writer = writer.option("es.mapping.id", id_col).option("es.write.operation", "upsert")
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(index)
+        options.update({"es.mapping.id": id_col, "es.write.operation": "upsert"})
+    options.update(extra or {})
+    return options
+
+
+def write_index_es(docs: DataFrame, index: str = "tap", options: dict[str, str] | None = None) -> None:
+    """Write documents with the Elasticsearch connector (see :func:`es_sink_options`)."""
+    docs.write.format("es").mode("append").options(**(options or es_sink_options())).save(index)
 
 
 def read_index_bulk(spark: SparkSession, path: str, doc_schema: T.StructType) -> DataFrame:

@@ -15,6 +15,28 @@ from delaycast.functions.messages import decode_message
 from delaycast.schemas import DECODED_COLUMN, DECODED_KEYS, TOPIC_SCHEMA
 
 
+def kafka_source_options(
+    bootstrap_servers: str,
+    topic: str = "data",
+    starting_offsets: str = "earliest",
+    fail_on_data_loss: bool = False,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of the Kafka source for one topic."""
+    options = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
+
+
 def topic_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -29,18 +51,10 @@ def topic_stream(
     With ``fail_on_data_loss`` off, offsets deleted from the topic are skipped.
     Needs the Kafka connector on the classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
+    options = kafka_source_options(
+        bootstrap_servers, topic, starting_offsets, fail_on_data_loss, max_offsets_per_trigger, min_partitions
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    if min_partitions:
-        reader = reader.option("minPartitions", str(min_partitions))
-    return reader.load()
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

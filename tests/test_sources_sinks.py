@@ -110,3 +110,20 @@ def test_index_upsert_is_idempotent_and_newest_wins(spark, scratch):
     write_index_bulk(newer.unionByName(older), f"{scratch}/ix", id_col="doc_id", version_col="v")
     got = {r.doc_id: r.prediction for r in read_index_bulk(spark, f"{scratch}/ix", DOC_SCHEMA).collect()}
     assert got == {"101": 9.0, "7": 2.5}
+
+
+def test_connector_options():
+    from delaycast.sources.sinks import es_sink_options, kafka_sink_options
+    from delaycast.sources.topic import kafka_source_options
+
+    src = kafka_source_options("broker:29092", max_offsets_per_trigger=1000)
+    assert src == {
+        "kafka.bootstrap.servers": "broker:29092",
+        "subscribe": "data",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    assert kafka_sink_options("broker:29092") == {"kafka.bootstrap.servers": "broker:29092", "topic": "data"}
+    assert es_sink_options()["es.port"] == "9200" and "es.mapping.id" not in es_sink_options()
+    assert es_sink_options(id_col="doc_id")["es.write.operation"] == "upsert"
