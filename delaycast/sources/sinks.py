@@ -52,6 +52,10 @@ def _bulk_lines(docs: DataFrame, index: str, id_col: str | None, version_col: st
     return docs.select(F.concat_ws("\n", action, doc).alias("value"))
 
 
+#: Documents per bulk file.  Each file is one bulk request, so it stays a few MB.
+BULK_DOCS_PER_FILE = 10_000
+
+
 def write_index_bulk(
     docs: DataFrame,
     path: str,
@@ -59,13 +63,17 @@ def write_index_bulk(
     id_col: str | None = None,
     version_col: str | None = None,
     mode: str = "append",
+    docs_per_file: int = BULK_DOCS_PER_FILE,
 ) -> None:
-    """Write documents as bulk NDJSON files, one file per task.
+    """Write documents as bulk NDJSON files from the executors.
 
-    Without ``id_col`` every row is a new document.  With it, ``_id`` is that column
-    and ``version_col`` (if given) an external version, so the newest write wins.
+    Each task writes files of at most ``docs_per_file`` requests, one bulk request
+    per file.  Without ``id_col`` every row is a new document.  With it, ``_id`` is
+    that column and ``version_col`` (if given) an external version, so the newest
+    write wins.
     """
-    _bulk_lines(docs, index, id_col, version_col).write.mode(mode).text(path)
+    lines = _bulk_lines(docs, index, id_col, version_col)
+    lines.write.mode(mode).option("maxRecordsPerFile", str(docs_per_file)).text(path)
 
 
 def es_sink_options(
@@ -87,7 +95,7 @@ def write_index_es(docs: DataFrame, index: str = "tap", options: dict[str, str]
 def read_index_bulk(spark: SparkSession, path: str, doc_schema: T.StructType) -> DataFrame:
     """Documents held by bulk files, as the index would hold them.
 
-    Each file is one writer task's output and is read whole, so an action line is
+    Each file is one bounded bulk request and is read whole, so an action line is
     always paired with the document line after it.  Documents without ``_id`` are
     all kept (``doc_id`` null).  Per ``_id`` the highest version wins; on equal
     versions the later file, then the later request in the file.

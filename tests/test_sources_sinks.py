@@ -127,3 +127,11 @@ def test_connector_options():
     assert kafka_sink_options("broker:29092") == {"kafka.bootstrap.servers": "broker:29092", "topic": "data"}
     assert es_sink_options()["es.port"] == "9200" and "es.mapping.id" not in es_sink_options()
     assert es_sink_options(id_col="doc_id")["es.write.operation"] == "upsert"
+
+
+def test_bulk_files_are_bounded(spark, scratch):
+    docs = _docs(spark, [(str(i), float(i)) for i in range(25)]).coalesce(1)
+    write_index_bulk(docs, f"{scratch}/ix", docs_per_file=10)
+    files = [f for f in os.listdir(f"{scratch}/ix") if f.startswith("part-")]
+    assert len(files) == 3
+    assert read_index_bulk(spark, f"{scratch}/ix", DOC_SCHEMA).count() == 25
