@@ -57,8 +57,13 @@ def drop_incomplete_training_rows(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def station_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label indexes of origin, destination and class over the training rows."""
-    return label_index(_training(spark, tables_dir), REGRESSION_LABELS)
+    """Label indexes of origin, destination and class over the training rows.
+
+    The fitted index model (three label lists) is saved, replacing any earlier one.
+    """
+    rows = _training(spark, tables_dir)
+    fit_indexer(rows, REGRESSION_LABELS).write().overwrite().save(new_work_dir(spark, "label-indexes"))
+    return label_index(rows, REGRESSION_LABELS)
 
 
 def _indexed_training(spark: SparkSession, tables_dir: str) -> DataFrame:

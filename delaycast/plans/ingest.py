@@ -18,6 +18,8 @@ from delaycast.functions.times import format_epoch_iso, local_epoch_seconds
 from delaycast.operators.dedup import first_rows
 from delaycast.operators.regions import attach_region, region_dimension
 from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS, MESSAGE_FIELDS
+from delaycast.config import new_work_dir
+from delaycast.sources.sinks import to_topic_records, write_topic_files
 from delaycast.sources.tables import read_table
 
 TRAIN_KEY = ["numTreno"]
@@ -69,5 +71,14 @@ def feed_ingest_daily_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON messages of :func:`feed_ingest`, with the train number beside them."""
-    return publishable(feed_ingest(spark, tables_dir))
+    """Publish :func:`feed_ingest`'s messages and read the topic back.
+
+    Records are unkeyed, stamped with the ingest time, and written to a new topic
+    folder (Kafka-shaped records); the result is each record's JSON text with the
+    train number it carries.
+    """
+    topic = new_work_dir(spark, "topic")
+    messages = publishable(feed_ingest(spark, tables_dir))
+    write_topic_files(to_topic_records(messages, F.col("value")), topic)
+    value = F.col("value").cast("string")
+    return spark.read.parquet(topic).select(F.get_json_object(value, "$.numTreno").alias("numTreno"), value.alias("value"))

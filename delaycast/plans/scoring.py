@@ -109,13 +109,25 @@ def feature_assemble_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scoring job in batch: one document per scoreable message."""
-    return score_records(_topic(spark, tables_dir), trained_model(spark, tables_dir))
+    """The scoring job in batch: one document per scoreable message.
+
+    The model is trained, saved and loaded once; the scored rows are written as a
+    documents table and appended to the index from it, and the table is returned.
+    """
+    scored = score_records(_topic(spark, tables_dir), trained_model(spark, tables_dir))
+    table = new_work_dir(spark, "documents")
+    scored.write.parquet(table)
+    documents = spark.read.parquet(table)
+    write_index_bulk(documents.select(*SCORED_FIELDS), new_work_dir(spark, "index"))
+    return documents
 
 
 def malformed_messages_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message the scorer cannot use, with the first reason."""
-    return quarantine_reasons(_topic(spark, tables_dir))
+    """Every message the scorer cannot use, with the first reason, written to its
+    own table (which is returned)."""
+    table = new_work_dir(spark, "quarantine")
+    quarantine_reasons(_topic(spark, tables_dir)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
