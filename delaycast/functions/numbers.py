@@ -26,9 +26,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: White space trimmed from number text: space, tab, line feed, vertical tab,
+#: form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
     """Remove white space (space, tab, line breaks) at both ends."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def strict_int(c: Column | str) -> Column:
@@ -42,13 +47,14 @@ def lenient_int(c: Column | str) -> Column:
 
     The text is trimmed; the fraction of ``12.7`` or ``-0.9`` is cut off (``.5`` gives
     0); ``1e2``, ``12A``, ``""`` and ``NaN`` give null, as does a value outside 32 bits.
-    The integer part is rebuilt as sign, ``0`` and digits so that ``.5`` and ``-.5``
-    parse, then cast with ``try_cast`` so an overflow yields null.
+    One regular expression validates the text; the integer part is the text before
+    the point (a bare sign, as in ``-.5``, is zero) and ``try_cast`` turns an
+    overflow into null.
     """
     t = trim_space(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    return F.when(t.rlike(_PLAIN_DECIMAL), F.concat(sign, F.lit("0"), digits).try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    value = F.when(F.length(F.ltrim(whole, F.lit("+-"))) == 0, F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(t.rlike(_PLAIN_DECIMAL), value)
 
 
 def lenient_double(c: Column | str) -> Column:
