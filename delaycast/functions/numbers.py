@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Full-text patterns end in \z: in Java, $ would also match before a final line break.
 # Optional sign followed by ASCII digits only.
-_STRICT_INT = r"^[+-]?[0-9]+$"
+_STRICT_INT = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional '.' fraction; at least one digit overall.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Decimal number with optional fraction and exponent.
-_DECIMAL_EXP = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_EXP = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

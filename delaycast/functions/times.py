@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from delaycast.config import LOCAL_OFFSET_HOURS, LOCAL_ZONE
 
 # day/month/year hour:minute:second, one or two digits except the four-digit year.
-_LOCAL_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_LOCAL_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # yyyy-MM-ddTHH:mm:ss.SSSZ as the ingest writes it.
-_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+_ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 _DAY = 86400
 
 

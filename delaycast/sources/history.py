@@ -45,9 +45,9 @@ def history_typed(history_runs: DataFrame) -> DataFrame:
     )
 
 
-_INT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|[+-]?Infinity)$"
-_BOOL = r"^(?i)(true|false)$"
+_INT = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+_BOOL = r"^(?i)(true|false)\z"
 
 
 def infer_field_types(lines: DataFrame, fields: list[str] = FEED_FIELDS) -> dict[str, str]:

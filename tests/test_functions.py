@@ -39,6 +39,8 @@ NUMBER_CASES = [
     ("2147483647", 2147483647, 2147483647, 2147483647.0),
     ("-2147483648", -2147483648, -2147483648, -2147483648.0),
     ("\t3\n", 3, None, 3.0),
+    ("12\n", 12, None, 12.0),
+    ("1 2", None, None, None),
     (None, None, None, None),
 ]
 
@@ -69,6 +71,7 @@ TIME_CASES = [
     (" 03/07/2024 08:05:00", None, None),
     ("03/07/2024  08:05:00", None, None),
     ("2024-07-03 08:05:00", None, None),
+    ("03/07/2024 08:05:00\n", None, None),
     ("", None, None),
     (None, None, None),
     # spring-forward gap: 02:30 does not exist and moves forward by the hour
