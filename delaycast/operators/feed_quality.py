@@ -39,8 +39,10 @@ def snapshot_growth(feed_rows: DataFrame) -> DataFrame:
     """Per poll: lines, blank and header lines, and train numbers seen first there.
 
     ``new_trains`` counts train numbers whose first row over the whole feed lies in
-    the poll; ``new_trains_day`` does the same per export day.  All three inputs are
-    aggregates with one row per poll or per key, joined on the poll.
+    the poll; ``new_trains_day`` does the same per export day.  Both come from one
+    aggregation by (day, train): a train's first row overall is the earliest of
+    its per-day first rows, so the second step reduces that small result by
+    train.  With the per-poll counts, the feed is scanned twice.
     """
     per_poll = feed_rows.groupBy("poll_id").agg(
         F.min("polled_at").alias("polled_at"),
@@ -50,14 +52,10 @@ def snapshot_growth(feed_rows: DataFrame) -> DataFrame:
         F.count_if(is_header_line()).alias("headers"),
     )
     trains = feed_rows.filter(F.col("numTreno").isNotNull())
-    new_any = (
-        first_rows(trains, ["numTreno"], ["poll_id"]).groupBy("poll_id").agg(F.count("*").alias("new_trains"))
-    )
-    new_day = (
-        first_rows(trains, ["feed_day", "numTreno"], ["poll_id"])
-        .groupBy("poll_id")
-        .agg(F.count("*").alias("new_trains_day"))
-    )
+    per_day = trains.groupBy("feed_day", "numTreno").agg(F.min(_order()).alias("first"))
+    new_day = per_day.groupBy(F.col("first.poll_id").alias("poll_id")).agg(F.count("*").alias("new_trains_day"))
+    overall = per_day.groupBy("numTreno").agg(F.min("first").alias("first"))
+    new_any = overall.groupBy(F.col("first.poll_id").alias("poll_id")).agg(F.count("*").alias("new_trains"))
     return (
         per_poll.join(new_any, "poll_id", "left")
         .join(new_day, "poll_id", "left")
