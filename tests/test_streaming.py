@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -134,3 +135,48 @@ def test_csv_snapshots_stream_equals_batch(spark, scratch, regions):
     start_ingest_stream(stream, handler, f"{scratch}/ck", available_now=True).awaitTermination(300)
     got = sorted(map(tuple, sent_messages(handler).collect()))
     assert got == want and len(got) == 6
+
+
+def test_hourly_stream_finalises_closed_hours(spark, scratch, sf0001):
+    from delaycast.functions.times import parse_iso_utc
+    from delaycast.plans.reports import hourly_region_delay
+    from delaycast.plans.scoring import score_records
+    from delaycast.plans.training import train_delay_model
+    from delaycast.sources.tables import read_table
+    from delaycast.sources.topic import topic_file_stream
+    from delaycast.streaming.scoring import start_hourly_region_stream
+
+    model = train_delay_model(read_table(spark, sf0001, "history_runs")).model
+    topic = read_table(spark, sf0001, "topic_messages")
+    scored = score_records(topic, model, keep=("partition", "offset", "timestamp"))
+    times = scored.select("partition", "offset", parse_iso_utc("oraPart").alias("t")).filter("t is not null")
+    ordered = topic.join(times, ["partition", "offset"]).orderBy("t").drop("t").collect()
+    landing = f"{scratch}/landing"
+    quarter = len(ordered) // 4 + 1
+    last_but_one = None
+    for i in range(4):
+        part = ordered[i * quarter:(i + 1) * quarter]
+        path = f"{landing}/part-{i}"
+        spark.createDataFrame(part, topic.schema).coalesce(1).write.parquet(path)
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (2_000_000 + i, 2_000_000 + i))
+        if i == 2:
+            last_but_one = max(r.t for r in times.join(
+                spark.createDataFrame(ordered[: (i + 1) * quarter], topic.schema).select("partition", "offset"),
+                ["partition", "offset"]).collect())
+    stream = (
+        spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", "1")
+        .option("recursiveFileLookup", "true").parquet(landing)
+    )
+    out = f"{scratch}/hourly"
+    q = start_hourly_region_stream(stream, model, out, f"{scratch}/ck", watermark="1 hour", available_now=True)
+    q.awaitTermination(300)
+    got = {(r.regione, r.hour_start): r for r in spark.read.parquet(out).collect()}
+    want = {(r.regione, r.hour_start): r for r in hourly_region_delay(scored).collect()}
+    assert got and set(got) <= set(want)
+    for key, row in got.items():
+        assert row.docs == want[key].docs
+        assert math.isclose(row.avg_pred, want[key].avg_pred, rel_tol=1e-9)
+    closed = last_but_one - dt.timedelta(hours=2)
+    assert {k for k in want if k[1] < closed} <= set(got)
