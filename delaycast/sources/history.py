@@ -28,7 +28,8 @@ def read_history_csv(spark: SparkSession, paths: str | list[str], infer_types: b
         df = reader.option("inferSchema", "true").csv(paths)
     else:
         df = reader.schema(HISTORY_TYPED_SCHEMA).csv(paths)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    # The file name, not the path: the keyed split reads the export date from it.
+    return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
 
 
 def history_lines(history_runs: DataFrame) -> DataFrame:

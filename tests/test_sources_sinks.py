@@ -36,7 +36,7 @@ def test_history_csv_typed(spark, scratch):
     _write_csv(scratch, "export_20240704.csv", LINES)
     df = read_history_csv(spark, scratch)
     rows = sorted(df.collect(), key=lambda r: (r.source_file, r.categoria))
-    assert len(rows) == 6
+    assert len(rows) == 6 and rows[0].source_file == "export_20240703.csv"
     fr = [r for r in rows if r.categoria == "FR"][0]
     assert (fr.numTreno, fr.ritardoPart, fr.ritardoArr, fr.stazPart, fr.stazArr) == (7, None, None, "NONE", "null")
     ic = [r for r in rows if r.categoria == "IC"][0]
@@ -57,7 +57,7 @@ def test_typed_table_equals_typed_csv(spark, sf0001, scratch):
         by_file.setdefault(r.source_file, []).append(["" if r[f] is None else r[f] for f in FEED_FIELDS])
     for name, rows in list(by_file.items())[:3]:
         _write_csv(scratch, name, rows)
-    from_csv = read_history_csv(spark, scratch).withColumn("source_file", F.regexp_extract("source_file", r"([^/]+)$", 1))
+    from_csv = read_history_csv(spark, scratch)
     from_table = history_typed(runs.filter(F.col("source_file").isin(list(by_file)[:3])))
     cols = ["source_file", "numTreno", "ritardoPart", "ritardoArr", "categoria"]
     # CSV turns empty fields into nulls; the table keeps "" for text.
