@@ -47,9 +47,14 @@ def messages_from_first_rows(
     return with_region.select(*extra, *[empty_if_null(f).alias(f) for f in INGEST_COLUMNS])
 
 
-def ingest_messages(feed_rows: DataFrame, dimension: DataFrame, keys: list[str] = TRAIN_KEY) -> DataFrame:
-    """Outgoing messages of a table of snapshot lines: one per sent key."""
-    return messages_from_first_rows(first_per_key(feed_rows, keys), dimension, keys)
+def ingest_messages(
+    feed_rows: DataFrame, dimension: DataFrame, keys: list[str] = TRAIN_KEY, zone: str | None = None
+) -> DataFrame:
+    """Outgoing messages of a table of snapshot lines: one per sent key.
+
+    Times shift back by the fixed summer offset, or follow ``zone`` if given.
+    """
+    return messages_from_first_rows(first_per_key(feed_rows, keys), dimension, keys, zone)
 
 
 def publishable(messages: DataFrame) -> DataFrame:

@@ -129,3 +129,11 @@ def test_corrections_growth_and_late_runs(feed):
     assert growth[2].new_trains_day == 1
     late = late_reported_runs(feed).collect()
     assert late == []
+
+
+def test_zoned_ingest_follows_winter_time(spark, dim):
+    winter = [(0, T1, D1, 1, *run("201", dep="15/01/2024 08:05:00", arr="15/01/2024 09:10:00"))]
+    feed = spark.createDataFrame(winter, SCHEMA)
+    fixed = ingest_messages(feed, dim).first()
+    zoned = ingest_messages(feed, dim, zone="Europe/Rome").first()
+    assert (fixed.oraPart, zoned.oraPart) == ("2024-01-15T06:05:00.000Z", "2024-01-15T07:05:00.000Z")
