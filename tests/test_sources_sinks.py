@@ -135,3 +135,11 @@ def test_bulk_files_are_bounded(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/ix") if f.startswith("part-")]
     assert len(files) == 3
     assert read_index_bulk(spark, f"{scratch}/ix", DOC_SCHEMA).count() == 25
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from delaycast.__main__ import JOBS, main
+
+    assert "feed_ingest" in JOBS and len(JOBS) >= 50
+    assert main(["feed_ingest", sf0001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
