@@ -1,7 +1,9 @@
 """Run one delaycast job and write its result.
 
-    spark-submit --conf spark.checkpoint.dir=/shared/delaycast \\
-        -m delaycast feed_ingest /data/tables /data/out/feed_ingest
+    python -m delaycast feed_ingest /data/tables /data/out/feed_ingest
+
+(or submit ``delaycast/__main__.py`` with ``spark-submit`` and the same arguments;
+set ``spark.checkpoint.dir`` to a shared folder)
 
 or ``python -m delaycast --list`` for the job names.  The result is written as
 Parquet (``--format`` picks another file format), replacing what is there.
