@@ -152,7 +152,7 @@ def latest_per_run(scored: DataFrame) -> DataFrame:
 
 def index_sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the scored documents to the index without ids and read them back."""
-    scored = delay_scoring(spark, tables_dir).select(*SCORED_FIELDS)
+    scored = score_records(_topic(spark, tables_dir), trained_model(spark, tables_dir)).select(*SCORED_FIELDS)
     path = new_work_dir(spark, "index")
     write_index_bulk(scored, path)
     return read_index_bulk(spark, path, DOC_SCHEMA).drop("doc_id")
