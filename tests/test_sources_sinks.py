@@ -143,3 +143,12 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     assert "feed_ingest" in JOBS and len(JOBS) >= 50
     assert main(["feed_ingest", sf0001, f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_inferred_history_types(spark, sf001):
+    from delaycast.plans.history import history_read_inferred
+
+    types = dict(history_read_inferred(spark, sf001).dtypes)
+    # Dirty numbers ("12A", "NaN", "12.7") keep the train number and delays as text.
+    assert types["categoria"] == "string" and types["source_file"] == "string"
+    assert set(types.values()) <= {"string", "int", "bigint", "double", "boolean"}
