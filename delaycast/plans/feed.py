@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from delaycast.config import LOCAL_ZONE
 from delaycast.functions.times import local_text_to_utc_iso

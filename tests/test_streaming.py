@@ -13,7 +13,6 @@ from delaycast.operators.dedup import first_row_per_train
 from delaycast.operators.regions import region_dimension
 from delaycast.plans.ingest import ingest_messages
 from delaycast.schemas import FEED_FIELDS
-from delaycast.sources.feed import snapshot_table_stream
 from delaycast.streaming.first_sighting import FirstSightingBatch, start_first_sighting_stream
 from delaycast.streaming.ingest import IngestBatch, sent_messages, start_ingest_stream
 from delaycast.streaming.ledger import BatchTable, latest_per_key
@@ -143,7 +142,6 @@ def test_hourly_stream_finalises_closed_hours(spark, scratch, sf0001):
     from delaycast.plans.scoring import score_records
     from delaycast.plans.training import train_delay_model
     from delaycast.sources.tables import read_table
-    from delaycast.sources.topic import topic_file_stream
     from delaycast.streaming.scoring import start_hourly_region_stream
 
     model = train_delay_model(read_table(spark, sf0001, "history_runs")).model
