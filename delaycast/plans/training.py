@@ -16,7 +16,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from delaycast.operators.features import REGRESSION_FEATURES, REGRESSION_LABELS, assembler, training_rows
 from delaycast.operators.indexing import fit_indexer
@@ -50,9 +49,18 @@ class DelayModel:
         return DelayModel(PipelineModel.load(path))
 
 
-def regression(reg_param: float = 0.1, elastic_net: float = 0.5, max_iter: int = 100, tol: float = 1e-6):
-    """The elastic-net estimator: squared loss, intercept, standardised features."""
+def regression(
+    reg_param: float = 0.1, elastic_net: float = 0.5, max_iter: int = 100, tol: float = 1e-6, solver: str = "normal"
+):
+    """The elastic-net estimator: squared loss, intercept, standardised features.
+
+    With five features the ``normal`` solver aggregates the normal equations in
+    one distributed pass and solves the penalised problem on that 6x6 system;
+    the iterative solver (``l-bfgs``) reads all rows on every iteration.  Both
+    minimise the same objective.
+    """
     return LinearRegression(
+        solver=solver,
         featuresCol="features",
         labelCol="ritardoArr",
         predictionCol="prediction",
@@ -81,18 +89,15 @@ class TrainingRun:
 def train_delay_model(history_runs: DataFrame, split: str = "keyed", **params) -> TrainingRun:
     """Fit indexes on all training rows, then the regression on the train split.
 
-    The assembled rows are persisted (memory, then disk) for the fit's passes and
-    released after; anything computed later reads the table again.
+    Fitting reads the training rows twice: once for the label counts, once for
+    the regression's normal equations.  The iterative solver (``solver="l-bfgs"``)
+    persists the rows itself for its passes.
     """
     rows = split_rows(training_rows(history_typed(history_runs)), split)
     indexer = fit_indexer(rows, REGRESSION_LABELS, handle_invalid="error")
     vec = assembler(REGRESSION_FEATURES)
     train = vec.transform(indexer.transform(rows.filter(F.col("split") == "train")))
-    train = train.select("features", "ritardoArr").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lr_model = regression(**params).fit(train)
-    finally:
-        train.unpersist()
+    lr_model = regression(**params).fit(train.select("features", "ritardoArr"))
     return TrainingRun(DelayModel(PipelineModel(stages=[indexer, vec, lr_model])), rows)
 
 
