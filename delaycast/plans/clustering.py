@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from delaycast.config import new_work_dir
-from delaycast.operators.features import CLUSTER_FEATURES, CLUSTER_LABELS, as_array, assembler, clustering_rows
+from delaycast.operators.features import (
+    CLUSTER_COLUMNS,
+    CLUSTER_FEATURES,
+    CLUSTER_LABELS,
+    as_array,
+    assembler,
+    clustering_rows,
+)
 from delaycast.operators.indexing import index_col, label_index
 from delaycast.operators.kmeans import cluster_sizes, nearest_centre
 from delaycast.sources.tables import read_table
@@ -69,9 +76,14 @@ class ClusteringModel:
 
 
 def fit_clustering(rows: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 100) -> ClusteringModel:
-    """Fit indexes, scaler and k-means (k-means|| start, Euclidean) on ``rows``."""
+    """Fit indexes, scaler and k-means (k-means|| start, Euclidean) on ``rows``.
+
+    The index and scaler fits each read the rows once and k-means once per
+    iteration, so the five columns they use are persisted (memory, then disk) for
+    the fit and released after.
+    """
     kmeans = KMeans(featuresCol="scaledFeatures", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter)
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = rows.select(*CLUSTER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = Pipeline(stages=[*scaling_pipeline().getStages(), kmeans]).fit(cached)
     finally:
