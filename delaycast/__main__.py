@@ -48,7 +48,13 @@ JOBS = {
                 "index_sink_append", "index_upsert_by_run", "malformed_messages_quarantine", "duplicate_messages",
             ],
         ),
-        (reports, ["delay_by_region_hour", "prediction_error_by_category", "region_delay_totals"]),
+        (
+            reports,
+            [
+                "delay_by_region_hour", "prediction_error_by_category", "region_delay_totals",
+                "quarantine_by_reason", "message_lateness", "prediction_error_daily",
+            ],
+        ),
         (
             clustering,
             [

@@ -42,7 +42,7 @@ def message_numbers(messages: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
+def quarantine_reasons(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Every record the scorer cannot use, with the first reason it fails.
 
     ``not_json``: not one valid UTF-8 JSON object; ``missing_field``: a required
@@ -51,11 +51,10 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     step is its own projection so the payload is parsed and each number
     converted once.
     """
-    decoded = decode_topic(records, keep=("partition", "offset", "value"), with_validity=True)
-    fields = decoded.select("partition", "offset", "value", F.col("is_object").alias("_object"), *REQUIRED_MESSAGE_FIELDS)
+    decoded = decode_topic(records, keep=(*keep, "value"), with_validity=True)
+    fields = decoded.select(*keep, "value", F.col("is_object").alias("_object"), *REQUIRED_MESSAGE_FIELDS)
     checked = fields.select(
-        "partition",
-        "offset",
+        *keep,
         "value",
         "_object",
         _any_missing().alias("_missing"),
@@ -68,7 +67,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .when(F.col("_missing"), F.lit("missing_field"))
         .when(bad_number, F.lit("bad_number"))
     )
-    return checked.select("partition", "offset", reason.alias("reason"), payload_text("value").alias("payload")).filter(
+    return checked.select(*keep, reason.alias("reason"), payload_text("value").alias("payload")).filter(
         F.col("reason").isNotNull()
     )
 

@@ -95,3 +95,26 @@ def test_upsert_keeps_the_latest_message_per_run(spark, sf001, scored_rows):
     for key, (_, r) in latest.items():
         assert (got[key].partition, got[key].offset) == (r.partition, r.offset)
         assert math.isclose(got[key].prediction, r.prediction, rel_tol=1e-9)
+
+
+def test_quarantine_counts_sum_to_quarantine(spark, sf001):
+    total = sum(r.messages for r in reports.quarantine_by_reason(spark, sf001).collect())
+    assert total == scoring.malformed_messages_quarantine(spark, sf001).count() > 0
+
+
+def test_daily_error(spark, scored_rows):
+    by_day = defaultdict(list)
+    for r in scored_rows:
+        if _valid(r.ritardoArr) and r.oraPart and len(r.oraPart) == 24 and r.oraPart.endswith("Z"):
+            by_day[dt.date.fromisoformat(r.oraPart[:10])].append(r.prediction - r.ritardoArr)
+    got = {g.day: g for g in reports.daily_error(spark.createDataFrame(scored_rows)).collect()}
+    assert set(got) == set(by_day)
+    for day, e in by_day.items():
+        assert got[day].n == len(e)
+        assert math.isclose(got[day].rmse, math.sqrt(sum(x * x for x in e) / len(e)), rel_tol=1e-9)
+
+
+def test_message_lateness(spark, sf001):
+    rows = reports.message_lateness(spark, sf001).collect()
+    assert rows and all(r.p50_minutes <= r.p90_minutes <= r.p99_minutes <= r.max_minutes for r in rows)
+    assert sum(r.messages for r in rows) <= read_table(spark, sf001, "topic_messages").count()
