@@ -17,8 +17,9 @@ from delaycast.config import LOCAL_ZONE
 from delaycast.functions.text import empty_if_null
 from delaycast.schemas import FEED_FIELDS, FEED_TEXT_SCHEMA, is_blank_line
 
-#: CSV options matching a Python ``csv.reader``: doubled quotes unescape, quoted
-#: fields may span lines, and missing trailing fields are padded with null.
+#: CSV options for the export: doubled quotes unescape, quoted fields may span
+#: lines, and missing trailing fields are padded with null.  Spark reads an empty
+#: field as null too; :func:`snapshot_rows` turns those back into "".
 CSV_OPTIONS = {
     "header": "false",
     "escape": '"',
@@ -80,9 +81,11 @@ def snapshot_rows(csv_lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     (else the poll's date in ``zone``), and ``line_no`` the line's position in the
     file.  Quoted line breaks make the reader keep each file in one task, in file
     order, so the position comes from ``monotonically_increasing_id`` numbered per
-    file.  Call it on a batch (in a stream, inside ``foreachBatch``).
+    file.  Empty and missing fields read as null; they become "" as the export
+    wrote them, except the train number, which stays null (a line without one has
+    no key).  Call it on a batch (in a stream, inside ``foreachBatch``).
     """
-    name_day = F.to_date(F.regexp_extract(F.col("source_file"), r"([0-9]{8})[^/]*$", 1), "yyyyMMdd")
+    name_day = F.try_to_date(F.regexp_extract(F.col("source_file"), r"([0-9]{8})[^/]*$", 1), "yyyyMMdd")
     local_day = F.to_date(F.from_utc_timestamp(F.col("polled_at"), zone))
     positioned = csv_lines.withColumn("_pos", F.monotonically_increasing_id())
     w = Window.partitionBy("source_file").orderBy("_pos")
@@ -91,7 +94,7 @@ def snapshot_rows(csv_lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "polled_at",
         F.coalesce(name_day, local_day).alias("feed_day"),
         (F.row_number().over(w) - 1).cast("int").alias("line_no"),
-        *FEED_FIELDS,
+        *[F.col(f) if f == "numTreno" else empty_if_null(f).alias(f) for f in FEED_FIELDS],
     )
 
 

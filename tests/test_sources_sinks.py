@@ -69,8 +69,14 @@ def test_typed_table_equals_typed_csv(spark, sf0001, scratch):
 
 def test_snapshot_csv_keeps_text(spark, scratch):
     _write_csv(scratch, "snapshot.csv", LINES)
-    rows = read_snapshot_csv(spark, scratch).collect()
-    assert len(rows) == 4 and rows[0].numTreno == "numTreno" and rows[2].ritardoPart == " 12 "
+    with open(os.path.join(scratch, "snapshot.csv"), "a", encoding="utf-8") as f:
+        f.write("REG,,ALPHA\n")  # made-up short line with an empty train number
+    from delaycast.sources.feed import snapshot_rows
+
+    rows = snapshot_rows(read_snapshot_csv(spark, scratch)).orderBy("line_no").collect()
+    assert len(rows) == 5 and rows[0].numTreno == "numTreno" and rows[2].ritardoPart == " 12 "
+    assert rows[1].provvedimenti == "" and rows[2].oraArr == "" and rows[2].variazioni == "line\nbreak"
+    assert (rows[4].numTreno, rows[4].stazPart, rows[4].oraPart) == (None, "ALPHA", "")
 
 
 def test_topic_records_round_trip(spark, scratch):
