@@ -189,10 +189,22 @@ def test_cluster_sizes_sum(spark, sf001):
 
 
 def test_feature_scale_is_sample_deviation(spark, sf001):
+    from delaycast.operators.features import CLUSTER_FEATURES
+
     got = {r.feature: r.std for r in clustering.feature_scale(spark, sf001).collect()}
+    table = clustering.clustering_index_fit(spark, sf001).collect()
+    index = {(r.column_name, r.label): r.idx for r in table}
     rows = clustering.clustering_rows(read_table(spark, sf001, "history_runs")).collect()
-    nums = np.array([float(r.numTreno) for r in rows])
-    assert math.isclose(got["numTreno"], nums.std(ddof=1), rel_tol=1e-9)
+    values = {
+        "numTreno": [r.numTreno for r in rows],
+        "ritardoArr": [r.ritardoArr for r in rows],
+        "ritardoPart": [r.ritardoPart for r in rows],
+        "stazPart_idx": [index[("stazPart", r.stazPart)] for r in rows],
+        "stazArr_idx": [index[("stazArr", r.stazArr)] for r in rows],
+    }
+    assert list(got) == CLUSTER_FEATURES
+    for name, v in values.items():
+        assert math.isclose(got[name], np.array(v, dtype=float).std(ddof=1), rel_tol=1e-9), name
 
 
 def test_percentiles_within_rank_error(spark, sf001):
