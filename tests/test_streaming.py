@@ -178,3 +178,64 @@ def test_hourly_stream_finalises_closed_hours(spark, scratch, sf0001):
         assert math.isclose(row.avg_pred, want[key].avg_pred, rel_tol=1e-9)
     closed = last_but_one - dt.timedelta(hours=2)
     assert {k for k in want if k[1] < closed} <= set(got)
+
+
+def _land_topic(spark, topic, folder, parts, start):
+    rows = sorted(topic.collect(), key=lambda r: (r.partition, r.offset))
+    size = len(rows) // parts + 1
+    for i in range(parts):
+        chunk = rows[i * size:(i + 1) * size]
+        if not chunk:
+            continue
+        path = f"{folder}/part-{start + i:03d}"
+        spark.createDataFrame(chunk, topic.schema).coalesce(1).write.parquet(path)
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (3_000_000 + start + i, 3_000_000 + start + i))
+
+
+def test_scoring_and_totals_streams_survive_a_restart(spark, scratch, sf0001):
+    from delaycast.plans.reports import region_totals
+    from delaycast.plans.scoring import DOC_SCHEMA, score_records
+    from delaycast.plans.training import train_delay_model
+    from delaycast.sources.sinks import read_index_bulk
+    from delaycast.sources.tables import read_table
+    from delaycast.streaming.scoring import (
+        TOTALS_SCHEMA,
+        DocumentsBatch,
+        TotalsBatch,
+        start_region_totals_stream,
+        start_scoring_stream,
+    )
+
+    model = train_delay_model(read_table(spark, sf0001, "history_runs")).model
+    topic = read_table(spark, sf0001, "topic_messages")
+    first, second = topic.filter("offset < 200"), topic.filter("offset >= 200")
+    landing = f"{scratch}/landing"
+    docs = DocumentsBatch(spark, f"{scratch}/docs", index_dir=f"{scratch}/index")
+    totals = TotalsBatch(spark, f"{scratch}/totals", TOTALS_SCHEMA, ["regione"])
+
+    def run():
+        stream = lambda: (
+            spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(landing)
+        )
+        start_scoring_stream(stream(), model, docs, f"{scratch}/ck-docs", available_now=True).awaitTermination(300)
+        start_region_totals_stream(stream(), model, totals, f"{scratch}/ck-totals", available_now=True).awaitTermination(300)
+
+    _land_topic(spark, first, landing, 2, 0)
+    run()
+    _land_topic(spark, second, landing, 2, 2)
+    run()
+    from helpers import compare
+
+    batch = score_records(topic, model)
+    want = batch.collect()
+    assert compare(docs.documents().select(*batch.columns).collect(), want, rel=1e-9) is None
+    assert read_index_bulk(spark, f"{scratch}/index", DOC_SCHEMA).count() == len(want)
+    want_totals = {r.regione: r for r in region_totals(batch).collect()}
+    got_totals = {r.regione: r for r in totals.current().collect()}
+    assert set(got_totals) == set(want_totals)
+    for region, r in want_totals.items():
+        assert got_totals[region].docs == r.docs
+        assert math.isclose(got_totals[region].avg_pred, r.avg_pred, rel_tol=1e-9)
