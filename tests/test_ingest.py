@@ -137,3 +137,10 @@ def test_zoned_ingest_follows_winter_time(spark, dim):
     fixed = ingest_messages(feed, dim).first()
     zoned = ingest_messages(feed, dim, zone="Europe/Rome").first()
     assert (fixed.oraPart, zoned.oraPart) == ("2024-01-15T06:05:00.000Z", "2024-01-15T07:05:00.000Z")
+
+
+def test_large_map_falls_back_to_a_shuffled_join(spark, feed):
+    regions = spark.createDataFrame(REGIONS, "station string, region string")
+    small = sorted(map(tuple, ingest_messages(feed, region_dimension(regions)).collect()))
+    large = sorted(map(tuple, ingest_messages(feed, region_dimension(regions, max_broadcast_rows=1)).collect()))
+    assert small == large
