@@ -133,6 +133,15 @@ def _centres_frame(spark: SparkSession, model: ClusteringModel) -> DataFrame:
     return spark.createDataFrame(list(enumerate(model.centres())), "cluster int, centre array<double>")
 
 
+def _squared_distance_to_own_centre(centres: list[list[float]]) -> F.Column:
+    """Squared Euclidean distance of a row's scaled features to its cluster's centre."""
+    expr = F.lit(None).cast("double")
+    for i, centre in reversed(list(enumerate(centres))):
+        d = sum(((F.col("_x")[j] - F.lit(v)) * (F.col("_x")[j] - F.lit(v)) for j, v in enumerate(centre)), F.lit(0.0))
+        expr = F.when(F.col("cluster") == i, d).otherwise(expr)
+    return expr
+
+
 def _fit_report(spark: SparkSession, tables_dir: str, save: bool) -> DataFrame:
     rows = _rows(spark, tables_dir)
     model = fit_clustering(rows)
@@ -140,14 +149,20 @@ def _fit_report(spark: SparkSession, tables_dir: str, save: bool) -> DataFrame:
     if save:
         path = new_work_dir(spark, "clustering-model")
         model.save(path)
-    sizes = cluster_sizes(model.pipeline.transform(rows))
+    assigned = model.pipeline.transform(rows).withColumn("_x", as_array("scaledFeatures"))
+    sizes = assigned.groupBy("cluster").agg(
+        F.count("*").alias("count"), F.sum(_squared_distance_to_own_centre(model.centres())).alias("cost")
+    )
     report = _centres_frame(spark, model).join(sizes, "cluster", "left")
-    report = report.select("cluster", F.coalesce("count", F.lit(0)).alias("size"), "centre")
+    report = report.select(
+        "cluster", F.coalesce("count", F.lit(0)).alias("size"), F.coalesce("cost", F.lit(0.0)).alias("cost"), "centre"
+    )
     return report.withColumn("model_path", F.lit(path)) if save else report
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fitted k-means: per cluster its size and centre in scaled units."""
+    """Fitted k-means: per cluster its size, within-cluster sum of squared
+    distances (``cost``) and centre, in scaled units."""
     return _fit_report(spark, tables_dir, save=False)
 
 

@@ -235,3 +235,10 @@ def test_distinct_trains_within_five_percent(spark, sf001):
     }
     for r in feed.distinct_trains_by_region(spark, sf001).collect():
         assert abs(r.trains - exact[r.regione]) <= 0.05 * exact[r.regione], r.regione
+
+
+def test_kmeans_report_costs_sum_to_training_cost(spark, sf001):
+    report = clustering.kmeans_fit(spark, sf001).collect()
+    model = clustering.fit_clustering(clustering.clustering_rows(read_table(spark, sf001, "history_runs")))
+    assert sum(r.size for r in report) == sum(model.kmeans.summary.clusterSizes)
+    assert math.isclose(sum(r.cost for r in report), model.kmeans.summary.trainingCost, rel_tol=1e-6)
