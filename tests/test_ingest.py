@@ -144,3 +144,37 @@ def test_large_map_falls_back_to_a_shuffled_join(spark, feed):
     small = sorted(map(tuple, ingest_messages(feed, region_dimension(regions)).collect()))
     large = sorted(map(tuple, ingest_messages(feed, region_dimension(regions, max_broadcast_rows=1)).collect()))
     assert small == large
+
+
+def test_late_reported_run(spark, dim):
+    rows = [
+        (0, T1, D1, 1, *run("301", dep="03/07/2024 08:05:00")),
+        (2, T3, D2, 1, *run("302", dep="03/07/2024 23:50:00", arr="04/07/2024 00:40:00")),
+        (2, T3, D2, 2, *run("301", dep="03/07/2024 08:05:00")),
+    ]
+    late = late_reported_runs(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.numTreno, r.dep_date, r.first_feed_day, r.days_late) for r in late] == [("302", D1, D2, 1)]
+
+
+def test_unmatched_origins_counts(spark, feed, dim):
+    from delaycast.operators.regions import unmatched_origins
+
+    got = {r.stazPart: (r.line_count, r.trains) for r in unmatched_origins(feed, dim).collect()}
+    assert got == {"GAMMA": (1, 1)}
+
+
+def test_type_inference_on_lines(spark):
+    from delaycast.sources.history import history_inferred
+
+    cols = "source_file string, line_no int, " + ", ".join(f"{f} string" for f in FEED_FIELDS)
+    lines = [
+        ("f", 0, *HEADER),
+        ("f", 1, "REG", "101", "A", "03/07/2024 08:05:00", "3", "B", "03/07/2024 09:10:00", "5", "", ""),
+        ("f", 2, "IC", "12A", "A", "03/07/2024 08:05:00", "4000000000", "B", "", "5.5", "", "true"),
+    ]
+    df = history_inferred(spark.createDataFrame(lines, cols))
+    types = dict(df.dtypes)
+    assert (types["numTreno"], types["ritardoPart"], types["ritardoArr"], types["variazioni"]) == (
+        "string", "bigint", "double", "boolean",
+    )
+    assert df.count() == 2
