@@ -20,7 +20,7 @@ from delaycast.llm.subwords import FIT_BYTES, count_words, grams
 from delaycast.llm.text import text_slices
 
 #: Labelled texts that a model is fitted on, at most about so many.
-SAMPLE = 8_000
+SAMPLE = 6_000
 SIZES, BUCKETS = (3, 4, 5), 1 << 20
 #: N-grams that become features, counts added to each, and the penalty on weights.
 FEATURES, SMOOTHING, PENALTY = 600, 4.0, 1.0
@@ -39,14 +39,13 @@ class ToxicityModel:
         label = np.concatenate([*labels, np.zeros(0)])
         if len(np.unique(label)) < 2:
             return cls(np.zeros(BUCKETS), 10.0 if label.any() else -10.0)
-        counts, parts = np.zeros((2, BUCKETS)), []
-        for run, label in zip(texts, labels):
+        counts = np.zeros((2, BUCKETS))
+        for run, marks in zip(texts, labels):
             counted = count_words(run)
             bucket, word = grams(counted.words, SIZES, BUCKETS)
             for k in (0, 1):
-                has = np.bincount(counted.word, label[counted.text] == k, len(counted.words))
+                has = np.bincount(counted.word, marks[counted.text] == k, len(counted.words))
                 counts[k] += np.bincount(bucket, has[word], BUCKETS)
-            parts.append((counted, bucket, word))
         expected = counts.sum(0) * (counts.sum(1) / counts.sum())[:, None]
         scaled = np.log((counts + SMOOTHING) / (expected + SMOOTHING))
         ratio = scaled[1] - scaled[0]
@@ -54,7 +53,9 @@ class ToxicityModel:
         place = np.full(BUCKETS, -1)
         place[chosen] = np.arange(FEATURES)
         rows = []
-        for counted, bucket, word in parts:
+        for run in texts:  # counted again, as the n-grams of all runs don't fit in memory
+            counted = count_words(run)
+            bucket, word = grams(counted.words, SIZES, BUCKETS)
             used = place[bucket] >= 0
             rows.append(counted.table(place[bucket[used]], word[used], FEATURES, once=True))
         inputs = np.concatenate(rows) * ratio[chosen]
