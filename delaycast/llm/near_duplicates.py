@@ -9,8 +9,8 @@ that distance meet under some key.  Pairs that meet are confirmed on the full se
 
 Groups of copies stay linear in their size.  Equal sets are one class from the start.
 Under each key, classes are first linked with the key's smallest class only; classes
-that these links join need no further look, and only those of different components
-are compared pair by pair, by signature.
+that these links join need no further look.  Those of different components are compared by
+signature, and where they are near, with the whole component at once.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def _index(classes: DataFrame, *columns: str | Column) -> DataFrame:
         for k in range(CHUNK):
             mask = int(np.uint64(0xFFFF << 16 * k ^ 0xFFFFFFFFFFFFFFFF).astype(np.int64))
             keys.append(F.xxhash64(F.lit(i * CHUNK + k), F.col("chunks")[i].bitwiseAND(F.lit(mask))))
-    return classes.select(F.explode(F.array(*keys)).alias("key"), *columns)
+    return classes.select(F.posexplode(F.array(*keys)).alias("slot", "key"), *columns)
 
 
 def _minima(chunks: pa.Array) -> np.ndarray:
@@ -116,52 +116,79 @@ def _within_distance(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(of["a"], "a").join(of["b"], "b").mapInArrow(compare, pairs.schema)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose full sets are similar enough.
+def _confirmed(ahead: DataFrame, members: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Links (a, b) that join each member of a group with what is near it among the classes sent ahead.
 
-    Each a's text is sent ahead of the texts of its b, which are compared as they arrive;
-    an a with many b gets several places.
+    Both have ``group`` and ``class``.  Full sets decide.  Links that would only repeat
+    what others already join are left out, so there are no more of them than classes.
+    A group with many members gets several places, each with all that is sent ahead.
     """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.uint64)
+        names, sets, index, joined = [], [], None, None
         for part in text_slices(batches, text):
-            sets, bounds = shingle_sets(part.column(text))
-            ahead, found = part.column("ahead").to_pylist(), []
+            own, bounds = shingle_sets(part.column(text))
+            first, classes, links = part.column("ahead").to_pylist(), part.column("class").to_numpy(), []
             for i in range(part.num_rows):
-                own = sets[bounds[i]:bounds[i + 1]]
-                if ahead[i]:
-                    held = own
+                mine = own[bounds[i]:bounds[i + 1]]
+                if first[i]:
+                    if index is not None:  # the next group begins
+                        names, sets, index = [], [], None
+                    names.append(classes[i])
+                    sets.append(mine)
                     continue
-                both = len(np.intersect1d(held, own, assume_unique=True))
-                if 100 * both >= PERCENT * (len(held) + len(own) - both):
-                    found.append(i)
-            yield part.select(["a", "b"]).take(pa.array(found, pa.int64()))
-
-    places = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).alias("places"))
-    place = F.pmod(F.xxhash64("b"), F.col("places")).alias("place")
-    members = pairs.join(places, "a").select("a", place, "b", F.lit(False).alias("ahead"))
-    first = places.select("a", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.col("a").alias("b"), F.lit(True))
-    sent = members.union(first).join(docs.select(F.col(key).alias("b"), F.col(text)), "b")
-    near = sent.repartition("a", "place").sortWithinPartitions("a", "place", F.desc("ahead"))
-    return near.mapInArrow(confirm, pairs.schema)
-
-
-def _near_in_run(component: np.ndarray, name: np.ndarray, minima: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Near pairs of different components among the classes under one key."""
+                if index is None:
+                    size = np.array([len(x) for x in sets])
+                    value, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
+                    order = np.argsort(value, kind="stable")
+                    index, joined = (value[order], owner[order]), np.zeros(len(sets), bool)
+                low, high = (np.searchsorted(index[0], mine, side=x) for x in ("left", "right"))
+                found = high - low
+                at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+                both = np.bincount(index[1][at], minlength=len(size))
+                near = np.flatnonzero(100 * both >= PERCENT * (len(mine) + size - both))
+                if len(near):
+                    new = near[~joined[near] | (np.arange(len(near)) == 0)]
+                    joined[near] = True
+                    links.extend((names[k], classes[i]) for k in new)
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    places = members.groupBy("group").agg(F.ceil(F.count("*") / COMPARED).alias("places"))
+    place = F.pmod(F.xxhash64("class"), F.col("places")).alias("place")
+    later = members.join(places, "group").select("group", place, "class", F.lit(False).alias("ahead"))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("places") - 1)).alias("place")
+    sent = later.union(ahead.join(places, "group").select("group", everywhere, "class", F.lit(True)))
+    # what is sent grows with the corpus, so it is never broadcast
+    sent = sent.join(docs.select(F.col(key).alias("class"), F.col(text)).hint("merge"), "class")
+    near = sent.repartition("group", "place").sortWithinPartitions("group", "place", F.desc("ahead"))
+    return near.mapInArrow(confirm, "a long, b long")
+
+
+def _near_in_run(slot: int, component: np.ndarray, size: np.ndarray, name: np.ndarray, minima: np.ndarray) -> Iterator[np.ndarray]:
+    """Among the classes under one key, those near to one of a larger component: (component, class).
+
+    Two classes that share several keys are looked at under the first one only.
+    """
     values, number = np.unique(component, return_inverse=True)
     largest = np.bincount(number).argmax()
     for i in np.flatnonzero(number != largest):  # pairs within the largest component need no look
         others = np.flatnonzero((number != number[i]) & ((name > name[i]) | (number == largest)))
-        close = others[(minima[others] != minima[i]).sum(1) <= DISTANCE]
-        yield np.minimum(name[i], name[close]), np.maximum(name[i], name[close])
+        differ = minima[others] != minima[i]
+        close = differ.sum(1) <= DISTANCE
+        others, differ = others[close], differ[close].reshape(-1, MINIMA // CHUNK, CHUNK)
+        chunk = (differ.sum(2) <= 1).argmax(1)
+        own = chunk * CHUNK + differ[np.arange(len(others)), chunk].argmax(1) == slot
+        others = others[own]
+        larger = (size[others] > size[i]) | ((size[others] == size[i]) & (component[others] < component[i]))
+        yield np.stack([np.where(larger, component[others], component[i]), np.where(larger, name[i], name[others])], 1)
 
 
-_INDEX = pa.schema([("key", pa.int64()), ("component", pa.int64()), ("class", pa.int64()), ("chunks", pa.list_(pa.int64()))])
+_INDEX = pa.schema([(x, pa.int64()) for x in ("key", "slot", "component", "size", "class")] + [("chunks", pa.list_(pa.int64()))])
 
 
 def _across_components(index: DataFrame) -> DataFrame:
-    """From the ``index`` (key, component, class, chunks), near pairs of different components under a key."""
+    """From the ``index``, classes that are near to one of another, larger component: ``group`` and ``class``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
@@ -175,14 +202,15 @@ def _across_components(index: DataFrame) -> DataFrame:
             cuts = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
             if batch is not None:  # the last key may go on in the next batch
                 rest, cuts = [table.slice(cuts[-2])], cuts[:-1]
-            columns = [table.column(x).to_numpy() for x in ("component", "class")] + [_minima(table.column("chunks"))]
-            found = [y for i, j in zip(cuts, cuts[1:]) for y in _near_in_run(*(x[i:j] for x in columns))]
+            slots = table.column("slot").to_numpy()
+            columns = [table.column(x).to_numpy() for x in ("component", "size", "class")] + [_minima(table.column("chunks"))]
+            found = [y for i, j in zip(cuts, cuts[1:]) for y in _near_in_run(slots[i], *(x[i:j] for x in columns))]
             if found:
-                pairs = np.unique(np.concatenate([np.stack(x, 1) for x in found]), axis=0)
-                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "class"])
 
-    index = index.select("key", "component", "class", "chunks")
-    return index.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long")
+    index = index.select(*_INDEX.names)
+    return index.repartition("key").sortWithinPartitions("key").mapInArrow(search, "`group` long, class long").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -221,19 +249,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = _index(classes, "class").groupBy("key").agg(F.min("class").alias("a"), F.count("*").alias("n")).filter("n > 1")
     met = _index(classes, F.col("class").alias("b")).join(shared, "key").filter("a != b").select("a", "b").distinct()
     met = write_once(met, "near-duplicates")
-    links = write_once(_confirmed(write_once(_within_distance(met, classes), "near-duplicates"), rows, key, text), "near-duplicates")
+    near = write_once(_within_distance(met, classes), "near-duplicates").select(F.col("a").alias("group"), F.col("b").alias("class"))
+    hubs = near.select("group", F.col("group").alias("class")).distinct()
+    links = write_once(_confirmed(hubs, near, rows, key, text), "near-duplicates")
     components = connected(links)
 
     # what only the smallest class under a key was compared with, may still be near to others there
     partners = met.select(F.col("a").alias("class")).union(met.select("b")).distinct()
     partners = classes.join(partners, "class").join(components, "class", "left")
-    partners = write_once(partners.select("class", "chunks", F.coalesce("component", "class").alias("component")), "near-duplicates")
+    partners = partners.select("class", "chunks", F.coalesce("component", "class").alias("component"))
+    sizes = partners.groupBy("component").agg(F.count("*").alias("size"))
+    partners = write_once(partners.join(sizes, "component"), "near-duplicates")
     mixed = _index(partners, "component").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
     mixed = mixed.filter("x != y and n > 2").select("key")
-    index = _index(partners, "component", "class", "chunks").join(mixed, "key")
-    more = write_once(_across_components(index).distinct().join(met, ["a", "b"], "left_anti"), "near-duplicates")
-    if not more.isEmpty():
-        components = connected(links.union(_confirmed(more, rows, key, text)))
+    more = _across_components(_index(partners, "component", "size", "class", "chunks").join(mixed, "key"))
+    more = write_once(more, "near-duplicates")
+    members = partners.select(F.col("component").alias("group"), "class").join(more.select("group").distinct(), "group", "left_semi")
+    links = write_once(links.union(_confirmed(more, members, rows, key, text)), "near-duplicates")
+    components = connected(links)
 
     names = classes.select(*whole, "class").join(components, "class", "left")
     names = names.select(*whole, F.coalesce("component", "class").alias("component_id"))
