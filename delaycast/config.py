@@ -16,10 +16,6 @@ LOCAL_OFFSET_HOURS = 2
 #: Zone used by the zone-aware time conversion.
 LOCAL_ZONE = "Europe/Rome"
 
-#: Largest dimension table (rows) that is broadcast to every task.  Larger maps
-#: fall back to a shuffled join.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for lineage cuts, models and stream state.

@@ -81,7 +81,7 @@ def duplicate_runs(decoded: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
-            F.count_distinct("ritardoArr").alias("distinct_delays"),
+            F.size(F.collect_set("ritardoArr")).cast("long").alias("distinct_delays"),
         )
         .filter(F.col("copies") >= 2)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaycast.config import DEFAULT_REGION, MAX_BROADCAST_ROWS
+from delaycast.config import DEFAULT_REGION
 from delaycast.functions.text import normalise_station
 from delaycast.schemas import is_header_line
 
@@ -18,23 +18,20 @@ def region_dimension(
     station_regions: DataFrame,
     station_col: str = "station",
     region_col: str = "region",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Validated lookup side ``(_dim_station, _dim_region)`` of the region map.
 
-    One small aggregation checks the map: a station listed twice is an error, and
-    the row count decides whether the map is broadcast (no shuffle of the large
-    side) or joined by a shuffle.
+    One small aggregation checks the map: a station listed twice is an error.  Spark
+    broadcasts the map if its size in bytes allows, and shuffles otherwise.
     """
     rows, stations, nulls = station_regions.agg(
         F.count("*"), F.count_distinct(station_col), F.count_if(F.col(station_col).isNull())
     ).first()
     if rows != stations + nulls or nulls > 1:
         raise RegionMapError(f"region map lists a station more than once ({rows} rows, {stations} stations)")
-    dim = station_regions.select(
+    return station_regions.select(
         F.col(station_col).alias("_dim_station"), F.col(region_col).alias("_dim_region")
     ).filter(F.col("_dim_station").isNotNull())
-    return F.broadcast(dim) if rows <= max_broadcast_rows else dim
 
 
 def attach_region(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.times import parse_iso_utc, parse_iso_utc_hour
 from delaycast.operators.messages import quarantine_reasons
-from delaycast.plans.scoring import delay_scoring, score_records, trained_model
+from delaycast.plans.scoring import score_records, trained_model
 from delaycast.sources.tables import read_table
 from delaycast.sources.topic import decode_topic
 
@@ -57,19 +57,24 @@ def error_by_category(scored: DataFrame) -> DataFrame:
     )
 
 
+def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scored topic, without writing its documents."""
+    return score_records(read_table(spark, tables_dir, "topic_messages"), trained_model(spark, tables_dir))
+
+
 def delay_by_region_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly region series of the scored topic."""
-    return hourly_region_delay(delay_scoring(spark, tables_dir))
+    return hourly_region_delay(_scored(spark, tables_dir))
 
 
 def prediction_error_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model accuracy per service class over the scored topic."""
-    return error_by_category(delay_scoring(spark, tables_dir))
+    return error_by_category(_scored(spark, tables_dir))
 
 
 def region_delay_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-region totals of the scored topic (the batch form of the live totals)."""
-    return region_totals(delay_scoring(spark, tables_dir))
+    return region_totals(_scored(spark, tables_dir))
 
 
 def quarantine_counts(records: DataFrame) -> DataFrame:

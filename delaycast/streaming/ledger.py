@@ -30,7 +30,9 @@ class BatchTable:
         """All rows written so far (empty if nothing was written)."""
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.schema)
 
     def before(self, batch_id: int) -> DataFrame:

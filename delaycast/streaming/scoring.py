@@ -103,7 +103,12 @@ def start_region_totals_stream(
     return _trigger(writer, available_now, None).start()
 
 
-def hourly_region_series(scored: DataFrame, watermark: str = "1 day") -> DataFrame:
+#: How late a message may come after its departure and still count: producers re-send
+#: for up to two days.  Hours stay open that long; the latest ones are not yet emitted.
+LATENESS = "3 days"
+
+
+def hourly_region_series(scored: DataFrame, watermark: str = LATENESS) -> DataFrame:
     """Per region and departure hour, finalised once the watermark passes the hour."""
     timed = scored.withColumn("dep_ts", parse_iso_utc("oraPart")).filter(F.col("dep_ts").isNotNull())
     agg = (
@@ -119,7 +124,7 @@ def start_hourly_region_stream(
     model: DelayModel,
     output_dir: str,
     checkpoint_dir: str,
-    watermark: str = "1 day",
+    watermark: str = LATENESS,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Append each finished (region, hour) row once to a Parquet sink (exactly once)."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from delaycast.operators.dedup import first_row_per_train
 from delaycast.operators.feed_quality import feed_corrections, late_reported_runs, snapshot_growth
 from delaycast.operators.regions import RegionMapError, attach_region, region_dimension, spelling_variants
+from delaycast.plans import feed as feed_jobs
 from delaycast.plans.ingest import DAILY_KEY, ingest_messages, publishable
 from delaycast.schemas import FEED_FIELDS
 from delaycast.sources.feed import snapshot_lines
@@ -98,9 +99,8 @@ def test_attach_region_keeps_rows_and_exact_names(spark, dim):
     assert got == ["NORD", "X", "unkown", "Y", "unkown"]
 
 
-def test_attach_region_is_a_broadcast_join(spark, dim):
-    lines = spark.createDataFrame([("ALPHA",)], "stazPart string")
-    plan = attach_region(lines, dim)._jdf.queryExecution().executedPlan().toString()
+def test_stored_region_map_is_broadcast(spark, sf0001):
+    plan = feed_jobs.attach_region(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
 
@@ -142,7 +142,12 @@ def test_zoned_ingest_follows_winter_time(spark, dim):
 def test_large_map_falls_back_to_a_shuffled_join(spark, feed):
     regions = spark.createDataFrame(REGIONS, "station string, region string")
     small = sorted(map(tuple, ingest_messages(feed, region_dimension(regions)).collect()))
-    large = sorted(map(tuple, ingest_messages(feed, region_dimension(regions, max_broadcast_rows=1)).collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = sorted(map(tuple, ingest_messages(feed, region_dimension(regions)).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert small == large
 
 
