@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import lenient_int
 from delaycast.operators.indexing import index_col
-from delaycast.sources.history import history_lines
+from delaycast.sources.history import history_lines, position_columns
 
 #: Text columns indexed for the regression, and its feature columns.
 REGRESSION_LABELS = ["stazPart", "stazArr", "categoria"]
@@ -30,14 +30,13 @@ CLUSTER_COLUMNS = ["numTreno", "ritardoArr", "ritardoPart", "stazPart", "stazArr
 
 def training_rows(typed: DataFrame) -> DataFrame:
     """Typed history rows with all six training columns present ("" counts)."""
-    return typed.dropna(how="any", subset=TRAINING_COLUMNS).select("source_file", "line_no", *TRAINING_COLUMNS)
+    return typed.dropna(how="any", subset=TRAINING_COLUMNS).select(*position_columns(typed), *TRAINING_COLUMNS)
 
 
 def clustering_rows(history_runs: DataFrame) -> DataFrame:
     """History lines with lenient integers and the five clustering columns present."""
     lines = history_lines(history_runs).select(
-        "source_file",
-        "line_no",
+        *position_columns(history_runs),
         lenient_int("numTreno").alias("numTreno"),
         lenient_int("ritardoArr").alias("ritardoArr"),
         lenient_int("ritardoPart").alias("ritardoPart"),

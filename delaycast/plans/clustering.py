@@ -30,6 +30,7 @@ from delaycast.operators.features import (
 )
 from delaycast.operators.indexing import index_col, label_index
 from delaycast.operators.kmeans import cluster_sizes, nearest_centre
+from delaycast.sources.models import model_dir, publish_model
 from delaycast.sources.tables import read_table
 
 #: Centres used to check assignment, in scaled units and feature order.
@@ -68,7 +69,7 @@ class ClusteringModel:
         return [[float(x) for x in c] for c in self.kmeans.clusterCenters()]
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        self.pipeline.save(path)
 
     @staticmethod
     def load(path: str) -> "ClusteringModel":
@@ -147,8 +148,7 @@ def _fit_report(spark: SparkSession, tables_dir: str, save: bool) -> DataFrame:
     model = fit_clustering(rows)
     path = None
     if save:
-        path = new_work_dir(spark, "clustering-model")
-        model.save(path)
+        path = publish_model(spark, model, model_dir(spark, tables_dir, "clustering-model"))
     assigned = model.pipeline.transform(rows).withColumn("_x", as_array("scaledFeatures"))
     sizes = assigned.groupBy("cluster").agg(
         F.count("*").alias("count"), F.sum(_squared_distance_to_own_centre(model.centres())).alias("cost")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +13,16 @@ from delaycast.operators.indexing import apply_index, fit_indexer, index_col, la
 from delaycast.operators.regions import region_dimension
 from delaycast.operators.split import keyed_split, random_split
 from delaycast.plans.training import (
+    DELAY_MODEL,
     DelayModel,
+    fit_delay_model,
     score_training_rows,
     terms_frame,
     train_delay_model,
     training_report,
 )
-from delaycast.sources.history import history_inferred, history_lines, history_typed
+from delaycast.sources.history import history_inferred, history_lines, history_typed, read_history_lines
+from delaycast.sources.models import model_dir, publish_model
 from delaycast.sources.tables import read_table
 
 
@@ -59,10 +61,10 @@ def drop_incomplete_training_rows(spark: SparkSession, tables_dir: str) -> DataF
 def station_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label indexes of origin, destination and class over the training rows.
 
-    The fitted index model (three label lists) is saved, replacing any earlier one.
+    The fitted index model (three label lists) is saved and takes the place of the earlier one.
     """
     rows = _training(spark, tables_dir)
-    fit_indexer(rows, REGRESSION_LABELS).write().overwrite().save(new_work_dir(spark, "label-indexes"))
+    publish_model(spark, fit_indexer(rows, REGRESSION_LABELS), model_dir(spark, tables_dir, "label-indexes"))
     return label_index(rows, REGRESSION_LABELS)
 
 
@@ -98,14 +100,18 @@ def train_test_split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and coefficients of the delay model fitted on the train split."""
     run = train_delay_model(_runs(spark, tables_dir))
-    run.model.save(new_work_dir(spark, "delay-model"))
+    publish_model(spark, run.model, model_dir(spark, tables_dir, DELAY_MODEL))
     return terms_frame(spark, run.model)
 
 
-def delay_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training job: fit, save, and report row counts and RMSE."""
+def delay_model_training(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """The training job: fit, save, and report row counts and RMSE.
+
+    The model is saved in the folder ``models`` (a fixed one of the data folder, if not
+    given), where the scoring jobs take the latest one.
+    """
     run = train_delay_model(_runs(spark, tables_dir))
-    run.model.save(new_work_dir(spark, "delay-model"))
+    publish_model(spark, run.model, models or model_dir(spark, tables_dir, DELAY_MODEL))
     return training_report(run)
 
 
@@ -113,10 +119,27 @@ def delay_model_training_random(spark: SparkSession, tables_dir: str) -> DataFra
     """The training job with a seeded random 80/20 split (seed 1234) instead of the
     keyed one: fit, save, and report row counts and RMSE."""
     run = train_delay_model(_runs(spark, tables_dir), split="random")
-    run.model.save(new_work_dir(spark, "delay-model"))
+    publish_model(spark, run.model, model_dir(spark, tables_dir, "delay-model-random"))
     return training_report(run)
 
 
+def train_from_csv(spark: SparkSession, paths: str | list[str], models: str) -> DataFrame:
+    """Train the delay model on export files in CSV, and save it in the folder ``models``.
+
+    The files carry no line numbers, so the split goes by train: numbers divisible by 5
+    are held out.  Returns ``name`` and ``value`` of the model's terms, the rows of each
+    side and the root mean squared error on each.
+    """
+    rows = training_rows(history_typed(read_history_lines(spark, paths)))
+    held_out = F.col("numTreno") % 5 == 0
+    run = fit_delay_model(rows.withColumn("split", F.when(held_out, F.lit("test")).otherwise(F.lit("train"))))
+    publish_model(spark, run.model, models)
+    report = training_report(run).first()
+    figures = {"train_rows": report.train_rows, "test_rows": report.test_rows, "train_rmse": report.train_rmse, "test_rmse": report.rmse}
+    values = [*run.model.terms(), *((name, None if x is None else float(x)) for name, x in figures.items())]
+    return spark.createDataFrame(values, "name string, value double")
+
+
 def delay_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction for every training row, with its split."""
     run = train_delay_model(_runs(spark, tables_dir))
@@ -175,8 +198,3 @@ def region_delay_daily_history(spark: SparkSession, tables_dir: str) -> DataFram
     """Per origin region and day: runs, mean and worst arrival delay."""
     dim = region_dimension(read_table(spark, tables_dir, "station_regions"))
     return history_stats.region_delay_daily(history_typed(_runs(spark, tables_dir)), dim)
-
-
-def load_delay_model(path: str) -> DelayModel:
-    """Load a delay model saved by the training job."""
-    return DelayModel(PipelineModel.load(path))

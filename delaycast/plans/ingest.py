@@ -8,19 +8,23 @@ UTC ISO text, the origin's region is attached and nulls become ``""``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from delaycast.config import LOCAL_OFFSET_HOURS, new_work_dir
 from delaycast.functions.messages import encode_message
 from delaycast.functions.text import empty_if_null
-from delaycast.config import LOCAL_OFFSET_HOURS
 from delaycast.functions.times import format_epoch_iso, local_epoch_seconds
 from delaycast.operators.dedup import first_rows
 from delaycast.operators.regions import attach_region, region_dimension
 from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS, MESSAGE_FIELDS
-from delaycast.config import new_work_dir
+from delaycast.sources.feed import snapshot_rows
 from delaycast.sources.sinks import to_topic_records, write_topic_files
 from delaycast.sources.tables import read_table
+from delaycast.streaming.ledger import BatchTable
 
 TRAIN_KEY = ["numTreno"]
 DAILY_KEY = ["feed_day", "numTreno"]
@@ -62,28 +66,108 @@ def publishable(messages: DataFrame) -> DataFrame:
     return messages.select("numTreno", encode_message(MESSAGE_FIELDS).alias("value"))
 
 
-def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One message per train-number text, first sighting wins."""
-    feed = read_table(spark, tables_dir, "feed_rows")
-    return ingest_messages(feed, region_dimension(read_table(spark, tables_dir, "station_regions")))
+def _ledger_schema(keys: list[str]) -> T.StructType:
+    fields = [T.StructField("feed_day", T.DateType())] if "feed_day" in keys else []
+    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in FEED_FIELDS]])
 
 
-def feed_ingest_daily_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One message per export day and train-number text."""
-    feed = read_table(spark, tables_dir, "feed_rows")
-    dim = region_dimension(read_table(spark, tables_dir, "station_regions"))
-    return ingest_messages(feed, dim, DAILY_KEY)
+def _message_schema(keys: list[str]) -> T.StructType:
+    fields = [T.StructField("feed_day", T.DateType())] if "feed_day" in keys else []
+    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in INGEST_COLUMNS]])
 
 
-def feed_publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish :func:`feed_ingest`'s messages and read the topic back.
+class IngestBatch:
+    """Ingest of one batch of snapshot lines after another, as a ``foreachBatch`` handler or in batch jobs.
+
+    1. The batch's first row per key (``min_by``, partial per task);
+    2. an anti-join against the keys of earlier batches, read from the key ledger;
+    3. the new keys' first rows are written to the ledger as batch ``n``'s partition,
+       whether or not they will be sent (a key is used up by its first row);
+    4. messages are built from that partition (a written table, so the lineage is
+       cut) and written as batch ``n``'s output, and optionally published.
 
-    Records are unkeyed, stamped with the ingest time, and written to a new topic
-    folder (Kafka-shaped records); the result is each record's JSON text with the
-    train number it carries.
+    Steps 3 and 4 overwrite only batch ``n``'s partitions and step 2 reads only
+    batches before ``n``, so a batch replayed after a stop gives the same rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        station_regions: DataFrame,
+        output_dir: str,
+        ledger_dir: str,
+        keys: list[str] = TRAIN_KEY,
+        topic_dir: str | None = None,
+        publish: Callable[[DataFrame, int], None] | None = None,
+        from_csv: bool = False,
+    ):
+        self.keys = list(keys)
+        self.from_csv = from_csv
+        self.dimension = region_dimension(station_regions)
+        by_day = ("feed_day",) if "feed_day" in self.keys else ()
+        self.ledger = BatchTable(spark, ledger_dir, _ledger_schema(self.keys), by_day)
+        self.output = BatchTable(spark, output_dir, _message_schema(self.keys))
+        self.topic_dir = topic_dir
+        self.publish = publish
+
+    def seen_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self.ledger.before(batch_id)
+        if "feed_day" in self.keys:
+            days = [r[0] for r in batch.select("feed_day").distinct().collect()]
+            earlier = earlier.filter(F.col("feed_day").isin(days))
+        return earlier.select(*self.keys)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.from_csv:
+            batch = snapshot_rows(batch)
+        first = first_per_key(batch, self.keys)
+        new = first.join(self.seen_keys(batch, batch_id), self.keys, "left_anti")
+        self.ledger.write(new, batch_id)
+        messages = messages_from_first_rows(self.ledger.of_batch(batch_id), self.dimension, self.keys)
+        self.output.write(messages, batch_id)
+        sent = self.output.of_batch(batch_id)
+        if self.topic_dir:
+            records = to_topic_records(publishable(sent), F.col("value"))
+            write_topic_files(records, f"{self.topic_dir}/batch_id={batch_id}", mode="overwrite")
+        if self.publish:
+            self.publish(sent, batch_id)
+
+
+def ingest_once(spark: SparkSession, tables_dir: str, state_dir: str, keys: list[str] = TRAIN_KEY) -> DataFrame:
+    """Publish the feed's messages that no earlier run on ``state_dir`` has sent, and return them.
+
+    ``state_dir`` holds the seen keys (``seen``, by export day for the daily key), the
+    messages (``sent``), the topic's records (``topic``) and the finished runs (``runs``).
+    A run that stopped half-way is repeated by the next one under its own number.
+    """
+    regions = read_table(spark, tables_dir, "station_regions")
+    handler = IngestBatch(spark, regions, f"{state_dir}/sent", f"{state_dir}/seen", keys, topic_dir=f"{state_dir}/topic")
+    runs = BatchTable(spark, f"{state_dir}/runs", T.StructType([T.StructField("finished_at", T.TimestampType())]))
+    last = runs.read().agg(F.max("batch_id")).first()[0]
+    number = 0 if last is None else last + 1
+    handler(read_table(spark, tables_dir, "feed_rows"), number)
+    runs.write(spark.range(1).select(F.current_timestamp().alias("finished_at")), number)
+    by_day = [k for k in keys if k not in INGEST_COLUMNS]
+    return handler.output.of_batch(number).select(*by_day, *INGEST_COLUMNS)
+
+
+def feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Publish one message per train-number text, first sighting wins, and return the messages.
+
+    Trains seen by earlier runs on the same ``state_dir`` are not sent again (see
+    :func:`ingest_once`); without one, the run starts afresh.
     """
-    topic = new_work_dir(spark, "topic")
-    messages = publishable(feed_ingest(spark, tables_dir))
-    write_topic_files(to_topic_records(messages, F.col("value")), topic)
+    return ingest_once(spark, tables_dir, state_dir or new_work_dir(spark, "ingest"))
+
+
+def feed_ingest_daily_key(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """As :func:`feed_ingest`, with one message per export day and train-number text."""
+    return ingest_once(spark, tables_dir, state_dir or new_work_dir(spark, "ingest-daily"), DAILY_KEY)
+
+
+def feed_publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that :func:`feed_ingest` puts on a new topic: each one's JSON text and train number."""
+    state = new_work_dir(spark, "ingest")
+    feed_ingest(spark, tables_dir, state)
     value = F.col("value").cast("string")
-    return spark.read.parquet(topic).select(F.get_json_object(value, "$.numTreno").alias("numTreno"), value.alias("value"))
+    return spark.read.parquet(f"{state}/topic").select(F.get_json_object(value, "$.numTreno").alias("numTreno"), value.alias("value"))

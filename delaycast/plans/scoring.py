@@ -22,8 +22,9 @@ from delaycast.operators.messages import (
     message_numbers,
     quarantine_reasons,
 )
-from delaycast.plans.training import DelayModel, train_delay_model
+from delaycast.plans.training import DELAY_MODEL, DelayModel, train_delay_model
 from delaycast.schemas import SCORED_FIELDS
+from delaycast.sources.models import latest_model, model_dir, publish_model
 from delaycast.sources.sinks import read_index_bulk, write_index_bulk
 from delaycast.sources.tables import read_table
 from delaycast.sources.topic import decode_topic
@@ -60,11 +61,15 @@ def score_records(records: DataFrame, model: DelayModel, keep: tuple[str, ...] =
     return lr.transform(featurise(records, model, keep)).select(*keep, *SCORED_FIELDS)
 
 
-def trained_model(spark: SparkSession, tables_dir: str) -> DelayModel:
-    """Train on the history, save, and load the saved model back, as the scorer does."""
-    run = train_delay_model(read_table(spark, tables_dir, "history_runs"))
-    path = new_work_dir(spark, "delay-model")
-    run.model.save(path)
+def trained_model(spark: SparkSession, tables_dir: str, models: str | None = None) -> DelayModel:
+    """The latest model that training has saved in ``models`` (the data folder's own, if not given).
+
+    If there is none yet, one is trained on the history and saved there first.
+    """
+    folder = models or model_dir(spark, tables_dir, DELAY_MODEL)
+    path = latest_model(spark, folder)
+    if path is None:
+        path = publish_model(spark, train_delay_model(read_table(spark, tables_dir, "history_runs")).model, folder)
     return DelayModel.load(path)
 
 
@@ -108,13 +113,13 @@ def feature_assemble_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectors.select(*POSITION, as_array("features").alias("features"), F.col("ritardoArr").alias("arr"))
 
 
-def delay_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_scoring(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
     """The scoring job in batch: one document per scoreable message.
 
-    The model is trained, saved and loaded once; the scored rows are written as a
+    The saved model is loaded (see :func:`trained_model`); the scored rows are written as a
     documents table and appended to the index from it, and the table is returned.
     """
-    scored = score_records(_topic(spark, tables_dir), trained_model(spark, tables_dir))
+    scored = score_records(_topic(spark, tables_dir), trained_model(spark, tables_dir, models))
     table = new_work_dir(spark, "documents")
     scored.write.parquet(table)
     documents = spark.read.parquet(table)

@@ -22,6 +22,9 @@ from delaycast.operators.indexing import fit_indexer
 from delaycast.operators.split import keyed_split, random_split
 from delaycast.sources.history import history_typed
 
+#: Name under which the delay model is saved.
+DELAY_MODEL = "delay-model"
+
 #: Names of the model's terms, in coefficient order after the intercept.
 TERMS = ["intercept", *REGRESSION_FEATURES]
 
@@ -41,8 +44,8 @@ class DelayModel:
         return list(zip(TERMS, [float(lr.intercept), *[float(x) for x in lr.coefficients]]))
 
     def save(self, path: str) -> None:
-        """Save all stages to ``path``, replacing what is there."""
-        self.pipeline.write().overwrite().save(path)
+        """Save all stages to ``path``, a new folder."""
+        self.pipeline.save(path)
 
     @staticmethod
     def load(path: str) -> "DelayModel":
@@ -87,13 +90,17 @@ class TrainingRun:
 
 
 def train_delay_model(history_runs: DataFrame, split: str = "keyed", **params) -> TrainingRun:
-    """Fit indexes on all training rows, then the regression on the train split.
+    """Fit the delay model on a table of history lines; see :func:`fit_delay_model`."""
+    return fit_delay_model(split_rows(training_rows(history_typed(history_runs)), split), **params)
+
+
+def fit_delay_model(rows: DataFrame, **params) -> TrainingRun:
+    """Fit indexes on all training rows, then the regression on those whose ``split`` is ``train``.
 
     Fitting reads the training rows twice: once for the label counts, once for
     the regression's normal equations.  The iterative solver (``solver="l-bfgs"``)
     persists the rows itself for its passes.
     """
-    rows = split_rows(training_rows(history_typed(history_runs)), split)
     indexer = fit_indexer(rows, REGRESSION_LABELS, handle_invalid="error")
     vec = assembler(REGRESSION_FEATURES)
     train = vec.transform(indexer.transform(rows.filter(F.col("split") == "train")))

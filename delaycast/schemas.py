@@ -31,13 +31,9 @@ FEED_FIELDS = [
 #: Schema of an export file read as text, one column per positional field.
 FEED_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
 
-#: Schema of the history export with the training job's types.
-HISTORY_TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField(f, T.IntegerType() if f in ("numTreno", "ritardoPart", "ritardoArr") else T.StringType())
-        for f in FEED_FIELDS
-    ]
-)
+#: What the CSV reader takes an empty field for.  No export holds this text, so that
+#: empty fields (null) and quoted empty texts ("") stay apart.
+CSV_NULL = "\u0000"
 
 #: Keys of a published message, in publishing order: the ten feed fields with the
 #: origin's region inserted after the destination.

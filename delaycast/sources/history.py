@@ -1,35 +1,57 @@
 """The combined history export: daily export files appended one after another.
 
-Each file keeps its header line.  :func:`read_history_csv` reads export files, and
-:func:`history_typed` / :func:`history_inferred` type a table of history lines
-(``source_file``, ``line_no`` and the ten text fields).
+Each file keeps its header line.  :func:`read_history_lines` reads export files as a
+table of history lines: ``source_file`` and the ten text fields.  Such a table may also
+have ``line_no``, the position in the file.  :func:`history_typed` and
+:func:`history_inferred` type it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.functions.numbers import strict_int
-from delaycast.schemas import FEED_FIELDS, HISTORY_TYPED_SCHEMA, is_header_line
+from delaycast.schemas import CSV_NULL, FEED_FIELDS, FEED_TEXT_SCHEMA, is_header_line
 
 INT_FIELDS = ("numTreno", "ritardoPart", "ritardoArr")
 
 
-def read_history_csv(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
-    """Read many export CSV files as one input, skipping each file's header.
+def _export_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(header="true", escape='"', multiLine=str(multi_line).lower(), mode="PERMISSIVE")
+
+
+def _with_file_name(lines: DataFrame) -> DataFrame:
+    # The file name, not the path: the keyed split reads the export date from it.
+    return lines.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
+
+
+def read_history_lines(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Read many export CSV files as one table of history lines, skipping each file's header.
+
+    An empty field is null and a quoted empty text is "".  Texts may hold line breaks;
+    where none do, ``multi_line=False`` lets Spark split large files among tasks.
+    """
+    reader = _export_reader(spark, multi_line).schema(FEED_TEXT_SCHEMA).option("nullValue", CSV_NULL)
+    return _with_file_name(reader.csv(paths))
+
+
+def read_history_csv(
+    spark: SparkSession, paths: str | list[str], infer_types: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """Read many export CSV files with typed columns.
 
     With ``infer_types`` the column names come from the header and the types from
-    the data; otherwise the fixed training schema is used and a bad integer reads
-    as null.
+    the data; otherwise they are the training job's, and a bad integer reads as null.
     """
-    reader = spark.read.options(header="true", escape='"', multiLine="true", mode="PERMISSIVE")
     if infer_types:
-        df = reader.option("inferSchema", "true").csv(paths)
-    else:
-        df = reader.schema(HISTORY_TYPED_SCHEMA).csv(paths)
-    # The file name, not the path: the keyed split reads the export date from it.
-    return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
+        return _with_file_name(_export_reader(spark, multi_line).option("inferSchema", "true").csv(paths))
+    return history_typed(read_history_lines(spark, paths, multi_line))
+
+
+def position_columns(lines: DataFrame) -> list[str]:
+    """The columns that say where a line stood: its file and, if known, its number there."""
+    return [c for c in ("source_file", "line_no") if c in lines.columns]
 
 
 def history_lines(history_runs: DataFrame) -> DataFrame:
@@ -40,8 +62,7 @@ def history_lines(history_runs: DataFrame) -> DataFrame:
 def history_typed(history_runs: DataFrame) -> DataFrame:
     """History lines with the train number and both delays as strict integers."""
     return history_lines(history_runs).select(
-        "source_file",
-        "line_no",
+        *position_columns(history_runs),
         *[strict_int(f).alias(f) if f in INT_FIELDS else F.col(f) for f in FEED_FIELDS],
     )
 
@@ -55,13 +76,14 @@ def infer_field_types(lines: DataFrame, fields: list[str] = FEED_FIELDS) -> dict
     """Narrowest type holding every non-empty value of each field.
 
     The candidates are tried as a CSV reader does: int, bigint, double, boolean,
-    then string.  One aggregation pass over the lines; only the verdicts (one row)
+    then string; a field without any value is a string.  One aggregation pass over the lines; only the verdicts (one row)
     reach the driver.
     """
     checks = []
     for f in fields:
         v = F.when(F.col(f) != "", F.col(f))
         checks += [
+            (F.count(v) > 0).alias(f"{f}__used"),
             F.bool_and(v.isNull() | (v.rlike(_INT) & v.try_cast("int").isNotNull())).alias(f"{f}__int"),
             F.bool_and(v.isNull() | (v.rlike(_INT) & v.try_cast("bigint").isNotNull())).alias(f"{f}__bigint"),
             F.bool_and(v.isNull() | v.rlike(_DOUBLE)).alias(f"{f}__double"),
@@ -70,7 +92,8 @@ def infer_field_types(lines: DataFrame, fields: list[str] = FEED_FIELDS) -> dict
     verdict = lines.agg(*checks).first().asDict()
     types = {}
     for f in fields:
-        types[f] = next((t for t in ("int", "bigint", "double", "boolean") if verdict[f"{f}__{t}"]), "string")
+        fitting = [t for t in ("int", "bigint", "double", "boolean") if verdict[f"{f}__used"] and verdict[f"{f}__{t}"]]
+        types[f] = next(iter(fitting), "string")
     return types
 
 
@@ -82,4 +105,4 @@ def history_inferred(history_runs: DataFrame) -> DataFrame:
     for f in FEED_FIELDS:
         v = F.when(F.col(f) != "", F.col(f))
         cols.append(F.col(f).alias(f) if types[f] == "string" else v.try_cast(types[f]).alias(f))
-    return lines.select("source_file", "line_no", *cols)
+    return lines.select(*position_columns(lines), *cols)

@@ -2,92 +2,16 @@
 
 Snapshots arrive either as snapshot-row files or as the export's CSV files
 (``from_csv``: each file is one poll, see :func:`delaycast.sources.feed.snapshot_rows`).
-
 Every micro-batch (one or more whole polls, in poll order) is handled by
-:class:`IngestBatch` in ``foreachBatch``:
-
-1. the batch's first row per key (``min_by``, partial per task);
-2. an anti-join against the keys of earlier batches, read from the key ledger;
-3. the new keys' first rows are written to the ledger as batch ``n``'s partition,
-   whether or not they will be sent (a key is used up by its first row);
-4. messages are built from that partition (a written table, so the lineage is
-   cut) and written as batch ``n``'s output, and optionally published.
-
-Steps 3 and 4 overwrite only batch ``n``'s partitions and step 2 reads only
-batches before ``n``, so a batch replayed after a stop gives the same rows.
+:class:`delaycast.plans.ingest.IngestBatch` in ``foreachBatch``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from delaycast.operators.regions import region_dimension
-from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, first_per_key, messages_from_first_rows, publishable
-from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS
-from delaycast.sources.feed import snapshot_rows
-from delaycast.sources.sinks import to_topic_records, write_topic_files
-from delaycast.streaming.ledger import BatchTable
-
-
-def _ledger_schema(keys: list[str]) -> T.StructType:
-    fields = [T.StructField("feed_day", T.DateType())] if "feed_day" in keys else []
-    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in FEED_FIELDS]])
-
-
-def _message_schema(keys: list[str]) -> T.StructType:
-    fields = [T.StructField("feed_day", T.DateType())] if "feed_day" in keys else []
-    return T.StructType([*fields, *[T.StructField(f, T.StringType()) for f in INGEST_COLUMNS]])
-
-
-class IngestBatch:
-    """``foreachBatch`` handler of the streaming ingest."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        station_regions: DataFrame,
-        output_dir: str,
-        ledger_dir: str,
-        keys: list[str] = TRAIN_KEY,
-        topic_dir: str | None = None,
-        publish: Callable[[DataFrame, int], None] | None = None,
-        from_csv: bool = False,
-    ):
-        self.keys = list(keys)
-        self.from_csv = from_csv
-        self.dimension = region_dimension(station_regions)
-        by_day = ("feed_day",) if "feed_day" in self.keys else ()
-        self.ledger = BatchTable(spark, ledger_dir, _ledger_schema(self.keys), by_day)
-        self.output = BatchTable(spark, output_dir, _message_schema(self.keys), by_day)
-        self.topic_dir = topic_dir
-        self.publish = publish
-
-    def seen_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.ledger.before(batch_id)
-        if "feed_day" in self.keys:
-            days = [r[0] for r in batch.select("feed_day").distinct().collect()]
-            earlier = earlier.filter(F.col("feed_day").isin(days))
-        return earlier.select(*self.keys)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.from_csv:
-            batch = snapshot_rows(batch)
-        first = first_per_key(batch, self.keys)
-        new = first.join(self.seen_keys(batch, batch_id), self.keys, "left_anti")
-        self.ledger.write(new, batch_id)
-        messages = messages_from_first_rows(self.ledger.of_batch(batch_id), self.dimension, self.keys)
-        self.output.write(messages, batch_id)
-        sent = self.output.of_batch(batch_id)
-        if self.topic_dir:
-            records = to_topic_records(publishable(sent), F.col("value"))
-            write_topic_files(records, f"{self.topic_dir}/batch_id={batch_id}", mode="overwrite")
-        if self.publish:
-            self.publish(sent, batch_id)
+from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, IngestBatch
 
 
 def start_ingest_stream(

@@ -46,8 +46,11 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Replace batch ``batch_id``'s rows by ``df``."""
         cols = [f.name for f in self.schema.fields if f.name != BATCH]
+        rows = df.select(*cols)
+        if self.partition_cols:  # few files per partition; Spark still splits a large one
+            rows = rows.hint("rebalance", *self.partition_cols)
         (
-            df.select(*cols)
+            rows
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -114,6 +114,19 @@ PAYLOADS = [
     ('{"numTreno":"1","extra":{"a":1}}', True, ("1", None, None, None)),
     ('', False, (None, None, None, None)),
     ('{"numTreno":"SÈLE"}', True, ("SÈLE", None, None, None)),
+    # broken payloads made up for the test
+    ('{"a":"1"}{"a":"2"}', False, (None, None, None, None)),
+    ('{"a":"1"} x}', False, (None, None, None, None)),
+    ('{"a":1},{"b":2}', False, (None, None, None, None)),
+    ('{"a":1}],[{"b":2}', False, (None, None, None, None)),
+    ("{'numTreno':'101'}", False, (None, None, None, None)),
+    ('{"numTreno":"a\nb"}', False, (None, None, None, None)),
+    ('{"numTreno":007}', False, (None, None, None, None)),
+    ('{"numTreno":NaN}', False, (None, None, None, None)),
+    ('null', False, (None, None, None, None)),
+    ('{"numTreno":"1","numTreno":"2"}', True, ("2", None, None, None)),
+    ('{"numTreno":12.70,"regione":1e2,"ritardoArr":-0}', True, ("12.70", "1e2", "-0", None)),
+    ('{"x":[1,{"y":-2.5}],"numTreno":"a\\"1, 2"}', True, ('a"1, 2', None, None, None)),
 ]
 
 
