@@ -1,12 +1,14 @@
 """Language-model scores from a probabilistic suffix tree.
 
-A word is predicted letter by letter (UTF-8 bytes), from the space before it to the
-space after it, and each letter from those before it in the word.  A context is kept
-in the tree if its counts diverge enough from what the context without its oldest
-letter predicts.  Kept distributions are smoothed with that shorter context's, and a
-letter is scored in the state of its longest kept context.  Whole words are the longest
-contexts: a word's own count is smoothed with what its letters predict, so known words
-get about their own frequency, and new ones that of their parts.
+A word is predicted from the words before it in its text.  A context is kept in the tree
+if its counts diverge enough from what its longest kept shorter context predicts.  Kept
+distributions are smoothed with that shorter context's, and a word is scored in its
+longest kept context.
+
+Without any context, a word has its own count, smoothed with what its letters predict, so
+known words get about their own frequency, and new ones that of their parts.  The letters
+(UTF-8 bytes) have a tree of their own: each is predicted from those before it in the
+word, from the space before the word to the space after it.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
@@ -28,12 +30,16 @@ from delaycast.llm.text import Words, split_words, text_slices
 
 #: Letters of the longest context, and the symbol that closes a text.
 DEPTH, END = 6, 0x0A
+#: Words of the longest context, and what stands for a text's start and end among the hashes of words.
+WORDS, START, STOP = 2, 0, 1
 #: Log likelihood that a context must gain over the shorter one to be kept.
 GAIN = 4.0
 #: Stands for "any letter not seen here" in the tree; no UTF-8 text has this byte.
 UNSEEN = 0xFF
-#: Frequent words whose counts and scores each task holds; the others are joined.
+#: Frequent words whose counts each task holds; the others are joined.
 HELD_WORDS = 1 << 20
+#: Added to probabilities that may be too small for a number.
+_LEAST = 1e-300
 
 
 @lru_cache(4)
@@ -173,8 +179,19 @@ def build_tree(words: DataFrame, texts: int) -> SuffixTree:
     return SuffixTree(path)
 
 
-def held_words(words: DataFrame, tree: SuffixTree, most: int = HELD_WORDS) -> str:
-    """Write the words that occur most often, up to ``most`` of them, with ``n`` and their scores; returns the path."""
+def spelt_words(words: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``hash`` and ``n`` of ``word_counts``, with ``spelt``, the log10 probability of the word's letters."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "word", 1 << 20):
+            value = pa.array(tree.words(part.column("word").to_pylist()))
+            yield pa.record_batch([part.column("hash"), part.column("n"), value], ["hash", "n", "spelt"])
+
+    return write_once(words.mapInArrow(score, "hash long, n long, spelt double"), "words")
+
+
+def held_words(words: DataFrame, most: int = HELD_WORDS) -> str:
+    """Write the ``spelt_words`` that occur most often, up to ``most`` of them; returns the path."""
     # few rows: one for each different count
     counts = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator()
     least, total = 1 << 62, 0
@@ -183,17 +200,71 @@ def held_words(words: DataFrame, tree: SuffixTree, most: int = HELD_WORDS) -> st
         if total > most:
             break
         least = row.n
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "word", 1 << 20):
-            value = pa.array(tree.words(part.column("word").to_pylist()))
-            yield pa.record_batch([part.column("hash"), part.column("n"), value], ["hash", "n", "value"])
-
     path = new_work_dir(words.sparkSession, "words")
-    words.filter(F.col("n") >= least).mapInArrow(score, "hash long, n long, value double").write.parquet(path)
+    words.filter(F.col("n") >= least).write.parquet(path)
     return path
 
 
+def _sequences(found: Words) -> pa.Array:
+    """The hashes of each text's words and of its end, as bytes."""
+    hashes = np.insert(found.hashes(), found.bounds[1:], np.uint64(STOP))
+    offsets = 8 * (found.bounds + np.arange(len(found.bounds)))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(hashes)])
+
+
+def _places(sequences: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each word of the ``_sequences``: its text's number, and the hashes of the word and of the ``WORDS`` before it."""
+    size = np.array([len(x) // 8 for x in sequences.to_pylist()], np.int64)
+    word = np.frombuffer(b"".join(sequences.to_pylist()), np.int64)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+    before = [np.where(place >= k, np.roll(word, k), START) for k in range(1, WORDS + 1)]
+    return np.repeat(np.arange(len(size)), size), [word, *before]
+
+
+#: A word and the words before it, the nearest first.
+_GRAM = [f"w{k}" for k in range(WORDS + 1)]
+_GRAM_TYPE = ", ".join(f"{x} long" for x in _GRAM)
+
+
+def _trained_places(docs: DataFrame, text: str) -> DataFrame:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text):
+            yield pa.record_batch([pa.array(x) for x in _places(_sequences(split_words(part.column(text))))[1]], _GRAM)
+
+    return docs.select(text).mapInArrow(places, _GRAM_TYPE)
+
+
+def _scored_places(scored: DataFrame) -> DataFrame:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "words"):
+            text, words = _places(part.column("words"))
+            yield pa.record_batch([part.column("row").take(pa.array(text)), *(pa.array(x) for x in words)], ["row", *_GRAM])
+
+    return scored.select("row", "words").mapInArrow(places, f"row long, {_GRAM_TYPE}")
+
+
+def word_chances(trained: DataFrame, asked: DataFrame, alone: DataFrame) -> DataFrame:
+    """Probability of each word after the words before it (``w0``, ``w1``...), for all that are ``asked`` or ``trained``.
+
+    ``alone`` has the ``chance`` of every word (``w0``) without context.  The tree grows by one
+    word of context at a time, and a context that isn't kept passes on what the shorter one predicts.
+    """
+    counted = trained.withColumn("n", F.lit(1)).union(asked.withColumn("n", F.lit(0)))
+    counted = write_once(counted.groupBy(*_GRAM).agg(F.sum("n").alias("n")), "suffix-tree")
+    chances, n = alone, F.col("n")
+    for depth in range(1, WORDS + 1):
+        gram, context = _GRAM[:depth + 1], _GRAM[1:depth + 1]
+        rows = counted if depth == WORDS else counted.groupBy(*gram).agg(F.sum("n").alias("n"))
+        rows = write_once(rows.join(chances.withColumnRenamed("chance", "shorter"), gram[:-1]), "suffix-tree")
+        seen = rows.filter("n > 0").groupBy(*context).agg(
+            F.sum("n").alias("all"), F.count("*").alias("words"), F.sum(n * F.log(n / F.col("shorter"))).alias("gain")
+        )
+        kept = seen.filter(F.col("gain") - F.col("all") * F.log("all") > GAIN).drop("gain")
+        smoothed = (n + F.col("words") * F.col("shorter")) / (F.col("all") + F.col("words"))
+        chances = rows.join(kept, context, "left").select(*gram, F.coalesce(smoothed, "shorter").alias("chance"))
+    return chances
+
+
 def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score each text with a tree and with single-word counts, both learned from ``trained_on``.
 
@@ -207,7 +278,8 @@ def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", tex
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     tokens, distinct = totals.n + texts, totals.words + (texts > 0)
     tree = build_tree(words, texts)
-    held = held_words(words, tree)
+    words = spelt_words(words, tree)
+    held = held_words(words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _columns(held, "hash")
@@ -217,39 +289,38 @@ def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", tex
             value = value.view(np.int64)
             at, known = _find(table["hash"], value)
             n, spelt = np.zeros(len(value)), np.zeros(len(value))
-            n[known], spelt[known] = table["n"][at[known]], table["value"][at[known]]
+            n[known] = table["n"][at[known]]
             spelt[~known] = tree.words(found.take(first[~known]).to_pylist())
             rare = ~known[word]
-            size, sums = part.num_rows, [known * np.log10(n + 1), known * np.log10(n + max(distinct, 1) * 10**spelt + 1e-300), known]
-            base, score, seen = (np.bincount(found.text_of, x[word], size) for x in sums)
+            size, sums = part.num_rows, [known * np.log10(n + 1), known]
+            base, seen = (np.bincount(found.text_of, x[word], size) for x in sums)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(found.text_of[rare], minlength=size))])
             pairs = pa.StructArray.from_arrays([pa.array(x[word[rare]]) for x in (value, spelt)], ["hash", "spelt"])
             others = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pairs)
             count = pa.array(np.diff(found.bounds) + 1)
-            columns = [part.column(key), count, pa.array(seen.astype(np.int64)), pa.array(base), pa.array(score), others]
-            yield pa.record_batch(columns, [key, "n_tokens", "seen", "base", "score", "others"])
+            columns = [part.column(key), count, pa.array(seen.astype(np.int64)), pa.array(base), others, _sequences(found)]
+            yield pa.record_batch(columns, [key, "n_tokens", "seen", "base", "others", "words"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, n_tokens long, seen long, base double, score double, others array<struct<hash: long, spelt: double>>"
+    schema = f"`{key}` {kind}, n_tokens long, seen long, base double, others array<struct<hash: long, spelt: double>>, words binary"
     scored = docs.select(key, text).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     scored = write_once(scored, "scores")
     # words that tasks don't hold get their counts from the whole table
-    others = scored.select("row", F.inline("others")).join(words.select("hash", "n"), "hash", "left").na.fill(0, ["n"])
-    others = others.groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-        F.sum(_word_chance(F.col("n"), F.col("spelt"), distinct)).alias("more_score"),
-        F.sum((F.col("n") > 0).cast("int")).alias("more_seen"),
-    )
-    none, ended, n_tokens = F.lit(0), F.lit(texts), F.col("n_tokens")
-    base = F.col("base") + F.coalesce("more_base", none) + F.log10(ended + 1) - n_tokens * float(np.log10(tokens + distinct + 1))
-    chance = F.col("score") + F.coalesce("more_score", none) + _word_chance(ended, F.lit(float(np.log10(max(texts, 1) / max(tokens, 1)))), distinct)
-    return scored.join(others, "row", "left").select(
+    rare = scored.select("row", F.inline("others"))
+    others = rare.join(words.select("hash", "n"), "hash", "left").na.fill(0, ["n"])
+    others = others.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum((F.col("n") > 0).cast("int")).alias("more_seen"))
+
+    new = rare.groupBy("hash").agg(F.lit(0).cast("long").alias("n"), F.first("spelt").alias("spelt")).join(words, "hash", "left_anti")
+    end = docs.sparkSession.createDataFrame([(STOP, texts, float(np.log10(max(texts, 1) / max(tokens, 1))))], words.schema)
+    share = (F.col("n") + max(distinct, 1) * F.pow(F.lit(10.0), F.col("spelt")) + _LEAST) / max(tokens + distinct, 1)
+    alone = words.union(new).union(end).select(F.col("hash").alias("w0"), share.alias("chance"))
+    places = _scored_places(scored)
+    chances = word_chances(_trained_places(trained_on, text), places.drop("row"), alone)
+    by_tree = places.join(chances, _GRAM).groupBy("row").agg(F.sum(F.log10(F.col("chance") + _LEAST)).alias("score"))
+
+    none = F.lit(0)
+    base = F.col("base") + F.coalesce("more_base", none) + F.log10(F.lit(texts + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
+    return scored.join(others, "row", "left").join(by_tree, "row").select(
         key, "n_tokens", (F.col("seen") + F.coalesce("more_seen", none) + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (chance - n_tokens * float(np.log10(max(tokens + distinct, 1)))).alias("score"),
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
     )
-
-
-def _word_chance(n: Column, spelt: Column, distinct: int) -> Column:
-    """Log10 of a word's count with a share of what its letters predict, for each distinct word of the training texts."""
-    return F.log10(n + max(distinct, 1) * F.pow(F.lit(10.0), spelt) + F.lit(1e-300))

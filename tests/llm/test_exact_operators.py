@@ -135,6 +135,25 @@ def test_word_counts_of_the_base_score_are_exact(docs, rows, monkeypatch):
             assert found[key].base_score == pytest.approx(base) and found[key].score < 0
 
 
+def test_words_are_scored_in_context(spark):
+    trained = spark.createDataFrame([(i, "red cars stop here" if i % 2 else "old boats sail away") for i in range(60)], "doc_id long, text string")
+    texts = ["red cars stop here", "here stop cars red", "old cars sail here", "red cars stop newword"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id: x for x in suffix_tree.score_texts(asked, trained).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 2 and found[0].score > found[2].score + 2 and found[0].score > found[3].score
+
+
+def test_contexts_are_judged_by_their_longest_kept_shorter_one(spark):
+    """After "b" alone, "x" and "y" are as likely as anywhere; the word before "b" tells which one comes."""
+    gram = "w0 long, w1 long, w2 long"
+    trained = spark.createDataFrame([(10, 5, 6)] * 20 + [(11, 5, 7)] * 20, gram)
+    asked = spark.createDataFrame([(10, 5, 6), (11, 5, 6), (10, 5, 8)], gram)
+    alone = spark.createDataFrame([(10, 0.5), (11, 0.5)], "w0 long, chance double")
+    found = {(x.w0, x.w1, x.w2): x.chance for x in suffix_tree.word_chances(trained, asked, alone).collect()}
+    assert found[10, 5, 6] == pytest.approx(20.5 / 21) and found[11, 5, 6] == pytest.approx(0.5 / 21) and found[10, 5, 8] == 0.5
+
+
 def test_prefix_hashes_compare_spans():
     a, b = fingerprints.PrefixHash("xxabcdéf\U0001f600gh" * 9), fingerprints.PrefixHash("abcdéf\U0001f600gX")
     assert a.common(b, 2, 0) == 8 and a.common(b) == 0 and a.common(a, 0, 11) == 88
