@@ -11,6 +11,10 @@ Groups of copies stay linear in their size.  Equal sets are one class from the s
 Under each key, classes are first linked with the key's smallest class only; classes
 that these links join need no further look.  Those of different components are compared by
 signature, and where they are near, with the whole component at once.
+
+Keys with many classes of different components come from a passage that many texts share.
+Their classes are cut into blocks; each two blocks meet in a task of their own, which
+compares the full sets and gives only the links that join something new.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ MINIMA, CHUNK = 64, 4
 DISTANCE = 2 * (MINIMA // CHUNK) - 1
 #: Documents that are compared with another one in one place, about.
 COMPARED = 500
+#: Classes of different components under one key, from which on they are compared in blocks, and the shingles of a block, about.
+CROWD, BLOCK = 500, 1 << 18
 
 _SEEDS = np.random.default_rng(9).integers(1, 2**32, (2, MINIMA), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
@@ -165,15 +171,76 @@ def _confirmed(ahead: DataFrame, members: DataFrame, docs: DataFrame, key: str,
     return near.mapInArrow(confirm, "a long, b long")
 
 
-def _near_in_run(slot: int, component: np.ndarray, size: np.ndarray, name: np.ndarray, minima: np.ndarray) -> Iterator[np.ndarray]:
+def _shared_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set of ``a``, how many shingles it shares with each one of ``b``.
+
+    Shingles that many sets of ``b`` have are counted by a matrix product, the others one by one.
+    """
+    value, owner = np.concatenate(b), np.repeat(np.arange(len(b)), [len(x) for x in b])
+    order = np.argsort(value, kind="stable")
+    value, owner = value[order], owner[order]
+    distinct, which, times = np.unique(value, return_inverse=True, return_counts=True)
+    common = times > len(b) / 8
+    often, column = distinct[common], np.cumsum(common) - 1
+    have = np.zeros((len(often), len(b)), np.float32)
+    mine = common[which]
+    have[column[which[mine]], owner[mine]] = 1
+    value, owner = value[~mine], owner[~mine]
+    for start in range(0, len(a), 64):
+        some = a[start:start + 64]
+        asked = np.stack([np.isin(often, x) for x in some]).astype(np.float32)
+        for x, both in zip(some, asked @ have):
+            low, high = (np.searchsorted(value, x, side=side) for side in ("left", "right"))
+            found = high - low
+            at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+            yield both.astype(np.int64) + np.bincount(owner[at], minlength=len(b))
+
+
+def _linked_in_blocks(crowded: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Links (a, b) that join the components of ``crowded`` classes: each of these is compared with all others.
+
+    ``crowded`` has ``class``, ``component`` and ``n_shingles``.  A task holds two blocks,
+    and gives fewer links than it has classes.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = []
+        for part in text_slices(table.to_batches(), text):
+            own, bounds = shingle_sets(part.column(text))
+            sets.extend(own[i:j] for i, j in zip(bounds, bounds[1:]))
+        name, block = table.column("class").to_numpy(), table.column("block").to_numpy()
+        group, size = np.unique(table.column("component").to_numpy(), return_inverse=True)[1], np.array([len(x) for x in sets])
+        first, second, links = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max()), []
+        for i, both in zip(first, _shared_shingles([sets[i] for i in first], [sets[i] for i in second])):
+            near = second[(100 * both >= PERCENT * (size[i] + size[second] - both)) & (group[second] != group[i])]
+            if len(near):
+                joined, one = np.unique(group[near], return_index=True)
+                links.extend((name[i], name[k]) for k in near[one])
+                group[np.isin(group, joined)] = group[i]
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    blocks = (crowded.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK + 1
+    block, other = F.pmod(F.xxhash64("class"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    sent = crowded.select("class", "component", block.alias("block"))
+    sent = sent.join(docs.select(F.col(key).alias("class"), text).hint("merge"), "class")
+    sent = sent.select("*", other.alias("other"))
+    sent = sent.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+    return sent.groupBy("one", "two").applyInArrow(compare, "a long, b long")
+
+
+def _near_in_run(
+    slot: int, component: np.ndarray, size: np.ndarray, name: np.ndarray, crowded: np.ndarray, minima: np.ndarray
+) -> Iterator[np.ndarray]:
     """Among the classes under one key, those near to one of a larger component: (component, class).
 
-    Two classes that share several keys are looked at under the first one only.
+    Two classes that share several keys are looked at under the first one only, and two
+    ``crowded`` ones not at all, as they meet in blocks.
     """
     values, number = np.unique(component, return_inverse=True)
     largest = np.bincount(number).argmax()
     for i in np.flatnonzero(number != largest):  # pairs within the largest component need no look
-        others = np.flatnonzero((number != number[i]) & ((name > name[i]) | (number == largest)))
+        others = np.flatnonzero((number != number[i]) & ((name > name[i]) | (number == largest)) & (crowded + crowded[i] < 2))
         differ = minima[others] != minima[i]
         close = differ.sum(1) <= DISTANCE
         others, differ = others[close], differ[close].reshape(-1, MINIMA // CHUNK, CHUNK)
@@ -184,7 +251,7 @@ def _near_in_run(slot: int, component: np.ndarray, size: np.ndarray, name: np.nd
         yield np.stack([np.where(larger, component[others], component[i]), np.where(larger, name[i], name[others])], 1)
 
 
-_INDEX = pa.schema([(x, pa.int64()) for x in ("key", "slot", "component", "size", "class")] + [("chunks", pa.list_(pa.int64()))])
+_INDEX = pa.schema([(x, pa.int64()) for x in ("key", "slot", "component", "size", "class", "crowded")] + [("chunks", pa.list_(pa.int64()))])
 
 
 def _across_components(index: DataFrame) -> DataFrame:
@@ -203,7 +270,7 @@ def _across_components(index: DataFrame) -> DataFrame:
             if batch is not None:  # the last key may go on in the next batch
                 rest, cuts = [table.slice(cuts[-2])], cuts[:-1]
             slots = table.column("slot").to_numpy()
-            columns = [table.column(x).to_numpy() for x in ("component", "size", "class")] + [_minima(table.column("chunks"))]
+            columns = [table.column(x).to_numpy() for x in ("component", "size", "class", "crowded")] + [_minima(table.column("chunks"))]
             found = [y for i, j in zip(cuts, cuts[1:]) for y in _near_in_run(slots[i], *(x[i:j] for x in columns))]
             if found:
                 pairs = np.unique(np.concatenate(found), axis=0)
@@ -257,12 +324,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # what only the smallest class under a key was compared with, may still be near to others there
     partners = met.select(F.col("a").alias("class")).union(met.select("b")).distinct()
     partners = classes.join(partners, "class").join(components, "class", "left")
-    partners = partners.select("class", "chunks", F.coalesce("component", "class").alias("component"))
+    partners = partners.select("class", "chunks", "n_shingles", F.coalesce("component", "class").alias("component"))
     sizes = partners.groupBy("component").agg(F.count("*").alias("size"))
     partners = write_once(partners.join(sizes, "component"), "near-duplicates")
     mixed = _index(partners, "component").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    mixed = mixed.filter("x != y and n > 2").select("key")
-    more = _across_components(_index(partners, "component", "size", "class", "chunks").join(mixed, "key"))
+    mixed = write_once(mixed.filter("x != y and n > 2").select("key", "n"), "near-duplicates")
+    crowded = _index(partners, "class").join(mixed.filter(F.col("n") > CROWD), "key").select("class").distinct()
+    crowded = write_once(crowded, "near-duplicates")
+    in_blocks = _linked_in_blocks(partners.join(crowded, "class"), rows, key, text)
+    links = links.union(write_once(in_blocks, "near-duplicates"))
+    partners = partners.join(crowded.withColumn("crowded", F.lit(1)), "class", "left").na.fill(0, ["crowded"])
+    index = _index(partners, "component", "size", "class", "crowded", "chunks")
+    more = _across_components(index.join(mixed.filter(F.col("n") <= CROWD), "key"))
     more = write_once(more, "near-duplicates")
     members = partners.select(F.col("component").alias("group"), "class").join(more.select("group").distinct(), "group", "left_semi")
     links = write_once(links.union(_confirmed(more, members, rows, key, text)), "near-duplicates")

@@ -78,20 +78,42 @@ def test_perfect_hash_is_minimal():
     assert sorted(perfect_hash.number(perfect_hash.build(keys), keys)) == list(range(len(keys)))
 
 
-def test_near_duplicates_equal_brute_force(docs, rows):
+def alike(rows: list[tuple]) -> dict[int, tuple]:
+    """Shingles, component and choice of each document, by comparing all pairs."""
     sets = {}
     for key, text, *_ in rows:
         w = words(text)
         sets[key] = {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    near = [(a, b) for a in sets for b in sets if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     component = {x: x for x in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in near:
+            component[a] = component[b] = min(component[a], component[b])
+    return {x: (len(sets[x]), component[x], component[x] == x) for x in sets}
+
+
+def test_near_duplicates_equal_brute_force(docs, rows):
     found = {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in near_duplicates.near_duplicates(docs).collect()}
-    assert found == {x: (len(sets[x]), component[x], component[x] == x) for x in sets}
+    assert found == alike(rows)
+
+
+def test_texts_with_a_shared_passage_meet_in_blocks(spark, monkeypatch):
+    """No task gets all texts under a key, and near ones among them are still found."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"u{i}x{k}" for k in range(25)) for i in range(60)]
+    texts += [f"{x} more" for x in texts[20:40]]
+    rows, most, search = list(enumerate(texts)), [], near_duplicates._across_components
+
+    def watched(index):
+        most.append(index.groupBy("key").count().agg({"count": "max"}).first()[0] or 0)
+        return search(index)
+
+    monkeypatch.setattr(near_duplicates, "_across_components", watched)
+    monkeypatch.setattr(near_duplicates, "CROWD", 6, raising=False)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2000, raising=False)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id, x.kept) for x in found} == alike(rows)
+    assert most[0] <= 6
 
 
 def test_mix_meets_its_targets(docs, rows):
