@@ -149,8 +149,8 @@ def _letter_counts(words: DataFrame, texts: int) -> DataFrame:
 def build_tree(words: DataFrame, texts: int) -> SuffixTree:
     """Grow the tree from ``word_counts`` of a number of texts, one letter of context at a time.
 
-    A context is kept if its counts' divergence from the shorter one's distribution,
-    times their number, exceeds ``GAIN``.
+    A context is kept if its counts' divergence from the distribution of its longest kept
+    shorter one, times their number, exceeds ``GAIN``.
     """
     counts = write_once(_letter_counts(words, texts), "suffix-tree")
     path = new_work_dir(words.sparkSession, "suffix-tree")
@@ -165,17 +165,18 @@ def build_tree(words: DataFrame, texts: int) -> SuffixTree:
             rows = rows.withColumn("parent", parent).join(before, ["parent", "letter"])
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("all") / F.col("shorter"))).alias("gain")
         sums = rows.groupBy("state").agg(F.sum("n").alias("all"), F.count("*").alias("letters"))
-        kept = rows.join(sums, "state")
+        rows, keep = rows.join(sums, "state"), F.lit(True)
         if depth:
-            gains = kept.groupBy("state").agg(gain)
-            kept = kept.join(gains.filter(f"gain > {GAIN}"), "state")
+            rows, keep = rows.join(rows.groupBy("state").agg(gain), "state"), F.col("gain") > GAIN
         seen = (F.col("n") + F.col("letters") * F.col("shorter")) / (F.col("all") + F.col("letters"))
-        kept = write_once(kept.select("state", "letter", "all", "letters", seen.alias("chance")), "suffix-tree")
+        chance = F.when(keep, seen).otherwise(F.col("shorter")).alias("chance")
+        rows = write_once(rows.select("state", "letter", "all", "letters", keep.alias("keep"), chance), "suffix-tree")
+        kept = rows.filter("keep")
         unseen = kept.groupBy("state").agg((F.first("letters") / (F.first("all") + F.first("letters"))).alias("chance"))
         unseen = unseen.select("state", F.lit(UNSEEN).cast("long").alias("letter"), "chance")
         level = kept.select("state", "letter", "chance").union(unseen)
         level.select(F.col("state").bitwiseOR(F.col("letter")).alias("state"), F.log10("chance").alias("value")).write.mode("append").parquet(path)
-        before = kept.select(F.col("state").alias("parent"), "letter", F.col("chance").alias("shorter"))
+        before = rows.select(F.col("state").alias("parent"), "letter", F.col("chance").alias("shorter"))
     return SuffixTree(path)
 
 

@@ -176,6 +176,15 @@ def test_contexts_are_judged_by_their_longest_kept_shorter_one(spark):
     assert found[10, 5, 6] == pytest.approx(20.5 / 21) and found[11, 5, 6] == pytest.approx(0.5 / 21) and found[10, 5, 8] == 0.5
 
 
+def test_letters_that_tell_only_together_are_kept(spark):
+    """What follows "b" is about as frequent anywhere, but "ab" is followed by "x" alone."""
+    made = [("abx", 2), ("cbe", 4), ("e" * 100 + "x" * 14, 1)]
+    words = spark.createDataFrame([(i, bytearray(w.encode()), n) for i, (w, n) in enumerate(made)], "hash long, word binary, n long")
+    states = {x.state for x in spark.read.parquet(suffix_tree.build_tree(words, 1).path).collect()}
+    b, ab = (int(suffix_tree._state(np.array([x]), depth)[0]) | ord("x") for x, depth in ((0x62, 1), (0x6162, 2)))
+    assert b not in states and ab in states
+
+
 def test_prefix_hashes_compare_spans():
     a, b = fingerprints.PrefixHash("xxabcdéf\U0001f600gh" * 9), fingerprints.PrefixHash("abcdéf\U0001f600gX")
     assert a.common(b, 2, 0) == 8 and a.common(b) == 0 and a.common(a, 0, 11) == 88
