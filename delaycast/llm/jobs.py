@@ -8,7 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
-from delaycast.llm import bpe, language, mixing, near_duplicates, quality, suffix_tree, token_files, top_k, toxicity
+from delaycast.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    quality,
+    suffix_tree,
+    token_files,
+    top_k,
+    toxicity,
+)
 from delaycast.llm.byte_level import ByteLevelTokenizer
 from delaycast.llm.shared import fold
 from delaycast.sources.tables import read_table
@@ -100,3 +112,19 @@ def quality_of_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = quality.score_quality(docs, read_table(spark, tables_dir, "labels"), ["source", "lang"])
     return found.withColumn("keep", F.col("score") >= 0.5)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and a checksum of the items' ids."""
+    items = read_table(spark, tables_dir, "benchmark")
+    found = decontamination.mark_passages(read_table(spark, tables_dir, "documents"), items, keep=["doc_id"])
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def phrases_of_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    found = collocations.top_phrases(collocations.mine_phrases(read_table(spark, tables_dir, "documents")))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -60,6 +60,29 @@ def with_scores(
     return rows.select(*dict.fromkeys([*keep, text])).mapInArrow(scored, schema)
 
 
+#: Bits of a filter, and of the run of them that each row holds while Spark builds it.
+FILTER_BITS, _RUN_BITS = 1 << 26, 1 << 15
+
+
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """A filter of fixed size (8 MB) that passes each of the 64-bit ``hashes``, its only column, and few others.
+
+    However many there are, no more reaches the driver; a crowded filter only lets more pass.
+    """
+    bit = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS))
+    runs = hashes.groupBy(F.floor(bit / _RUN_BITS).alias("run")).agg(F.bitmap_construct_agg(bit % _RUN_BITS).alias("bits"))
+    out = np.zeros((FILTER_BITS // _RUN_BITS, _RUN_BITS // 8), np.uint8)
+    for run, bits in runs.toLocalIterator():
+        out[run] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter lets pass."""
+    bit = hashes.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+    return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 def free_prefix(rows: DataFrame, prefix: str = "_") -> str:
     """A prefix that none of the columns begins with, for columns that a step adds and drops again."""
     while any(x.startswith(prefix) for x in rows.columns):

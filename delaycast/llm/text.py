@@ -104,10 +104,27 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _cached_powers[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of each text; a null or blank text has none."""
+def byte_table(separators: dict[int, bytes]) -> np.ndarray:
+    """What ``split_words`` reads each byte as: lower-cased, and all bytes of a value of ``separators`` as its key."""
+    table = _LOWER.copy()
+    for white_space, found in separators.items():
+        table[list(found)] = white_space
+    return table
+
+
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """From the hashes of words in order, that of each run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
+    out = words[:count]
+    for k in range(1, size):
+        out = mix(out * np.uint64(_BASE) + words[k:k + count])
+    return out
+
+
+def split_words(texts: pa.Array, table: np.ndarray = _LOWER) -> Words:
+    """Words of each text; a null or blank text has none.  ``table`` says what each byte is read as."""
     data, offsets = text_bytes(texts)
-    data = _LOWER[data]
+    data = table[data]
     inside = ~_SEPARATOR[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
