@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from delaycast.plans import clustering, feed, history, ingest, reports, scoring
+from delaycast.plans import clustering, feed, history, ingest, reports, retraining, scoring
 
 JOBS = {
     name: getattr(module, name)
@@ -28,6 +28,7 @@ JOBS = {
                 "feed_snapshot_read", "first_row_per_train", "feed_time_to_utc", "feed_time_to_utc_zoned",
                 "attach_region", "unmatched_origins", "region_map_check", "feed_corrections",
                 "feed_snapshot_growth", "late_reported_runs", "distinct_trains_by_region",
+                "station_name_repair", "feed_topic_reconciliation",
             ],
         ),
         (
@@ -38,9 +39,10 @@ JOBS = {
                 "train_test_split_random", "delay_model_fit", "delay_model_training", "delay_model_training_random",
                 "delay_predict", "preview_predictions", "model_save_load_roundtrip", "station_vocabulary",
                 "station_delay_profile", "worst_trains_daily", "delay_percentiles_by_category",
-                "region_delay_daily_history",
+                "region_delay_daily_history", "delay_model_tuning",
             ],
         ),
+        (retraining, ["history_from_feed", "delay_model_refresh"]),
         (
             scoring,
             [
@@ -60,6 +62,7 @@ JOBS = {
             [
                 "clustering_index_fit", "feature_scale", "kmeans_fit", "kmeans_assign_fixed", "cluster_sizes_fixed",
                 "kmeans_centres", "clustering_model_roundtrip", "run_clustering",
+                "cluster_count_comparison",
             ],
         ),
     ]

@@ -47,24 +47,24 @@ def local_date(c: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(local_epoch_seconds(c) / _DAY).cast("int"))
 
 
-def format_epoch_iso(seconds: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.000Z`` text of epoch seconds, in UTC."""
+def _clock(seconds: Column) -> tuple[Column, list[Column]]:
+    """Date of epoch seconds, and the two-digit hour, minute and second."""
     day = F.floor(seconds / _DAY)
     sod = seconds - day * _DAY
+    parts = [F.floor(sod / 3600), F.floor(sod % 3600 / 60), sod % 60]
+    return F.date_from_unix_date(day.cast("int")).cast("string"), [F.lpad(x.cast("string"), 2, "0") for x in parts]
+
+
+def format_epoch_iso(seconds: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.000Z`` text of epoch seconds, in UTC."""
+    date, clock = _clock(seconds)
+    return F.concat(date, F.lit("T"), F.concat_ws(":", *clock), F.lit(".000Z"))
 
-    def two(x: Column) -> Column:
-        return F.lpad(x.cast("string"), 2, "0")
 
-    return F.concat(
-        F.date_from_unix_date(day.cast("int")).cast("string"),
-        F.lit("T"),
-        two(F.floor(sod / 3600)),
-        F.lit(":"),
-        two(F.floor(sod % 3600 / 60)),
-        F.lit(":"),
-        two(sod % 60),
-        F.lit(".000Z"),
-    )
+def format_epoch_local(seconds: Column | str) -> Column:
+    """``dd/MM/yyyy HH:mm:ss`` text of a wall clock's seconds, as the feed writes times."""
+    date, clock = _clock(_col(seconds))
+    return F.concat(F.concat_ws("/", F.substring(date, 9, 2), F.substring(date, 6, 2), F.substring(date, 1, 4)), F.lit(" "), F.concat_ws(":", *clock))
 
 
 def local_text_to_utc_iso(c: Column | str, zone: str | None = None, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
@@ -93,6 +93,7 @@ def parse_iso_utc_hour(c: Column | str) -> Column:
 
 __all__ = [
     "format_epoch_iso",
+    "format_epoch_local",
     "local_date",
     "local_epoch_seconds",
     "local_text_to_utc_iso",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import DEFAULT_REGION
@@ -77,3 +77,50 @@ def spelling_variants(station_regions: DataFrame) -> DataFrame:
         )
         .filter(F.col("entries") >= 2)
     )
+
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _grams(name: str, size: int) -> Column:
+    """The distinct runs of ``size`` characters in a name, with ``size - 1`` marks at either end."""
+    marks = F.lit("\u0000" * (size - 1))
+    whole = F.concat(marks, F.col(name), marks)
+    starts = F.sequence(F.lit(1), F.char_length(whole) - (size - 1))
+    return F.when(F.char_length(whole) >= size, F.array_distinct(F.transform(starts, lambda i: F.substring(whole, i, F.lit(size)))))
+
+
+def nearest_stations(names: DataFrame, station_regions: DataFrame) -> DataFrame:
+    """For each name the station with the nearest spelling: ``name``, ``station``, ``distance`` and ``region``.
+
+    ``names`` has distinct texts in ``name``.  The distance is the number of characters to insert, delete or
+    replace, whatever the case of ASCII letters; of equally near stations the first by name counts.
+
+    Only names that share a run of characters are compared.  One edit changes at most three
+    runs of three, so a name without a shared run is at least a third of its length away:
+    where a nearer station is found, it is the nearest.  The few names left are
+    compared by runs of two characters, and then by single ones.
+    """
+    stations = station_regions.select("station", "region", F.translate("station", _UPPER, _LOWER).alias("spelt"))
+    left = names.select("name", F.translate("name", _UPPER, _LOWER).alias("lower"))
+    found = None
+    # a station without a common character is as far as the longer name is long: the first of each length will do
+    lengths = stations.groupBy(F.char_length("spelt").alias("size")).agg(F.min("station").alias("station")).collect()
+    if not lengths:
+        return names.sparkSession.createDataFrame([], "name string, station string, distance int, region string")
+    for size in (3, 2, 1):
+        ours = left.select("name", "lower", F.explode(_grams("lower", size)).alias("gram"))
+        theirs = stations.select("station", "spelt", F.explode(_grams("spelt", size)).alias("gram"))
+        pairs = ours.join(theirs, "gram").select("name", "lower", "station", "spelt").distinct()
+        if size == 1:
+            options = F.array(*(F.struct(F.greatest(F.char_length("lower"), F.lit(x.size)).alias("far"), F.lit(x.station).alias("station")) for x in lengths))
+            strange = left.withColumn("station", F.array_min(options)["station"])
+            pairs = pairs.unionByName(strange.join(stations.select("station", "spelt"), "station"))
+        near = F.min(F.struct(F.levenshtein("lower", "spelt").alias("distance"), "station")).alias("near")
+        best = pairs.groupBy("name", "lower").agg(near)
+        sure = F.col("near.distance") * size < F.char_length("lower") + (size - 1)
+        settled = best if size == 1 else best.filter(sure)
+        found = settled if found is None else found.unionByName(settled)
+        left = left.join(settled.select("name"), "name", "left_anti")
+    result = found.select("name", "near.station", "near.distance")
+    return result.join(stations.select("station", "region"), "station").select("name", "station", "distance", "region")

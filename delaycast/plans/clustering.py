@@ -29,7 +29,7 @@ from delaycast.operators.features import (
     clustering_rows,
 )
 from delaycast.operators.indexing import index_col, label_index
-from delaycast.operators.kmeans import cluster_sizes, nearest_centre
+from delaycast.operators.kmeans import cluster_figures, cluster_sizes, nearest_centre
 from delaycast.sources.models import model_dir, publish_model
 from delaycast.sources.tables import read_table
 
@@ -171,6 +171,23 @@ def run_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_report(spark, tables_dir, save=True)
 
 
+def cluster_count_comparison(spark: SparkSession, tables_dir: str, counts: range = range(2, 9)) -> DataFrame:
+    """Fit the clustering with each number of clusters and report how tight and well apart they are.
+
+    One row per number and cluster; see :func:`delaycast.operators.kmeans.cluster_figures`.
+    """
+    points = _scaled(spark, tables_dir).select("scaledFeatures", F.col("_x").alias("point")).persist(StorageLevel.MEMORY_AND_DISK)
+    report = []
+    try:
+        for k in counts:
+            model = KMeans(featuresCol="scaledFeatures", k=k, seed=1, maxIter=100).fit(points)
+            figures = cluster_figures(points, [[float(x) for x in c] for c in model.clusterCenters()])
+            report += [(k, *x) for x in figures.collect()]  # a row for each cluster
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(report, "k int, cluster int, size bigint, cost double, silhouette double, centre array<double>")
+
+
 def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted centres, one row per cluster and feature, in scaled units."""
     model = fit_clustering(_rows(spark, tables_dir))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from delaycast.config import LOCAL_ZONE
+from delaycast.config import LOCAL_ZONE, new_work_dir
 from delaycast.functions.times import local_text_to_utc_iso
 from delaycast.operators import dedup, feed_quality, regions
+from delaycast.operators.runs import runs_on_both_sides
 from delaycast.sources.feed import snapshot_lines
 from delaycast.sources.tables import read_table
 
@@ -59,6 +61,33 @@ def unmatched_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.unmatched_origins(_feed(spark, tables_dir), _dimension(spark, tables_dir))
 
 
+def station_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each origin that the region map does not know, the known station with the nearest spelling."""
+    unknown = regions.unmatched_origins(_feed(spark, tables_dir), _dimension(spark, tables_dir)).select("stazPart", "line_count")
+    near = regions.nearest_stations(unknown.select(F.col("stazPart").alias("name")), read_table(spark, tables_dir, "station_regions"))
+    return unknown.join(near, unknown["stazPart"] == near["name"]).select(
+        "stazPart", "station", "distance", F.col("region").alias("regione"), "line_count"
+    )
+
+
+def feed_topic_reconciliation(spark: SparkSession, tables_dir: str, missing_dir: str | None = None) -> DataFrame:
+    """Per departure day (UTC), the runs in the feed and on the topic, and those on one side only.
+
+    The runs that the topic lacks are written to ``missing_dir`` (a new folder, if not given).
+    """
+    seen = new_work_dir(spark, "compared-runs")
+    runs_on_both_sides(_feed(spark, tables_dir), read_table(spark, tables_dir, "topic_messages")).write.parquet(seen)
+    runs = spark.read.parquet(seen)
+    missing = runs.filter("in_feed and not on_topic").select("numTreno", F.timestamp_millis("departed").alias("departed"))
+    missing.write.parquet(missing_dir or new_work_dir(spark, "missing-runs"))
+    return runs.groupBy(F.date_from_unix_date(F.floor(F.col("departed") / 86_400_000).cast("int")).alias("dep_day")).agg(
+        F.count_if("in_feed").alias("feed_runs"),
+        F.count_if("on_topic").alias("topic_runs"),
+        F.count_if(F.expr("in_feed and not on_topic")).alias("missing"),
+        F.count_if(F.expr("on_topic and not in_feed")).alias("unexpected"),
+    )
+
+
 def region_map_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-map entries that are spelling variants of one another."""
     station_regions = read_table(spark, tables_dir, "station_regions")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from delaycast.config import new_work_dir
 from delaycast.functions.numbers import lenient_int
@@ -16,6 +19,7 @@ from delaycast.plans.training import (
     DELAY_MODEL,
     DelayModel,
     fit_delay_model,
+    regression,
     score_training_rows,
     terms_frame,
     train_delay_model,
@@ -23,7 +27,7 @@ from delaycast.plans.training import (
 )
 from delaycast.sources.history import history_inferred, history_lines, history_typed, read_history_lines
 from delaycast.sources.models import model_dir, publish_model
-from delaycast.sources.tables import read_table
+from delaycast.sources.tables import read_table, table_mark
 
 
 def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,10 +101,16 @@ def train_test_split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     return random_split(_training(spark, tables_dir)).select("source_file", "line_no", "split")
 
 
+def _save(spark: SparkSession, model: DelayModel, tables_dir: str, models: str | None = None) -> None:
+    """Save the delay model as the one in use, with a mark of the history that it was trained on."""
+    folder = models or model_dir(spark, tables_dir, DELAY_MODEL)
+    publish_model(spark, model, folder, trained_on=table_mark(spark, tables_dir, "history_runs"))
+
+
 def delay_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and coefficients of the delay model fitted on the train split."""
     run = train_delay_model(_runs(spark, tables_dir))
-    publish_model(spark, run.model, model_dir(spark, tables_dir, DELAY_MODEL))
+    _save(spark, run.model, tables_dir)
     return terms_frame(spark, run.model)
 
 
@@ -111,7 +121,7 @@ def delay_model_training(spark: SparkSession, tables_dir: str, models: str | Non
     given), where the scoring jobs take the latest one.
     """
     run = train_delay_model(_runs(spark, tables_dir))
-    publish_model(spark, run.model, models or model_dir(spark, tables_dir, DELAY_MODEL))
+    _save(spark, run.model, tables_dir, models)
     return training_report(run)
 
 
@@ -140,6 +150,51 @@ def train_from_csv(spark: SparkSession, paths: str | list[str], models: str) ->
     return spark.createDataFrame(values, "name string, value double")
 
 
+#: Penalties that tuning compares: strength, and the share of it that is absolute rather than squared.
+REG_PARAMS, ELASTIC_NETS = (0.01, 0.1, 1.0), (0.0, 0.5, 1.0)
+#: Parts that the training rows are cut into for cross-validation.
+FOLDS = 4
+
+
+def _errors(models: list[LinearRegressionModel], rows: DataFrame) -> list[float]:
+    """Root mean squared error of each model over the rows, in one pass."""
+    scored = rows
+    for i, model in enumerate(models):
+        scored = model.copy().setPredictionCol(f"p{i}").transform(scored)
+    errors = [F.col("ritardoArr") - F.col(f"p{i}") for i in range(len(models))]
+    return list(scored.agg(*(F.sqrt(F.avg(e * e)) for e in errors)).first())
+
+
+def delay_model_tuning(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Compare penalties of the delay regression by cross-validation, and save the best model.
+
+    Each pair is fitted on all but one of four folds of the train split and judged on that
+    one (``cv_rmse`` is the mean error), then fitted on the whole split and judged on the held-out
+    rows (``test_rmse``).  The model with the lowest ``cv_rmse`` is saved in ``models`` (a new
+    folder, if not given).
+    """
+    rows = keyed_split(_training(spark, tables_dir))
+    indexer, vec = fit_indexer(rows, REGRESSION_LABELS), assembler(REGRESSION_FEATURES)
+    vectors = vec.transform(indexer.transform(rows)).select("features", "ritardoArr", "split", (F.col("bucket") % FOLDS).alias("fold"))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = [(reg, net) for reg in REG_PARAMS for net in ELASTIC_NETS]
+    estimator = regression()
+    grid = [{estimator.regParam: reg, estimator.elasticNetParam: net} for reg, net in pairs]
+    train, test = (vectors.filter(F.col("split") == x) for x in ("train", "test"))
+    try:
+        folds = [
+            _errors(estimator.fit(train.filter(F.col("fold") != k), grid), train.filter(F.col("fold") == k)) for k in range(FOLDS)
+        ]
+        fitted = estimator.fit(train, grid)
+        tested = _errors(fitted, test)
+    finally:
+        vectors.unpersist()
+    report = [(*pair, sum(x) / FOLDS, error) for pair, x, error in zip(pairs, zip(*folds), tested)]
+    best = min(range(len(pairs)), key=lambda i: report[i][2])
+    publish_model(spark, DelayModel(PipelineModel(stages=[indexer, vec, fitted[best]])), models or new_work_dir(spark, "tuned-model"))
+    return spark.createDataFrame(report, "reg_param double, elastic_net_param double, cv_rmse double, test_rmse double")
+
+
 def delay_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction for every training row, with its split."""
     run = train_delay_model(_runs(spark, tables_dir))

@@ -24,7 +24,7 @@ from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS, MESSAGE_FIELDS
 from delaycast.sources.feed import snapshot_rows
 from delaycast.sources.sinks import to_topic_records, write_topic_files
 from delaycast.sources.tables import read_table
-from delaycast.streaming.ledger import BatchTable
+from delaycast.streaming.ledger import COMPACT_EVERY, BatchTable
 
 TRAIN_KEY = ["numTreno"]
 DAILY_KEY = ["feed_day", "numTreno"]
@@ -100,13 +100,14 @@ class IngestBatch:
         topic_dir: str | None = None,
         publish: Callable[[DataFrame, int], None] | None = None,
         from_csv: bool = False,
+        compact_every: int = COMPACT_EVERY,
     ):
         self.keys = list(keys)
         self.from_csv = from_csv
         self.dimension = region_dimension(station_regions)
         by_day = ("feed_day",) if "feed_day" in self.keys else ()
-        self.ledger = BatchTable(spark, ledger_dir, _ledger_schema(self.keys), by_day)
-        self.output = BatchTable(spark, output_dir, _message_schema(self.keys))
+        self.ledger = BatchTable(spark, ledger_dir, _ledger_schema(self.keys), by_day, compact_every)
+        self.output = BatchTable(spark, output_dir, _message_schema(self.keys), compact_every=compact_every)
         self.topic_dir = topic_dir
         self.publish = publish
 

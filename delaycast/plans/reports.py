@@ -12,13 +12,14 @@ from delaycast.sources.tables import read_table
 from delaycast.sources.topic import decode_topic
 
 
-def _valid_arrival() -> F.Column:
+def valid_arrival() -> F.Column:
+    """True for documents that report an arrival delay."""
     return F.col("ritardoArr").isNotNull() & ~F.isnan("ritardoArr")
 
 
 def mean_valid_arrival() -> F.Column:
     """Mean arrival delay over documents where it is neither null nor NaN."""
-    return F.avg(F.when(_valid_arrival(), F.col("ritardoArr")))
+    return F.avg(F.when(valid_arrival(), F.col("ritardoArr")))
 
 
 def hourly_region_delay(scored: DataFrame) -> DataFrame:
@@ -41,20 +42,16 @@ def region_totals(scored: DataFrame) -> DataFrame:
     )
 
 
+def error_figures() -> list[F.Column]:
+    """RMSE, MAE and bias of the prediction against the reported arrival delay."""
+    err = F.col("prediction") - F.col("ritardoArr")
+    return [F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias")]
+
+
 def error_by_category(scored: DataFrame) -> DataFrame:
     """Per service class: RMSE, MAE and bias of the prediction against the reported
     arrival delay, over documents that report one."""
-    err = F.col("prediction") - F.col("ritardoArr")
-    return (
-        scored.filter(_valid_arrival())
-        .groupBy("categoria")
-        .agg(
-            F.count("*").alias("n"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(err)).alias("mae"),
-            F.avg(err).alias("bias"),
-        )
-    )
+    return scored.filter(valid_arrival()).groupBy("categoria").agg(F.count("*").alias("n"), *error_figures())
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,18 +112,9 @@ def lateness_by_region(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def daily_error(scored: DataFrame) -> DataFrame:
     """Per UTC departure day: RMSE, MAE and bias of predictions that have a report."""
-    err = F.col("prediction") - F.col("ritardoArr")
-    rows = scored.filter(_valid_arrival()).withColumn("day", F.to_date(F.substring("oraPart", 1, 10)))
-    return (
-        rows.filter(parse_iso_utc("oraPart").isNotNull())
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("n"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(err)).alias("mae"),
-            F.avg(err).alias("bias"),
-        )
-    )
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_iso_utc("oraPart")) / 86400).cast("int"))
+    rows = scored.filter(valid_arrival()).withColumn("day", day).filter(F.col("day").isNotNull())
+    return rows.groupBy("day").agg(F.count("*").alias("n"), *error_figures())
 
 
 def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ has no shuffle and no Python function.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +26,13 @@ from delaycast.operators.messages import (
 )
 from delaycast.plans.training import DELAY_MODEL, DelayModel, train_delay_model
 from delaycast.schemas import SCORED_FIELDS
-from delaycast.sources.models import latest_model, model_dir, publish_model
+from delaycast.sources.models import latest_version, model_dir, publish_model
 from delaycast.sources.sinks import read_index_bulk, write_index_bulk
-from delaycast.sources.tables import read_table
+from delaycast.sources.tables import read_table, table_mark
 from delaycast.sources.topic import decode_topic
 
+_log = logging.getLogger(__name__)
+
 POSITION = ("partition", "offset")
 
 #: Types of a scored document's fields, for reading documents back.
@@ -64,13 +68,20 @@ def score_records(records: DataFrame, model: DelayModel, keep: tuple[str, ...] =
 def trained_model(spark: SparkSession, tables_dir: str, models: str | None = None) -> DelayModel:
     """The latest model that training has saved in ``models`` (the data folder's own, if not given).
 
-    If there is none yet, one is trained on the history and saved there first.
+    If there is none yet, one is trained on the history and saved there first.  The data
+    folder's own model is also trained again once the history's files have changed.  Both
+    are logged; a model from ``models`` is used as it is.
     """
     folder = models or model_dir(spark, tables_dir, DELAY_MODEL)
-    path = latest_model(spark, folder)
-    if path is None:
-        path = publish_model(spark, train_delay_model(read_table(spark, tables_dir, "history_runs")).model, folder)
-    return DelayModel.load(path)
+    version = latest_version(spark, folder)
+    if version and models:
+        return DelayModel.load(version.path)
+    history = table_mark(spark, tables_dir, "history_runs")
+    if version and version.trained_on == history:
+        return DelayModel.load(version.path)
+    _log.warning("%s: training a delay model for %s", "the history has changed" if version else "no model is saved yet", tables_dir)
+    model = train_delay_model(read_table(spark, tables_dir, "history_runs")).model
+    return DelayModel.load(publish_model(spark, model, folder, trained_on=history))
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:

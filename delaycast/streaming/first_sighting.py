@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from delaycast.operators.dedup import first_rows
-from delaycast.streaming.ledger import BatchTable
+from delaycast.streaming.ledger import COMPACT_EVERY, BatchTable
 
 SIGHTING_SCHEMA = T.StructType(
     [
@@ -29,8 +29,8 @@ SIGHTING_SCHEMA = T.StructType(
 class FirstSightingBatch:
     """``foreachBatch`` handler emitting train numbers not seen in earlier batches."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = BatchTable(spark, output_dir, SIGHTING_SCHEMA)
+    def __init__(self, spark: SparkSession, output_dir: str, compact_every: int = COMPACT_EVERY):
+        self.table = BatchTable(spark, output_dir, SIGHTING_SCHEMA, compact_every=compact_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("numTreno").isNotNull())

@@ -108,9 +108,17 @@ def start_region_totals_stream(
 LATENESS = "3 days"
 
 
+#: How long after its message a train may depart.  Later ones are errors: a single message
+#: dated next year would close all hours before it.
+AHEAD = "2 days"
+
+
 def hourly_region_series(scored: DataFrame, watermark: str = LATENESS) -> DataFrame:
-    """Per region and departure hour, finalised once the watermark passes the hour."""
-    timed = scored.withColumn("dep_ts", parse_iso_utc("oraPart")).filter(F.col("dep_ts").isNotNull())
+    """Per region and departure hour, finalised once the watermark passes the hour.
+
+    ``scored`` has the messages' broker time as ``timestamp``.
+    """
+    timed = scored.withColumn("dep_ts", parse_iso_utc("oraPart")).filter(F.col("dep_ts") <= F.col("timestamp") + F.expr(f"interval {AHEAD}"))
     agg = (
         timed.withWatermark("dep_ts", watermark)
         .groupBy("regione", F.window("dep_ts", "1 hour").alias("w"))
@@ -128,7 +136,7 @@ def start_hourly_region_stream(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Append each finished (region, hour) row once to a Parquet sink (exactly once)."""
-    series = hourly_region_series(score_records(records, model, keep=POSITION), watermark)
+    series = hourly_region_series(score_records(records, model, keep=(*POSITION, "timestamp")), watermark)
     writer = (
         series.writeStream.outputMode("append")
         .format("parquet")

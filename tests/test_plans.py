@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from delaycast.operators.regions import region_dimension
 from delaycast.plans import feed, history, ingest
+from delaycast.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -16,8 +18,8 @@ def _shuffles(plan: str) -> int:
 
 
 def test_ingest_is_one_shuffle_and_a_broadcast_lookup(spark, sf001):
-    df = ingest.feed_ingest(spark, sf001)
-    plan = _plan(df)
+    dimension = region_dimension(read_table(spark, sf001, "station_regions"))
+    plan = _plan(ingest.ingest_messages(read_table(spark, sf001, "feed_rows"), dimension))
     assert _shuffles(plan) == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PushedFilters: [IsNotNull(numTreno)]" in plan
