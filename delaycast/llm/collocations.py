@@ -23,8 +23,6 @@ from delaycast.llm.text import Words, byte_table, gram_hashes, mix, split_words,
 
 #: Words of the longest phrase, and how often a phrase must occur.
 LONGEST, FREQUENT = 4, 30
-#: Bytes of text whose phrases a task counts at once.
-COUNTED_AT_ONCE = 4 << 20
 
 #: Spaces and tabs separate words; punctuation and line breaks (read as line feeds) end a piece.
 _TABLE = byte_table({0x0A: b".,;:!?\n\v\f\r"})
@@ -50,7 +48,7 @@ def count_phrases(texts: DataFrame, size: int, shorter: np.ndarray | None) -> Da
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", COUNTED_AT_ONCE):
+        for part in text_slices(batches, "text"):
             words = split_words(part.column("text"), _TABLE)
             if len(words.starts) < size:
                 continue
