@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass, field
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(1)
+def _opened(source: str) -> ByteLevelTokenizer:
+    """In a task, the tokenizer with the tables that earlier tasks of the process have built."""
+    return ByteLevelTokenizer(source)
+
+
 @dataclass
 class ByteLevelTokenizer:
     """Vocabulary and merges of a ``tokenizers`` file with a byte-level BPE model.
@@ -58,10 +64,10 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(file.read())
 
-    def __getstate__(self) -> dict:
-        return {"source": self.source}
+    def __reduce__(self) -> tuple:
+        return _opened, (self.source,)
 
-    @cached_property
+    @property
     def _content(self) -> dict:
         return json.loads(self.source)
 
@@ -86,8 +92,9 @@ class ByteLevelTokenizer:
     @cached_property
     def _merges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pairs of ids that merge, sorted, with the rank of each and the id that it becomes."""
-        vocab = self._content["model"]["vocab"]
-        pairs = [x.split(" ") if isinstance(x, str) else x for x in self._content["model"]["merges"]]
+        model = self._content["model"]
+        vocab = model["vocab"]
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in model["merges"]]
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs] + [2**62], np.int64)
         order = np.argsort(keys)
         return keys[order], order, np.array([vocab[a + b] for a, b in pairs])
@@ -169,6 +176,15 @@ def _classes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def begin_with_space(pieces: pa.Array) -> np.ndarray:
+    """Which pieces are a plain space and then something else than white space."""
+    data, offsets = text_bytes(pieces)
+    second = np.minimum(offsets[:-1] + 1, max(len(data) - 1, 0))
+    if not len(data):
+        return np.zeros(len(pieces), bool)
+    return (np.diff(offsets) > 1) & (data[second - 1] == 0x20) & (_classes(data)[second] != SPACE)
+
+
 def split_pieces(texts: pa.Array, added: dict[bytes, int]) -> tuple[pa.Array, np.ndarray]:
     """Pieces of all texts as an Arrow binary array; text i has those from ``bounds[i]`` to ``bounds[i + 1]``."""
     data, offsets = text_bytes(texts)

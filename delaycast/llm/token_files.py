@@ -11,11 +11,14 @@ fingerprint that tells strangers, and the offset of each document.  The table
 from __future__ import annotations
 
 import io
+import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,38 +26,68 @@ from tokenizers import Tokenizer
 
 from delaycast.llm import perfect_hash
 from delaycast.llm.bpe import as_binary
-from delaycast.llm.byte_level import ByteLevelTokenizer, split_pieces
-from delaycast.llm.text import text_slices
+from delaycast.llm.byte_level import ByteLevelTokenizer, begin_with_space, split_pieces
+from delaycast.llm.text import text_bytes, text_slices
 
-#: Pieces whose ids a task remembers.
-REMEMBERED = 200_000
+#: Pieces whose ids a task remembers, and bytes of new ones that the library gets as one text.
+REMEMBERED, JOINED_BYTES = 100_000, 1 << 14
 #: Documents read from a shard at once.
 READ_AT_ONCE = 1_000
 
 _MANIFEST = "file string, first_key long, last_key long, documents long, ids long, id_bytes int"
 
 
+@lru_cache(1)
+def _library(source: str) -> Tokenizer:
+    """The library's tokenizer, once a process and without threads of its own: a task has one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    library = Tokenizer.from_str(source)
+    library.no_padding()
+    library.no_truncation()
+    return library
+
+
 class PieceEncoder:
-    """Encodes texts with the ``tokenizers`` library, which sees each distinct piece once."""
+    """Encodes texts with the ``tokenizers`` library, which sees each distinct piece once.
+
+    New pieces that begin with a space go to the library many at a time: joined, they fall
+    apart again at their spaces, and the sizes of the tokens tell whose they are.
+    """
 
     def __init__(self, tokenizer: ByteLevelTokenizer) -> None:
         self.added = tokenizer.added
-        self.library = Tokenizer.from_str(tokenizer.source)
-        self.library.no_padding()
-        self.library.no_truncation()
-        self.known: dict[bytes, list[int]] = {}
+        self.library = _library(tokenizer.source)
+        self.token_sizes = np.array([len(x) for x in tokenizer.token_bytes])
+        self.pieces = pa.array([], pa.large_binary())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and where each text's begin (and the last's end)."""
+        found = [np.array(x.ids, np.uint32) for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
+
+    def _encode_new(self, pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The pieces, in an order of their own, and their ids."""
+        joined = begin_with_space(pieces) if not any(b" " in x for x in self.added) else np.zeros(len(pieces), bool)
+        spaced, others = (pieces.filter(pa.array(x)) for x in (joined, ~joined))
+        data, offsets = text_bytes(spaced)
+        cuts = np.unique(np.append(offsets[np.searchsorted(offsets, np.arange(0, offsets[-1], JOINED_BYTES))], offsets[-1]))
+        ids, _ = self._ask([data[start:end].tobytes().decode() for start, end in zip(cuts, cuts[1:])])
+        bounds = np.searchsorted(np.append(0, np.cumsum(self.token_sizes[ids])), offsets)
+        other_ids, other_bounds = self._ask([x.decode() for x in others.to_pylist()])
+        lists = (pa.LargeListArray.from_arrays(pa.array(b), pa.array(i)) for b, i in ((bounds, ids), (other_bounds, other_ids)))
+        return pa.concat_arrays([spaced, others]), pa.concat_arrays(list(lists))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and where each text's begin (and the last's end)."""
         pieces, bounds = split_pieces(texts, self.added)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        found = self.library.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.known.update(zip(new, (x.ids for x in found)))
-        ids = pa.array([self.known[x] for x in distinct], pa.large_list(pa.uint32()))
+        if len(self.pieces) > REMEMBERED:
+            self.pieces, self.ids = self.pieces[:0], self.ids[:0]
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.pieces)))
+        if len(new):
+            self.pieces, self.ids = (pa.concat_arrays([old, x]) for old, x in zip((self.pieces, self.ids), self._encode_new(new)))
+        ids = self.ids.take(pc.index_in(coded.dictionary, self.pieces))
         ends = np.zeros(len(pieces) + 1, np.int64)
         np.cumsum(np.diff(ids.offsets.to_numpy())[coded.indices.to_numpy()], out=ends[1:])
         return ids.take(coded.indices).flatten().to_numpy(), ends[bounds]
@@ -71,9 +104,10 @@ def write_token_files(
     those of the attempt that Spark accepted.
     """
 
+    kind = np.dtype("<u2" if len(tokenizer.token_bytes) <= 1 << 16 and end_id < 1 << 16 else "<u4")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer)
-        kind = np.dtype("<u2" if len(tokenizer.token_bytes) <= 1 << 16 and end_id < 1 << 16 else "<u4")
         files, path = pafs.FileSystem.from_uri(folder)
         name = f"shard-{uuid.uuid4().hex}"
         keys, sizes = [], []
