@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from delaycast.plans import clustering, feed, history, ingest, reports, retraining, scoring
+from delaycast.plans import clustering, feed, history, ingest, reports, retraining, scoring, timetable
 
 JOBS = {
     name: getattr(module, name)
@@ -43,6 +43,7 @@ JOBS = {
             ],
         ),
         (retraining, ["history_from_feed", "delay_model_refresh"]),
+        (timetable, ["punctuality_report", "missed_connections", "vanished_trains"]),
         (
             scoring,
             [
