@@ -94,7 +94,8 @@ def start_index_stream(
 
 def read_live_index(spark: SparkSession, index_dir: str) -> DataFrame:
     """The index as :func:`index_files` has filled it: one document per train."""
-    return read_index_bulk(spark, f"{index_dir}/*", DOC_SCHEMA).drop(DOC_ID)
+    others = [c for c in SCORED_FIELDS if c != "Id_treno"]
+    return read_index_bulk(spark, f"{index_dir}/*", DOC_SCHEMA).select("Id_treno", *others)
 
 
 class CurrentModelBatch:
