@@ -5,6 +5,11 @@ if its counts diverge enough from what its longest kept shorter context predicts
 distributions are smoothed with that shorter context's, and a word is scored in its
 longest kept context.
 
+A text's score is a sum over its runs of words.  A run adds what its last word gains in the
+context before it, and what the run costs as a context: the share of the next word's
+probability that it leaves to shorter contexts.  So texts need no counts but look runs up,
+the frequent ones in their own task.
+
 Without any context, a word has its own count, smoothed with what its letters predict, so
 known words get about their own frequency, and new ones that of their parts.  The letters
 (UTF-8 bytes) have a tree of their own: each is predicted from those before it in the
@@ -25,19 +30,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
-from delaycast.llm.shared import write_once
-from delaycast.llm.text import Words, split_words, text_slices
+from delaycast.llm.shared import FILTER_BITS, bit_filter, passes, write_once
+from delaycast.llm.text import Words, gram_hashes, split_words, text_slices
 
 #: Letters of the longest context, and the symbol that closes a text.
 DEPTH, END = 6, 0x0A
 #: Words of the longest context, and what stands for a text's start and end among the hashes of words.
 WORDS, START, STOP = 2, 0, 1
+#: How often a word must follow a context to count there; rarer ones are left to shorter contexts.
+LEAST = 3
 #: Log likelihood that a context must gain over the shorter one to be kept.
 GAIN = 4.0
 #: Stands for "any letter not seen here" in the tree; no UTF-8 text has this byte.
 UNSEEN = 0xFF
-#: Frequent words whose counts each task holds; the others are joined.
-HELD_WORDS = 1 << 20
+#: Frequent words, and runs of words, that each task holds; the others are joined.
+HELD_WORDS, HELD_RUNS = 1 << 20, 1 << 22
 #: Added to probabilities that may be too small for a number.
 _LEAST = 1e-300
 
@@ -191,79 +198,142 @@ def spelt_words(words: DataFrame, tree: SuffixTree) -> DataFrame:
     return write_once(words.mapInArrow(score, "hash long, n long, spelt double"), "words")
 
 
-def held_words(words: DataFrame, most: int = HELD_WORDS) -> str:
-    """Write the ``spelt_words`` that occur most often, up to ``most`` of them; returns the path."""
+def most_frequent(rows: DataFrame, most: int, columns: list[str]) -> tuple[str, int]:
+    """Write these columns of the rows with the highest ``n``, up to ``most``; returns the path and the least ``n`` there."""
     # few rows: one for each different count
-    counts = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator()
+    counts = rows.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator()
     least, total = 1 << 62, 0
     for row in counts:
-        total += row.words
+        total += row["rows"]
         if total > most:
             break
         least = row.n
-    path = new_work_dir(words.sparkSession, "words")
-    words.filter(F.col("n") >= least).write.parquet(path)
-    return path
+    path = new_work_dir(rows.sparkSession, "held")
+    rows.filter(F.col("n") >= least).select(*columns).write.parquet(path)
+    return path, least
+
 
+def _runs(found: Words, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``, the hashes of all runs of words of each text and the texts' numbers.
+
+    A text begins with ``START`` and ends with ``STOP``.  Run ``i`` joins the runs ``i`` and ``i + 1``
+    that are one word shorter; those over the border of two texts have the number -1.
+    """
+    edges = np.repeat(found.bounds, 2)[1:-1]
+    hashes = np.insert(found.hashes(), edges, np.tile(np.array([START, STOP], np.uint64), len(edges) // 2))
+    text_of = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds) + 2)
+    out = [(hashes, text_of)]
+    for size in range(2, longest + 1):
+        hashes = gram_hashes(hashes, 2)
+        out.append((hashes, np.where(text_of[size - 1:] == text_of[: len(hashes)], text_of[: len(hashes)], -1)))
+    return out
 
-def _sequences(found: Words) -> pa.Array:
-    """The hashes of each text's words and of its end, as bytes."""
-    hashes = np.insert(found.hashes(), found.bounds[1:], np.uint64(STOP))
-    offsets = 8 * (found.bounds + np.arange(len(found.bounds)))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(hashes)])
 
+#: Counters that a row holds while tasks' counts are added up.
+_COUNTERS = 1 << 18
 
-def _places(sequences: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each word of the ``_sequences``: its text's number, and the hashes of the word and of the ``WORDS`` before it."""
-    size = np.array([len(x) // 8 for x in sequences.to_pylist()], np.int64)
-    word = np.frombuffer(b"".join(sequences.to_pylist()), np.int64)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-    before = [np.where(place >= k, np.roll(word, k), START) for k in range(1, WORDS + 1)]
-    return np.repeat(np.arange(len(size)), size), [word, *before]
 
+def repeated_runs(docs: DataFrame, text: str, size: int, shorter: np.ndarray | None) -> np.ndarray:
+    """A filter of fixed size that passes every run of ``size`` words that occurs ``LEAST`` times, and some others.
 
-#: A word and the words before it, the nearest first.
-_GRAM = [f"w{k}" for k in range(WORDS + 1)]
-_GRAM_TYPE = ", ".join(f"{x} long" for x in _GRAM)
+    Each task counts up to ``LEAST`` in as many counters as the filter has bits.  Runs are left
+    out if the filter ``shorter`` stops one of their two parts.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(FILTER_BITS, np.uint8)
+        for part in text_slices(batches, text):
+            *_, (before, _), (run, text_of) = _runs(split_words(part.column(text)), size)
+            able = text_of >= 0
+            if shorter is not None:
+                known = passes(shorter, before)
+                able &= known[:-1] & known[1:]
+            place, n = np.unique(run[able] & np.uint64(FILTER_BITS - 1), return_counts=True)
+            seen[place] = np.minimum(seen[place] + np.minimum(n, LEAST), LEAST)
+        for at, counters in enumerate(seen.reshape(-1, _COUNTERS)):
+            if counters.any():
+                yield pa.record_batch([pa.array([at]), pa.array([counters.tobytes()])], ["at", "seen"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, seen in zip(batch.column("at").to_pylist(), batch.column("seen")):
+                counters = total.setdefault(at, np.zeros(_COUNTERS, np.uint8))
+                np.minimum(counters + np.frombuffer(seen.as_buffer(), np.uint8), LEAST, out=counters)
+        for at, counters in total.items():
+            bits = np.packbits(counters >= LEAST, bitorder="little")
+            yield pa.record_batch([pa.array([at]), pa.array([bits.tobytes()])], ["at", "seen"])
+
+    kind = "at long, seen binary"
+    out = np.zeros((FILTER_BITS // _COUNTERS, _COUNTERS // 8), np.uint8)
+    for at, bits in docs.select(text).mapInArrow(count, kind).repartition("at").mapInArrow(add_up, kind).toLocalIterator():
+        out[at] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def run_counts(docs: DataFrame, text: str, size: int, repeated: np.ndarray) -> DataFrame:
+    """Runs of ``size`` words that occur at least ``LEAST`` times: ``context`` (all but the last word), ``shorter`` (all but the first) and ``n``."""
 
-def _trained_places(docs: DataFrame, text: str) -> DataFrame:
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
-            yield pa.record_batch([pa.array(x) for x in _places(_sequences(split_words(part.column(text))))[1]], _GRAM)
+            *_, (before, _), (run, text_of) = _runs(split_words(part.column(text)), size)
+            able = np.flatnonzero((text_of >= 0) & passes(repeated, run))
+            _, first, n = np.unique(run[able], return_index=True, return_counts=True)
+            columns = before[able[first]], before[able[first] + 1], n
+            yield pa.record_batch([pa.array(x.view(np.int64)) for x in columns], ["context", "shorter", "n"])
 
-    return docs.select(text).mapInArrow(places, _GRAM_TYPE)
+    rows = docs.select(text).mapInArrow(count, "context long, shorter long, n long")
+    return rows.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
 
 
-def _scored_places(scored: DataFrame) -> DataFrame:
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "words"):
-            text, words = _places(part.column("words"))
-            yield pa.record_batch([part.column("row").take(pa.array(text)), *(pa.array(x) for x in words)], ["row", *_GRAM])
+def _named(counts: DataFrame) -> DataFrame:
+    """``run_counts`` with each run's own hash, ``run``."""
 
-    return scored.select("row", "words").mapInArrow(places, f"row long, {_GRAM_TYPE}")
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.stack([batch.column(x).to_numpy().view(np.uint64) for x in ("context", "shorter")], 1)
+            run = gram_hashes(parts.ravel(), 2)[::2] if len(parts) else np.zeros(0, np.uint64)
+            yield pa.record_batch([*batch.columns, pa.array(run.view(np.int64))], [*batch.schema.names, "run"])
 
+    return counts.mapInArrow(name, "context long, shorter long, n long, run long")
 
-def word_chances(trained: DataFrame, asked: DataFrame, alone: DataFrame) -> DataFrame:
-    """Probability of each word after the words before it (``w0``, ``w1``...), for all that are ``asked`` or ``trained``.
 
-    ``alone`` has the ``chance`` of every word (``w0``) without context.  The tree grows by one
-    word of context at a time, and a context that isn't kept passes on what the shorter one predicts.
+def grow_contexts(docs: DataFrame, text: str, alone: DataFrame) -> DataFrame:
+    """What each run of words adds to the log10 probability of a text: ``run``, ``value`` and its count ``n``.
+
+    ``alone`` has ``run``, ``n`` and ``chance``, the probability without context, of every word
+    and of a text's start and end.  A context's test compares its counts, those of rarer words
+    as one, with what the longest kept shorter context predicts; the gain in log likelihood must
+    exceed ``GAIN``.
     """
-    counted = trained.withColumn("n", F.lit(1)).union(asked.withColumn("n", F.lit(0)))
-    counted = write_once(counted.groupBy(*_GRAM).agg(F.sum("n").alias("n")), "suffix-tree")
-    chances, n = alone, F.col("n")
-    for depth in range(1, WORDS + 1):
-        gram, context = _GRAM[:depth + 1], _GRAM[1:depth + 1]
-        rows = counted if depth == WORDS else counted.groupBy(*gram).agg(F.sum("n").alias("n"))
-        rows = write_once(rows.join(chances.withColumnRenamed("chance", "shorter"), gram[:-1]), "suffix-tree")
-        seen = rows.filter("n > 0").groupBy(*context).agg(
-            F.sum("n").alias("all"), F.count("*").alias("words"), F.sum(n * F.log(n / F.col("shorter"))).alias("gain")
-        )
-        kept = seen.filter(F.col("gain") - F.col("all") * F.log("all") > GAIN).drop("gain")
-        smoothed = (n + F.col("words") * F.col("shorter")) / (F.col("all") + F.col("words"))
-        chances = rows.join(kept, context, "left").select(*gram, F.coalesce(smoothed, "shorter").alias("chance"))
-    return chances
+    n, all_, chance = F.col("n"), F.col("all"), F.col("chance")
+    known, values, below = None, [], alone
+    for size in range(2, WORDS + 2):
+        repeated = repeated_runs(docs, text, size, known)
+        rows = _named(run_counts(docs, text, size, repeated))
+        rows = rows.join(below.select(F.col("run").alias("shorter"), "chance"), "shorter").drop("shorter")
+        sums = rows.groupBy("context").agg(
+            F.sum("n").alias("often"), F.count("*").alias("words"), F.sum("chance").alias("expected"), F.sum(n * F.log(n / chance)).alias("gain")
+        ).join(below.select(F.col("run").alias("context"), F.col("n").alias("all")), "context")
+        rest = all_ - F.col("often")
+        other = F.when(rest > 0, rest * F.log(rest / F.greatest(1 - F.col("expected"), F.lit(1e-9)))).otherwise(0.0)
+        kept = sums.filter(F.col("gain") + other - all_ * F.log(all_) > GAIN)
+        kept = kept.select("context", "all", "words", ((rest + F.col("words")) / (all_ + F.col("words"))).alias("left"))
+        smoothed = n / (all_ + F.col("words")) + F.col("left") * chance
+        rows = write_once(rows.join(kept, "context", "left").select(
+            "run", "n", F.coalesce(smoothed, chance).alias("chance"), F.log10(smoothed / chance / F.col("left")).alias("value"),
+            "context", "all", "left",
+        ), "suffix-tree")
+        values.append(rows.filter("value is not null").select("run", "value", "n"))
+        contexts = rows.filter("value is not null").groupBy("context").agg(F.log10(F.first("left")).alias("value"), F.first("all").alias("n"))
+        values.append(contexts.select(F.col("context").alias("run"), "value", "n"))
+        below = rows.select("run", "n", "chance")
+        known = bit_filter(rows.select("run")) if size <= WORDS else None
+    out = values[0]
+    for more in values[1:]:
+        out = out.union(more)
+    # a run may both gain in its context and be one
+    return write_once(out.groupBy("run").agg(F.sum("value").cast("float").alias("value"), F.max("n").alias("n")), "suffix-tree")
 
 
 def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -280,48 +350,65 @@ def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", tex
     tokens, distinct = totals.n + texts, totals.words + (texts > 0)
     tree = build_tree(words, texts)
     words = spelt_words(words, tree)
-    held = held_words(words)
+    held, _ = most_frequent(words, HELD_WORDS, ["hash", "n", "spelt"])
+
+    share = (F.col("n") + max(distinct, 1) * F.pow(F.lit(10.0), F.col("spelt")) + _LEAST) / max(tokens + distinct, 1)
+    end = max(texts, 1) / max(tokens, 1)
+    edges = docs.sparkSession.createDataFrame([(START, texts, 1.0), (STOP, texts, end)], "run long, n long, chance double")
+    values = grow_contexts(trained_on, text, words.select(F.col("hash").alias("run"), "n", share.alias("chance")).union(edges))
+    held_runs, least = most_frequent(values, HELD_RUNS, ["run", "value"])
+    in_tree = bit_filter(values.select("run"))
+
+    def lists(text_of: np.ndarray, size: int, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text_of, np.arange(size + 1)), pa.int32()), values)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _columns(held, "hash")
+        table, runs = _columns(held, "hash"), _columns(held_runs, "run")
         for part in text_slices(batches, text):
-            found: Words = split_words(part.column(text))
+            found, size = split_words(part.column(text)), part.num_rows
             value, first, word = np.unique(found.hashes(), return_index=True, return_inverse=True)
             value = value.view(np.int64)
             at, known = _find(table["hash"], value)
-            n, spelt = np.zeros(len(value)), np.zeros(len(value))
-            n[known] = table["n"][at[known]]
+            n, chance = np.zeros(len(value)), np.ones(len(value))
+            spelt = np.zeros(len(value))
+            n[known], spelt[known] = table["n"][at[known]], table["spelt"][at[known]]
+            chance[known] = (n[known] + max(distinct, 1) * 10.0 ** spelt[known] + _LEAST) / max(tokens + distinct, 1)
             spelt[~known] = tree.words(found.take(first[~known]).to_pylist())
-            rare = ~known[word]
-            size, sums = part.num_rows, [known * np.log10(n + 1), known]
-            base, seen = (np.bincount(found.text_of, x[word], size) for x in sums)
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(found.text_of[rare], minlength=size))])
-            pairs = pa.StructArray.from_arrays([pa.array(x[word[rare]]) for x in (value, spelt)], ["hash", "spelt"])
-            others = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pairs)
-            count = pa.array(np.diff(found.bounds) + 1)
-            columns = [part.column(key), count, pa.array(seen.astype(np.int64)), pa.array(base), others, _sequences(found)]
-            yield pa.record_batch(columns, [key, "n_tokens", "seen", "base", "others", "words"])
+            rare, text_of = ~known[word], found.text_of
+            base, seen, alone = (np.bincount(text_of, x[word], size) for x in (known * np.log10(n + 1), known, np.log10(chance)))
+            others = pa.StructArray.from_arrays([pa.array(x[word[rare]]) for x in (value, spelt)], ["hash", "spelt"])
+            asked_of, asked = [], []
+            for run, run_of in _runs(found, WORDS + 1):
+                able = np.flatnonzero((run_of >= 0) & passes(in_tree, run))
+                able = able[np.argsort(run[able].view(np.int64))]  # neighbours are found faster
+                at, here = _find(runs["run"], run[able].view(np.int64))
+                alone += np.bincount(run_of[able[here]], runs["value"][at[here]], size)
+                asked_of.append(run_of[able[~here]])
+                asked.append(run[able[~here]].view(np.int64))
+            asked_of, asked = np.concatenate(asked_of), np.concatenate(asked)
+            order = np.argsort(asked_of, kind="stable")
+            columns = [
+                part.column(key), pa.array(np.diff(found.bounds) + 1), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(alone),
+                lists(text_of[rare], size, others), lists(asked_of[order], size, pa.array(asked[order])),
+            ]
+            yield pa.record_batch(columns, [key, "n_tokens", "seen", "base", "alone", "others", "runs"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, n_tokens long, seen long, base double, others array<struct<hash: long, spelt: double>>, words binary"
+    schema = f"`{key}` {kind}, n_tokens long, seen long, base double, alone double, others array<struct<hash: long, spelt: double>>, runs array<long>"
     scored = docs.select(key, text).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
     scored = write_once(scored, "scores")
-    # words that tasks don't hold get their counts from the whole table
-    rare = scored.select("row", F.inline("others"))
-    others = rare.join(words.select("hash", "n"), "hash", "left").na.fill(0, ["n"])
-    others = others.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum((F.col("n") > 0).cast("int")).alias("more_seen"))
-
-    new = rare.groupBy("hash").agg(F.lit(0).cast("long").alias("n"), F.first("spelt").alias("spelt")).join(words, "hash", "left_anti")
-    end = docs.sparkSession.createDataFrame([(STOP, texts, float(np.log10(max(texts, 1) / max(tokens, 1))))], words.schema)
-    share = (F.col("n") + max(distinct, 1) * F.pow(F.lit(10.0), F.col("spelt")) + _LEAST) / max(tokens + distinct, 1)
-    alone = words.union(new).union(end).select(F.col("hash").alias("w0"), share.alias("chance"))
-    places = _scored_places(scored)
-    chances = word_chances(_trained_places(trained_on, text), places.drop("row"), alone)
-    by_tree = places.join(chances, _GRAM).groupBy("row").agg(F.sum(F.log10(F.col("chance") + _LEAST)).alias("score"))
+    # words and runs that tasks don't hold get their values from the whole tables
+    others = scored.select("row", F.inline("others")).join(words.select("hash", "n"), "hash", "left").na.fill(0, ["n"])
+    others = others.groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum((F.col("n") > 0).cast("int")).alias("more_seen"), F.sum(F.log10(share)).alias("more_alone")
+    )
+    runs = scored.select("row", F.explode("runs").alias("run")).join(values.filter(F.col("n") < least), "run")
+    runs = runs.groupBy("row").agg(F.sum("value").alias("more_runs"))
 
     none = F.lit(0)
     base = F.col("base") + F.coalesce("more_base", none) + F.log10(F.lit(texts + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
-    return scored.join(others, "row", "left").join(by_tree, "row").select(
+    by_tree = F.col("alone") + F.coalesce("more_alone", none) + F.coalesce("more_runs", none) + float(np.log10(end))
+    return scored.join(others, "row", "left").join(runs, "row", "left").select(
         key, "n_tokens", (F.col("seen") + F.coalesce("more_seen", none) + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), by_tree.alias("score"),
     )

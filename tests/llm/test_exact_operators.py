@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from delaycast.llm import bpe, fingerprints, mixing, near_duplicates, perfect_hash, suffix_tree, token_files, top_k
 from delaycast.llm.byte_level import ByteLevelTokenizer
+from delaycast.llm.text import split_words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCS = "doc_id long, text string, source string, key string, size int"
@@ -147,14 +148,18 @@ def test_word_counts_of_the_base_score_are_exact(docs, rows, monkeypatch):
     trained = [x for x in rows if x[0] % 3]
     count = Counter(w for x in trained for w in [*words(x[1]), "\n"])
     tokens, distinct = sum(count.values()), len(count)
-    for held in (1 << 20, 5):  # words that tasks hold, and words that are joined
-        monkeypatch.setattr(suffix_tree.held_words, "__defaults__", (held,))
+    scores = []
+    for held in (1 << 20, 5):  # words and runs that tasks hold, and those that are joined
+        monkeypatch.setattr(suffix_tree, "HELD_WORDS", held)
+        monkeypatch.setattr(suffix_tree, "HELD_RUNS", held)
         found = {x.doc_id: x for x in suffix_tree.score_texts(docs, docs.filter("doc_id % 3 != 0")).collect()}
         for key, text, *_ in rows:
             own = [*words(text), "\n"]
             base = sum(math.log10((count[w] + 1) / (tokens + distinct + 1)) for w in own)
             assert (found[key].n_tokens, found[key].n_known) == (len(own), sum(w in count for w in own))
             assert found[key].base_score == pytest.approx(base) and found[key].score < 0
+        scores.append([found[x[0]].score for x in rows])
+    assert scores[0] == pytest.approx(scores[1])
 
 
 def test_words_are_scored_in_context(spark):
@@ -166,14 +171,41 @@ def test_words_are_scored_in_context(spark):
     assert found[0].score > found[1].score + 2 and found[0].score > found[2].score + 2 and found[0].score > found[3].score
 
 
-def test_contexts_are_judged_by_their_longest_kept_shorter_one(spark):
-    """After "b" alone, "x" and "y" are as likely as anywhere; the word before "b" tells which one comes."""
-    gram = "w0 long, w1 long, w2 long"
-    trained = spark.createDataFrame([(10, 5, 6)] * 20 + [(11, 5, 7)] * 20, gram)
-    asked = spark.createDataFrame([(10, 5, 6), (11, 5, 6), (10, 5, 8)], gram)
-    alone = spark.createDataFrame([(10, 0.5), (11, 0.5)], "w0 long, chance double")
-    found = {(x.w0, x.w1, x.w2): x.chance for x in suffix_tree.word_chances(trained, asked, alone).collect()}
-    assert found[10, 5, 6] == pytest.approx(20.5 / 21) and found[11, 5, 6] == pytest.approx(0.5 / 21) and found[10, 5, 8] == 0.5
+def _chance(word, before, count, alone):
+    """Probability of a word after others, from the counts of all runs of words, by the tree's rules."""
+    if not before:
+        return alone[word]
+    shorter = _chance(word, before[1:], count, alone)
+    after = {x[-1]: n for x, n in count.items() if x[:-1] == before and n >= suffix_tree.LEAST}
+    rest = count[before] - sum(after.values())
+    below = {x: _chance(x, before[1:], count, alone) for x in after}
+    gain = sum(n * math.log(n / count[before] / below[x]) for x, n in after.items())
+    gain += rest * math.log(rest / count[before] / (1 - sum(below.values()))) if rest else 0
+    if not after or gain <= suffix_tree.GAIN:
+        return shorter
+    return (after.get(word, 0) + (rest + len(after)) * shorter) / (count[before] + len(after))
+
+
+def test_run_values_add_up_to_the_chances_in_context(spark):
+    """What follows "b" alone is as frequent as anywhere; the word before "b" tells which comes."""
+    pick = random.Random(8)
+    texts = ["a b x", "c b y"] * 20 + [" ".join(pick.choices("abcdxy", [9, 5, 3, 2, 2, 1], k=pick.randint(0, 12))) for _ in range(80)] + [None]
+    count = Counter()
+    for text in texts:
+        full = ["<", *words(text), ">"]
+        count.update(tuple(full[i:i + k]) for k in (1, 2, 3) for i in range(len(full) - k + 1))
+    total = sum(n for x, n in count.items() if len(x) == 1 and x != ("<",))
+    alone = {x[0]: n / total for x, n in count.items() if len(x) == 1}
+    docs = spark.createDataFrame([(x,) for x in texts], "text string").repartition(3)
+    hashes = {x: int(split_words(pa.array([x])).hashes().view(np.int64)[0]) for x in "abcdxy"} | {"<": suffix_tree.START, ">": suffix_tree.STOP}
+    known = spark.createDataFrame([(hashes[x], count[x,], p) for x, p in alone.items()], "run long, n long, chance double")
+    values = {x.run: x.value for x in suffix_tree.grow_contexts(docs, "text", known).collect()}
+    for text in ["a b x", "c b x", "b x", "", "d d a b y c", "x a b"]:
+        full = ["<", *words(text), ">"]
+        expected = sum(math.log10(_chance(full[i], tuple(full[max(0, i - 2):i]), count, alone)) for i in range(1, len(full)))
+        runs = suffix_tree._runs(split_words(pa.array([text])), suffix_tree.WORDS + 1)
+        found = sum(values.get(int(x), 0) for run, text_of in runs for x in run[text_of >= 0].view(np.int64))
+        assert found + sum(math.log10(alone[x]) for x in full[1:]) == pytest.approx(expected, abs=1e-4)
 
 
 def test_letters_that_tell_only_together_are_kept(spark):
