@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +48,20 @@ HELD_WORDS, HELD_RUNS = 1 << 20, 1 << 22
 _LEAST = 1e-300
 
 
-@lru_cache(4)
+_loaded: dict[str, tuple[str, dict[str, np.ndarray]]] = {}
+
+
 def _columns(path: str, sort_by: str) -> dict[str, np.ndarray]:
-    """In a task, the columns of a table in the shared folder, once a process."""
-    files, folder = pafs.FileSystem.from_uri(path)
-    table = ds.dataset(folder, filesystem=files, format="parquet").to_table()
-    order = np.argsort(table.column(sort_by).to_numpy())
-    return {x: table.column(x).to_numpy()[order] for x in table.column_names}
+    """In a task, the columns of a table in the shared folder; a process keeps the last table of each kind."""
+    if _loaded.get(sort_by, ("",))[0] != path:
+        _loaded.pop(sort_by, None)
+        files, folder = pafs.FileSystem.from_uri(path)
+        table = ds.dataset(folder, filesystem=files, format="parquet")
+        order = np.argsort(table.to_table([sort_by]).column(0).to_numpy())
+        columns = {x: table.to_table([x]).column(0).to_numpy()[order] for x in table.schema.names}
+        _loaded[sort_by] = path, columns
+        pa.default_memory_pool().release_unused()
+    return _loaded[sort_by][1]
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,14 +134,14 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             yield pa.record_batch([pa.array(value.view(np.int64)), words.take(first).cast(pa.binary()), pa.array(times)], ["hash", "word", "n"])
 
     rows = docs.select(text).mapInArrow(count, "hash long, word binary, n long")
-    return rows.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
+    return rows.groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
 def _letter_counts(words: DataFrame, texts: int) -> DataFrame:
     """How often each letter follows each context: ``depth``, ``state``, ``letter``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "word", 1 << 20):
+        for part in text_slices(batches, "word", 1 << 18):
             letters = _spaced(part.column("word").to_pylist())
             times = np.repeat(part.column("n").to_numpy(), np.diff(np.flatnonzero(letters == 0x20)))
             context, known = _contexts(letters)
@@ -182,7 +188,7 @@ def build_tree(words: DataFrame, texts: int) -> SuffixTree:
         unseen = kept.groupBy("state").agg((F.first("letters") / (F.first("all") + F.first("letters"))).alias("chance"))
         unseen = unseen.select("state", F.lit(UNSEEN).cast("long").alias("letter"), "chance")
         level = kept.select("state", "letter", "chance").union(unseen)
-        level.select(F.col("state").bitwiseOR(F.col("letter")).alias("state"), F.log10("chance").alias("value")).write.mode("append").parquet(path)
+        level.select(F.col("state").bitwiseOR(F.col("letter")).alias("state"), F.log10("chance").cast("float").alias("value")).write.mode("append").parquet(path)
         before = rows.select(F.col("state").alias("parent"), "letter", F.col("chance").alias("shorter"))
     return SuffixTree(path)
 
@@ -191,7 +197,7 @@ def spelt_words(words: DataFrame, tree: SuffixTree) -> DataFrame:
     """``hash`` and ``n`` of ``word_counts``, with ``spelt``, the log10 probability of the word's letters."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "word", 1 << 20):
+        for part in text_slices(batches, "word", 1 << 18):
             value = pa.array(tree.words(part.column("word").to_pylist()))
             yield pa.record_batch([part.column("hash"), part.column("n"), value], ["hash", "n", "spelt"])
 
@@ -250,16 +256,18 @@ def repeated_runs(docs: DataFrame, text: str, size: int, shorter: np.ndarray | N
                 able &= known[:-1] & known[1:]
             place, n = np.unique(run[able] & np.uint64(FILTER_BITS - 1), return_counts=True)
             seen[place] = np.minimum(seen[place] + np.minimum(n, LEAST), LEAST)
+        packing = pa.Codec("zstd")
         for at, counters in enumerate(seen.reshape(-1, _COUNTERS)):
             if counters.any():
-                yield pa.record_batch([pa.array([at]), pa.array([counters.tobytes()])], ["at", "seen"])
+                yield pa.record_batch([pa.array([at]), pa.array([packing.compress(counters, asbytes=True)])], ["at", "seen"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
+        packing = pa.Codec("zstd")
         for batch in batches:
             for at, seen in zip(batch.column("at").to_pylist(), batch.column("seen")):
                 counters = total.setdefault(at, np.zeros(_COUNTERS, np.uint8))
-                np.minimum(counters + np.frombuffer(seen.as_buffer(), np.uint8), LEAST, out=counters)
+                np.minimum(counters + np.frombuffer(packing.decompress(seen.as_buffer(), _COUNTERS), np.uint8), LEAST, out=counters)
         for at, counters in total.items():
             bits = np.packbits(counters >= LEAST, bitorder="little")
             yield pa.record_batch([pa.array([at]), pa.array([bits.tobytes()])], ["at", "seen"])
