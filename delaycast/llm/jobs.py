@@ -104,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     value = F.transform("embedding", lambda x: x.cast("double"))
     whole = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = rows.filter(whole).select("vec_id", F.transform(value, lambda x: F.floor(x * 256)).alias("vector"))
-    return top_k.top_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+    return top_k.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
 
 
 def quality_of_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

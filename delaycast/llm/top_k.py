@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaycast.llm.shared import write_once
@@ -33,10 +33,10 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 class _Search:
     """The best scores of a block of queries among the vectors of one shard."""
 
-    def __init__(self, names: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int) -> None:
+    def __init__(self, names: np.ndarray, places: np.ndarray, vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int) -> None:
         largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * vectors.shape[1]
         kind = np.float64 if largest < 2**53 else np.int64  # both are exact; floats are faster
-        self.names, self.vectors, self.queries, self.own, self.k = names, vectors.astype(kind), queries.astype(kind), own, k
+        self.names, self.places, self.vectors, self.queries, self.own, self.k = names, places, vectors.astype(kind), queries.astype(kind), own, k
         self.length = np.sqrt((self.queries.astype(np.float64) ** 2).sum(1))
         self.floor = floor.copy()
         self.scores = np.full((len(queries), k), NONE)
@@ -62,7 +62,7 @@ class _Search:
 
     def _leaf(self, rows: np.ndarray, active: np.ndarray) -> None:
         scores = (self.queries[active] @ self.vectors[rows].T).astype(np.int64)
-        scores[self.own[active][:, None] == self.names[rows]] = NONE
+        scores[self.own[active][:, None] == self.places[rows]] = NONE
         scores = np.hstack([self.scores[active], scores])
         names = np.hstack([self.found[active], np.broadcast_to(self.names[rows], (len(active), len(rows)))])
         best = np.lexsort((names, -np.maximum(scores, NONE + 1)), axis=1)[:, : self.k]
@@ -75,44 +75,47 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Search each shard for the queries that are sent to it, block by block."""
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        columns = ["query_id", "vec_id", "score"]
+        columns = ["query", "query_id", "vec_id", "score"]
         if not block.num_rows or not shard.num_rows:
-            return pa.table([pa.array([], pa.int64())] * 3, columns)
+            return pa.table([pa.array([], pa.int64())] * 4, columns)
         lists = block.column("vector"), shard.column("vector")
         width = max(int(np.diff(x.combine_chunks().offsets.to_numpy()).max()) for x in lists)
-        own = block.column("query_id").to_numpy()
-        state = _Search(shard.column("vec_id").to_numpy(), _matrix(lists[1], width), _matrix(lists[0], width), own, block.column("floor").to_numpy(), k)
+        own, names = (block.column(x).to_numpy() for x in ("query", "query_id"))
+        state = _Search(*(shard.column(x).to_numpy() for x in ("vec_id", "place")), _matrix(lists[1], width), _matrix(lists[0], width), own, block.column("floor").to_numpy(), k)
         state.visit(np.arange(shard.num_rows), np.arange(len(own)))
         row, at = np.nonzero((state.scores > NONE) & (state.scores >= block.column("floor").to_numpy()[:, None]))
-        return pa.table([own[row], state.found[row, at], state.scores[row, at]], columns)
+        return pa.table([own[row], names[row], state.found[row, at], state.scores[row, at]], columns)
 
     sides = [x.groupBy("shard", "block") for x in (queries, vectors)]
-    return sides[0].cogroup(sides[1]).applyInArrow(search, "query_id long, vec_id long, score long")
+    return sides[0].cogroup(sides[1]).applyInArrow(search, "query long, query_id long, vec_id long, score long")
 
 
-def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` highest inner products of each query with all vectors but its own.
+def top_inner_products(vectors: DataFrame, asked: Column | str, k: int = 5) -> DataFrame:
+    """The ``k`` highest inner products of each row that is ``asked`` for with all other rows.
 
-    Both have ``vec_id`` and ``vector``, an array of whole numbers whose products fit
-    in 64 bits.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go
+    Rows have ``vec_id`` and ``vector``, an array of whole numbers whose products fit
+    in 64 bits.  Rows with one id are rows of their own: each gets its own answer, in which
+    the others may stand.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go
     to the smaller id, and a query gets fewer rows if there are fewer vectors.  Null ids
     or vectors take no part, and a shorter vector counts as filled up with zeros.
     """
     known = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    vectors, queries = (write_once(x.select("vec_id", "vector").filter(known), "vectors") for x in (vectors, queries))
+    rows = vectors.filter(known).select("vec_id", "vector", F.expr(asked) if isinstance(asked, str) else asked).toDF("vec_id", "vector", "asked")
+    vectors = write_once(rows.withColumn("place", F.monotonically_increasing_id()), "vectors")
+    queries = write_once(vectors.filter("asked").drop("asked"), "vectors")
     shards, blocks = -(-max(vectors.count(), 1) // SHARD), -(-max(queries.count(), 1) // BLOCK)
-    name = F.xxhash64("vec_id")
+    name = F.xxhash64("place")
     dealt = vectors.withColumn("shard", F.pmod(name, F.lit(shards)).cast("int"))
     everywhere = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.select(F.col("vec_id").alias("query_id"), "vector", F.pmod(name, F.lit(blocks)).cast("int").alias("block"))
+    asked = queries.select(F.col("place").alias("query"), F.col("vec_id").alias("query_id"), "vector", F.pmod(name, F.lit(blocks)).cast("int").alias("block"))
 
     first = asked.withColumns({"shard": F.col("block") % shards, "floor": F.lit(NONE)})
     near = everywhere.filter(F.col("shard") == F.col("block") % shards)
-    floors = _search(first, near, k).groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    floors = floors.select("query_id", F.when(F.col("n") >= k, F.col("least")).alias("floor"))
-    asked = asked.join(floors, "query_id", "left").na.fill(NONE, ["floor"])
+    floors = _search(first, near, k).groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n"))
+    floors = floors.select("query", F.when(F.col("n") >= k, F.col("least")).alias("floor"))
+    asked = asked.join(floors, "query", "left").na.fill(NONE, ["floor"])
 
     spread = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = _search(spread, everywhere, k)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -137,13 +137,25 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     made[40:60] = made[0]
     rows = [(i, x.tolist()) for i, x in enumerate(made)] + [(900, None), (901, []), (902, [50])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    found = {(x.query_id, x.rank): (x.vec_id, x.score) for x in top_k.top_inner_products(vectors, vectors.filter("vec_id % 10 = 0"), 5).collect()}
+    found = {(x.query_id, x.rank): (x.vec_id, x.score) for x in top_k.top_inner_products(vectors, "vec_id % 10 = 0", 5).collect()}
     full = {i: np.pad(np.array(x, int), (0, 4 - len(x))) for i, x in rows if x is not None}
     for query in (x for x in full if x % 10 == 0):
         best = sorted((-int(full[query] @ x), i) for i, x in full.items() if i != query)[:5]
         assert [found[query, k + 1] for k in range(5)] == [(i, -score) for score, i in best]
 
 
+def test_rows_with_one_id_are_searched_apart(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "SHARD", 9)
+    rows = [(i // 2, [i % 7 - 3, i % 5]) for i in range(40)]
+    found = top_k.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), "vec_id % 5 = 0", 3).collect()
+    expected = []
+    for at, (name, x) in enumerate(rows):
+        if name % 5 == 0:
+            best = sorted((-x[0] * y[0] - x[1] * y[1], i) for j, (i, y) in enumerate(rows) if j != at)[:3]
+            expected += [(name, k + 1, i, -score) for k, (score, i) in enumerate(best)]
+    assert sorted(tuple(x) for x in found) == sorted(expected)
+
+
 def test_word_counts_of_the_base_score_are_exact(docs, rows, monkeypatch):
     trained = [x for x in rows if x[0] % 3]
     count = Counter(w for x in trained for w in [*words(x[1]), "\n"])
@@ -238,6 +250,6 @@ def test_empty_tables_give_empty_results(spark, docs, scratch):
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     for result in (
         bpe.encode_texts(none, lexicon), token_files.read_token_files(none, f"file://{scratch}"), mixing.mix_sources(none),
-        near_duplicates.near_duplicates(none), top_k.top_inner_products(vectors, vectors), suffix_tree.score_texts(none, none),
+        near_duplicates.near_duplicates(none), top_k.top_inner_products(vectors, "true"), suffix_tree.score_texts(none, none),
     ):
         assert result.collect() == []
