@@ -39,7 +39,7 @@ JOBS = {
                 "train_test_split_random", "delay_model_fit", "delay_model_training", "delay_model_training_random",
                 "delay_predict", "preview_predictions", "model_save_load_roundtrip", "station_vocabulary",
                 "station_delay_profile", "worst_trains_daily", "delay_percentiles_by_category",
-                "region_delay_daily_history", "delay_model_tuning",
+                "region_delay_daily_history", "delay_model_tuning", "delay_model_recent_delays",
             ],
         ),
         (retraining, ["history_from_feed", "delay_model_refresh"]),

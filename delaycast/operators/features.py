@@ -28,9 +28,9 @@ CLUSTER_FEATURES = ["numTreno", "ritardoArr", "ritardoPart", *[index_col(c) for
 CLUSTER_COLUMNS = ["numTreno", "ritardoArr", "ritardoPart", "stazPart", "stazArr"]
 
 
-def training_rows(typed: DataFrame) -> DataFrame:
-    """Typed history rows with all six training columns present ("" counts)."""
-    return typed.dropna(how="any", subset=TRAINING_COLUMNS).select(*position_columns(typed), *TRAINING_COLUMNS)
+def training_rows(typed: DataFrame, *others: str) -> DataFrame:
+    """Typed history rows with all six training columns present ("" counts), and any ``others``."""
+    return typed.dropna(how="any", subset=TRAINING_COLUMNS).select(*position_columns(typed), *TRAINING_COLUMNS, *others)
 
 
 def clustering_rows(history_runs: DataFrame) -> DataFrame:

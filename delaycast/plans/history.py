@@ -10,9 +10,11 @@ from pyspark.storagelevel import StorageLevel
 
 from delaycast.config import new_work_dir
 from delaycast.functions.numbers import lenient_int
+from delaycast.functions.times import local_epoch_seconds
 from delaycast.operators import history_stats
 from delaycast.operators.features import REGRESSION_FEATURES, REGRESSION_LABELS, as_array, assembler, training_rows
 from delaycast.operators.indexing import apply_index, fit_indexer, index_col, label_index
+from delaycast.operators.recent_delays import add_recent_delay
 from delaycast.operators.regions import region_dimension
 from delaycast.operators.split import keyed_split, random_split
 from delaycast.plans.training import (
@@ -195,6 +197,36 @@ def delay_model_tuning(spark: SparkSession, tables_dir: str, models: str | None
     return spark.createDataFrame(report, "reg_param double, elastic_net_param double, cv_rmse double, test_rmse double")
 
 
+def delay_model_recent_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the delay model predict better if it knows how late trains have just reached the origin?
+
+    One row for the model as it is (``base``) and one for a model with that mean delay as a
+    sixth feature (``recent``), both fitted and judged on the same rows, with their errors.
+    """
+    rows = keyed_split(training_rows(history_typed(_runs(spark, tables_dir)), "oraPart", "oraArr"))
+    indexed = fit_indexer(rows, REGRESSION_LABELS).transform(rows)
+    timed = indexed.withColumns({"departure": local_epoch_seconds("oraPart"), "due": local_epoch_seconds("oraArr")})
+    known = add_recent_delay(timed.filter("departure is not null")).select(
+        *REGRESSION_FEATURES, "recent", "recent_trains", "ritardoArr", "split"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    is_train, report = F.col("split") == "train", []
+    square = F.pow(F.col("ritardoArr") - F.col("prediction"), 2)
+    try:
+        for name, features in (("base", REGRESSION_FEATURES), ("recent", [*REGRESSION_FEATURES, "recent"])):
+            vectors = assembler(features).transform(known)
+            model = regression().fit(vectors.filter(is_train))
+            figures = model.transform(vectors).agg(
+                F.count("*"), F.count_if(F.col("recent_trains") > 0),
+                F.sqrt(F.avg(F.when(is_train, square))), F.sqrt(F.avg(F.when(~is_train, square))),
+            ).first()
+            report.append((name, *figures, float(model.coefficients[-1]) if name == "recent" else None))
+    finally:
+        known.unpersist()
+    return spark.createDataFrame(
+        report, "model string, rows long, informed_rows long, train_rmse double, test_rmse double, recent_coef double"
+    )
+
+
 def delay_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction for every training row, with its split."""
     run = train_delay_model(_runs(spark, tables_dir))
