@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.llm.byte_level import ByteLevelTokenizer, split_pieces
-from delaycast.llm.shared import share_arrays, shared_array
+from delaycast.llm.shared import most_frequent, share_arrays, shared_array, write_once
 from delaycast.llm.text import text_bytes, text_slices
 
 #: Frequent pieces that the transducer holds.
@@ -107,8 +107,9 @@ class Lexicon:
 
     @classmethod
     def build(cls, spark: SparkSession, tokenizer: ByteLevelTokenizer, counts: DataFrame, size: int = LEXICON_SIZE) -> Lexicon:
-        """Compile the ``size`` most frequent pieces, of which none is long."""
-        top = counts.filter((F.length("piece") > 0) & (F.length("piece") <= 64)).orderBy(F.desc("n"), "piece").limit(size)
+        """Compile the most frequent pieces, up to ``size`` of them, of which none is long."""
+        short = write_once(counts.filter((F.length("piece") > 0) & (F.length("piece") <= 64)), "pieces")
+        top = most_frequent(short, size)
         pieces = pa.array(sorted(bytes(x.piece) for x in top.select("piece").toLocalIterator()), pa.large_binary())
         ids = tokenizer.merge(pieces)
         name = share_arrays(spark, **compile_transducer(pieces.to_pylist()), ids=ids.values.to_numpy(), bounds=ids.offsets.to_numpy())

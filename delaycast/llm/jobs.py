@@ -15,6 +15,7 @@ from delaycast.llm import (
     language,
     mixing,
     near_duplicates,
+    pages,
     quality,
     suffix_tree,
     token_files,
@@ -114,6 +115,12 @@ def quality_of_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("keep", F.col("score") >= 0.5)
 
 
+def quality_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every web page's quality, with its host as the site and the first folder of its path as the section."""
+    found = pages.score_pages(*(read_table(spark, tables_dir, x) for x in ("pages", "documents", "labels")))
+    return found.withColumn("keep", F.col("score") >= 0.5)
+
+
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is text of benchmark items, and a checksum of the items' ids."""
     items = read_table(spark, tables_dir, "benchmark")

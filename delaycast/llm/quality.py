@@ -61,13 +61,14 @@ def _evidence(rows: DataFrame, known: DataFrame, names: list[str]) -> tuple[Colu
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, levels: list[str], key: str = "doc_id", text: str = "text", label: str = "quality"
+    docs: DataFrame, labels: DataFrame, levels: list[str], key: str = "doc_id", text: str = "text", label: str = "quality",
+    with_levels: bool = False,
 ) -> DataFrame:
     """Each document with ``evidence`` (log odds), ``site_share`` (of its innermost group) and ``score``, 0 to 1.
 
     ``levels`` names columns from the widest group to the narrowest; null is a group
     like any other.  ``labels`` has ``key`` and ``label`` (1 is good) for some documents;
-    null labels are left out.  A null text counts as empty.
+    null labels are left out.  A null text counts as empty.  ``with_levels`` keeps the levels' columns.
     """
     measures = _measures(F.coalesce(text, F.lit("")))
     names = [f"measure_{x}" for x in measures]
@@ -98,7 +99,8 @@ def score_quality(
         rows = _join(rows, parents, list(groups))
     site = F.col("share") if parents is not None else F.lit(share)
     score = 1 / (1 + F.exp(-_log_odds(site) - F.col("evidence")))
-    return rows.select(key, "evidence", site.alias("site_share"), score.alias("score"))
+    kept = [F.col(k).alias(x) for k, x in zip(groups, levels)] if with_levels else []
+    return rows.select(key, *kept, "evidence", site.alias("site_share"), score.alias("score"))
 
 
 def _join(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:

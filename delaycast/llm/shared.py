@@ -83,6 +83,20 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``n``, up to ``most`` of them; of those with the same ``n``, all or none.
+
+    ``counts`` is read twice.  No task or driver gets the rows: only how many have each ``n``.
+    """
+    least, total = 1 << 62, 0
+    for row in counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).toLocalIterator():
+        total += row.rows
+        if total > most:
+            break
+        least = row.n
+    return counts.filter(F.col("n") >= least)
+
+
 def free_prefix(rows: DataFrame, prefix: str = "_") -> str:
     """A prefix that none of the columns begins with, for columns that a step adds and drops again."""
     while any(x.startswith(prefix) for x in rows.columns):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
-from delaycast.llm.shared import write_once
+from delaycast.llm.shared import most_frequent, write_once
 from delaycast.llm.text import Words, split_words, text_slices
 
 #: Letters of the longest context, and the symbol that closes a text.
@@ -193,16 +193,8 @@ def spelt_words(words: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def held_words(words: DataFrame, most: int = HELD_WORDS) -> str:
     """Write the ``spelt_words`` that occur most often, up to ``most`` of them; returns the path."""
-    # few rows: one for each different count
-    counts = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator()
-    least, total = 1 << 62, 0
-    for row in counts:
-        total += row.words
-        if total > most:
-            break
-        least = row.n
     path = new_work_dir(words.sparkSession, "words")
-    words.filter(F.col("n") >= least).write.parquet(path)
+    most_frequent(words, most).write.parquet(path)
     return path
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from delaycast.llm import language, quality, toxicity
+from delaycast.llm import language, pages, quality, toxicity
 
 STOCK = {"en": "the and of with that this from have".split(), "it": "il della che per con una sono degli".split()}
 
@@ -56,3 +57,24 @@ def test_no_labels_and_no_rows(docs):
     assert {x.score < 0.5 for x in toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, none)).collect()} == {True}
     assert quality.score_quality(docs, none, ["source"]).count() == 403
     assert quality.score_quality(none, none, ["source"]).collect() == []
+
+
+def test_pages_lean_on_their_host_and_the_more_so_the_more_pages_it_has(spark, docs):
+    pick = random.Random(8)
+    rows = []
+    for i in range(240):  # made-up pages: good and bad hosts, and hosts of one page
+        good = i % 2 == 0
+        text = " ".join(pick.choices(STOCK["en"], k=30)) if good else "buy!!! " * 20
+        host = f"one{i}.example" if i >= 200 else "Good.example" if good else "bad.example"
+        rows.append((i, f"https://{host}/en/{i}", f"<style>a{{}}</style><p class='x'>{text}</p><!-- !!! --><script>!!!</script>"))
+    rows += [(900, None, None), (901, "no address", ""), (902, "https://good.example", "<p>&amp;lt;</p>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {x.page_id: x for x in pages.score_pages(table, docs, docs.select("doc_id", "quality")).collect()}
+    assert len(found) == len(rows)
+    assert all((found[i].score >= 0.5) == (i % 2 == 0) for i in range(240))
+    assert (found[0].host, found[0].section, found[902].section, found[900].host) == ("good.example", "en", "", None)
+    single = [found[i].site_share for i in range(200, 240)]
+    assert found[1].site_share < min(single) and max(single) < found[0].site_share
+    assert pages.score_pages(table.limit(0), docs, docs.select("doc_id", "quality")).collect() == []
+    shown = table.filter("page_id = 902").select(pages.page_text(F.col("html")).alias("text")).first().text
+    assert shown.strip() == "&lt;"
