@@ -16,7 +16,7 @@ from delaycast.operators.split import keyed_split
 from delaycast.plans.history import delay_model_recent_delays
 from delaycast.sources.history import history_typed
 from delaycast.sources.tables import read_table
-from tests.test_models import elastic_net
+from test_models import elastic_net
 
 RUN = "id int, stazPart string, stazArr string, departure long, due long, ritardoArr int"
 
