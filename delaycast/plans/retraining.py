@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
 from delaycast.operators.features import TRAINING_COLUMNS, training_rows
-from delaycast.operators.runs import latest_runs
+from delaycast.operators.runs import RUN_KEY, latest_runs, typed_state, weekly_states
 from delaycast.plans.reports import error_figures, valid_arrival
 from delaycast.plans.scoring import score_records
 from delaycast.plans.training import DelayModel, fit_delay_model
@@ -31,17 +32,29 @@ def history_from_feed(spark: SparkSession, tables_dir: str, history: str | None
     return store.read().select(*FEED_FIELDS, F.size("polls").cast("bigint").alias("snapshots"))
 
 
+def history_rows(history_runs: DataFrame) -> DataFrame:
+    """Training rows of the old history."""
+    return training_rows(history_typed(history_runs)).select(*TRAINING_COLUMNS)
+
+
 def rows_known_by(history_runs: DataFrame, feed_rows: DataFrame, moment: int | None) -> DataFrame:
     """Training rows of the old history and of the runs that the feed had reported before ``moment``.
 
     ``moment`` is in microseconds since 1970, UTC.  Without one: of the old history alone.
     """
-    rows = training_rows(history_typed(history_runs)).select(*TRAINING_COLUMNS)
+    rows = history_rows(history_runs)
     if moment is None:
         return rows
     return rows.unionByName(training_rows(latest_runs(feed_rows.filter(F.col("polled_at") < F.timestamp_micros(F.lit(moment))))))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, so that later passes start from these files."""
+    path = new_work_dir(rows.sparkSession, "training-rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fit_on_all(rows: DataFrame) -> DelayModel:
     """The delay model fitted on all of the rows, without holding any out."""
     return fit_delay_model(rows.withColumn("split", F.lit("train"))).model
@@ -66,10 +79,26 @@ def delay_model_refresh(spark: SparkSession, tables_dir: str, models: str | None
     return reports[0].unionByName(reports[1])
 
 
-def train_weekly_model(spark: SparkSession, history_runs: DataFrame, feed_rows: DataFrame, week: dt.date, models: str) -> str:
+@dataclass
+class WeeklyRows:
+    """Training rows for models of several weeks; history and feed are read once for all of them."""
+
+    history: DataFrame  # training rows of the old history
+    states: DataFrame  # of the feed's runs (see ``weekly_states``)
+
+    @staticmethod
+    def prepare(history_runs: DataFrame, feed_rows: DataFrame) -> WeeklyRows:
+        return WeeklyRows(stored(history_rows(history_runs)), stored(weekly_states(feed_rows, TRAINING_COLUMNS)))
+
+    def known_by(self, week: dt.date) -> DataFrame:
+        """Rows of the old history and of all runs that were reported before Monday ``week``, 00:00 UTC."""
+        known = self.states.filter(F.col("week") < F.lit(week)).groupBy(*RUN_KEY).agg(F.max_by("state", "seen").alias("state"))
+        return self.history.unionByName(training_rows(typed_state(known, TRAINING_COLUMNS)))
+
+
+def train_weekly_model(spark: SparkSession, rows: WeeklyRows, week: dt.date, models: str) -> str:
     """Train the model of the week that begins on Monday ``week`` and save it as a version of its own.
 
     It knows all runs that were reported before that Monday, 00:00 UTC.
     """
-    monday = (week - dt.date(1970, 1, 1)) // dt.timedelta(microseconds=1)
-    return publish_model(spark, fit_on_all(rows_known_by(history_runs, feed_rows, monday)), models, period=week)
+    return publish_model(spark, fit_on_all(stored(rows.known_by(week))), models, period=week)

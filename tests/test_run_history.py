@@ -164,3 +164,14 @@ def test_nearest_station_equals_comparing_all_names(spark):
         distance, station = min((edits(lower(name), lower(s)), s) for s in stations)
         assert (got[name].distance, got[name].station, got[name].region) == (distance, station, f"region of {station}")
     assert nearest_stations(spark.createDataFrame([("x",)], "name string"), regions.limit(0)).count() == 0
+
+
+def test_rows_of_each_week_come_from_one_reading_of_the_feed(spark, sf0001):
+    runs, feed = (read_table(spark, sf0001, t) for t in ("history_runs", "feed_rows"))
+    rows = retraining.WeeklyRows.prepare(runs, feed)
+    for week in (dt.date(2024, 6, 3), dt.date(2024, 6, 17), dt.date(2024, 7, 22)):
+        known = rows.known_by(week)
+        assert not [x for x in known.inputFiles() if "feed_rows" in x]
+        monday = (week - dt.date(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        want = retraining.rows_known_by(runs, feed, monday)
+        assert sorted(map(str, known.collect())) == sorted(map(str, want.select(*known.columns).collect()))
