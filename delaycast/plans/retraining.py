@@ -72,7 +72,7 @@ def delay_model_refresh(spark: SparkSession, tables_dir: str, models: str | None
     start = topic.agg(F.unix_micros(F.min("timestamp"))).first()[0]
     reports = []
     for name, moment in (("old", None), ("new", start)):
-        rows = rows_known_by(history, feed, moment)
+        rows = stored(rows_known_by(history, feed, moment))
         model = DelayModel.load(publish_model(spark, fit_on_all(rows), folder))
         live = score_records(topic, model).filter(valid_arrival()).agg(F.count("*").alias("live_rows"), *error_figures())
         reports.append(live.select(F.lit(name).alias("model"), F.lit(rows.count()).alias("train_rows"), "live_rows", "rmse", "mae", "bias"))

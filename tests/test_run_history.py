@@ -175,3 +175,10 @@ def test_rows_of_each_week_come_from_one_reading_of_the_feed(spark, sf0001):
         monday = (week - dt.date(1970, 1, 1)) // dt.timedelta(microseconds=1)
         want = retraining.rows_known_by(runs, feed, monday)
         assert sorted(map(str, known.collect())) == sorted(map(str, want.select(*known.columns).collect()))
+
+
+def test_refresh_reads_the_feed_once_for_all_passes_of_a_fit(spark, scratch, sf0001, monkeypatch):
+    fitted, fit = [], retraining.fit_on_all
+    monkeypatch.setattr(retraining, "fit_on_all", lambda rows: fitted.append(rows) or fit(rows))
+    retraining.delay_model_refresh(spark, sf0001, f"{scratch}/models")
+    assert len(fitted) == 2 and not [x for rows in fitted for x in rows.inputFiles() if "feed_rows" in x or "history_runs" in x]
