@@ -35,6 +35,29 @@ def first_rows(
                       *([count_as] if count_as else []))
 
 
+#: Size of the filter of first sightings.  However many keys there are, it has no more bits.
+FILTER_BITS = 1 << 26
+
+
+def near_first_sighting(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows polled when their key was first seen, and few others.
+
+    :func:`first_rows` sorts each task's rows, because their text doesn't fit a hash
+    aggregate.  On a feed that repeats its runs at every poll, a task would hold its whole part
+    of the feed for that.  Here only times are aggregated.  A filter of fixed size, joined as
+    a small table of 64 bits a row, then keeps the other rows from the sort.  It can't
+    lose a first row; a crowded one only lets more pass.
+    """
+    at = F.coalesce(F.unix_micros("polled_at"), F.lit(-(1 << 63)))
+    seen = df.groupBy(*keys).agg(F.min(at).alias("_at"))
+    bit = F.pmod(F.xxhash64(*keys, "_at"), F.lit(FILTER_BITS))
+    one = F.expr("shiftleft(1L, cast(_bit % 64 as int))")
+    words = seen.select(bit.alias("_bit")).groupBy(F.shiftright("_bit", 6).alias("_word")).agg(F.bit_or(one).alias("_bits"))
+    marked = df.withColumn("_at", at).withColumn("_bit", bit)
+    passes = (F.shiftright("_bit", 6) == F.col("_word")) & (F.getbit("_bits", F.col("_bit") % 64) == 1)
+    return marked.join(F.broadcast(words), passes, "left_semi").drop("_at", "_bit")
+
+
 def first_row_per_train(feed_rows: DataFrame) -> DataFrame:
     """Where each train-number text was first seen, and how often it was seen."""
     rows = feed_rows.filter(F.col("numTreno").isNotNull())

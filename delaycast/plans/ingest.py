@@ -18,7 +18,7 @@ from delaycast.config import LOCAL_OFFSET_HOURS, new_work_dir
 from delaycast.functions.messages import encode_message
 from delaycast.functions.text import empty_if_null
 from delaycast.functions.times import format_epoch_iso, local_epoch_seconds
-from delaycast.operators.dedup import first_rows
+from delaycast.operators.dedup import first_rows, near_first_sighting
 from delaycast.operators.regions import attach_region, region_dimension
 from delaycast.schemas import FEED_FIELDS, INGEST_COLUMNS, MESSAGE_FIELDS
 from delaycast.sources.feed import snapshot_rows
@@ -33,7 +33,7 @@ DAILY_KEY = ["feed_day", "numTreno"]
 def first_per_key(feed_rows: DataFrame, keys: list[str] = TRAIN_KEY) -> DataFrame:
     """The first snapshot row of every key (rows without a train number skipped)."""
     rows = feed_rows.filter(F.col("numTreno").isNotNull())
-    return first_rows(rows, keys, FEED_FIELDS)
+    return first_rows(near_first_sighting(rows, keys), keys, FEED_FIELDS)
 
 
 def messages_from_first_rows(

@@ -8,11 +8,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from delaycast.operators.dedup import first_row_per_train
+from delaycast.operators import dedup
+from delaycast.operators.dedup import first_row_per_train, near_first_sighting
 from delaycast.operators.feed_quality import feed_corrections, late_reported_runs, snapshot_growth
 from delaycast.operators.regions import RegionMapError, attach_region, region_dimension, spelling_variants
 from delaycast.plans import feed as feed_jobs
-from delaycast.plans.ingest import DAILY_KEY, ingest_messages, publishable
+from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, first_per_key, ingest_messages, publishable
 from delaycast.schemas import FEED_FIELDS
 from delaycast.sources.feed import snapshot_lines
 
@@ -183,3 +184,12 @@ def test_type_inference_on_lines(spark):
         "string", "bigint", "double", "boolean",
     )
     assert df.count() == 2
+
+
+def test_later_sightings_are_dropped_before_text_is_aggregated(spark, monkeypatch):
+    polls = [(p, T1 + dt.timedelta(hours=p), D1, i, *run(str(i), delay=str(p))) for p in range(20) for i in range(50)]
+    feed = spark.createDataFrame(polls, SCHEMA)
+    assert sorted((r.poll_id, r.line_no) for r in near_first_sighting(feed, TRAIN_KEY).collect()) == [(0, i) for i in range(50)]
+    monkeypatch.setattr(dedup, "FILTER_BITS", 64)  # so crowded that most rows pass
+    assert near_first_sighting(feed, TRAIN_KEY).count() > 500
+    assert {(r.numTreno, r.ritardoArr) for r in first_per_key(feed).collect()} == {(str(i), "0") for i in range(50)}
