@@ -193,3 +193,10 @@ def test_later_sightings_are_dropped_before_text_is_aggregated(spark, monkeypatc
     monkeypatch.setattr(dedup, "FILTER_BITS", 64)  # so crowded that most rows pass
     assert near_first_sighting(feed, TRAIN_KEY).count() > 500
     assert {(r.numTreno, r.ritardoArr) for r in first_per_key(feed).collect()} == {(str(i), "0") for i in range(50)}
+
+
+def test_later_sightings_of_a_day_are_dropped_before_text_is_aggregated(spark):
+    polls = [(p, T1 + dt.timedelta(hours=12 * p), D1 + dt.timedelta(p // 2), i, *run(str(i))) for p in range(8) for i in range(9)]
+    feed = spark.createDataFrame(polls, SCHEMA)
+    kept = near_first_sighting(feed, DAILY_KEY).collect()
+    assert sorted((r.poll_id, r.line_no) for r in kept) == [(p, i) for p in (0, 2, 4, 6) for i in range(9)]
