@@ -13,6 +13,7 @@ from delaycast.operators.dedup import first_row_per_train, near_first_sighting
 from delaycast.operators.feed_quality import feed_corrections, late_reported_runs, snapshot_growth
 from delaycast.operators.regions import RegionMapError, attach_region, region_dimension, spelling_variants
 from delaycast.plans import feed as feed_jobs
+from delaycast.plans import ingest
 from delaycast.plans.ingest import DAILY_KEY, TRAIN_KEY, first_per_key, ingest_messages, publishable
 from delaycast.schemas import FEED_FIELDS
 from delaycast.sources.feed import snapshot_lines
@@ -200,3 +201,12 @@ def test_later_sightings_of_a_day_are_dropped_before_text_is_aggregated(spark):
     feed = spark.createDataFrame(polls, SCHEMA)
     kept = near_first_sighting(feed, DAILY_KEY).collect()
     assert sorted((r.poll_id, r.line_no) for r in kept) == [(p, i) for p in (0, 2, 4, 6) for i in range(9)]
+
+
+def test_publishing_aggregates_text_of_first_sightings_only(spark, scratch, monkeypatch):
+    polls = [(p, T1 + dt.timedelta(hours=p), D1, i, *run(str(i))) for p in range(8) for i in range(9)]
+    spark.createDataFrame(polls, SCHEMA).write.parquet(f"{scratch}/feed_rows.parquet")
+    spark.createDataFrame(REGIONS, "station string, region string").write.parquet(f"{scratch}/station_regions.parquet")
+    sizes, first_rows = [], ingest.first_rows
+    monkeypatch.setattr(ingest, "first_rows", lambda rows, *a: sizes.append(rows.count()) or first_rows(rows, *a))
+    assert ingest.feed_publish_topic(spark, scratch).count() == 9 and sizes == [9]
