@@ -28,12 +28,19 @@ from delaycast.streaming.ledger import COMPACT_EVERY, BatchTable
 
 TRAIN_KEY = ["numTreno"]
 DAILY_KEY = ["feed_day", "numTreno"]
+#: Up to so many partitions, a task writes the rows it deals out straight to files; for more, it holds them in memory.
+UNBUFFERED = 200
 
 
 def first_per_key(feed_rows: DataFrame, keys: list[str] = TRAIN_KEY) -> DataFrame:
-    """The first snapshot row of every key (rows without a train number skipped)."""
-    rows = feed_rows.filter(F.col("numTreno").isNotNull())
-    return first_rows(near_first_sighting(rows, keys), keys, FEED_FIELDS)
+    """The first snapshot row of every key (rows without a train number skipped).
+
+    Rows are dealt out by key before their text is sorted.  A task that reads a large part of
+    the feed would otherwise sort all first sightings of that part at once.
+    """
+    rows = near_first_sighting(feed_rows.filter(F.col("numTreno").isNotNull()), keys)
+    many = int(feed_rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > UNBUFFERED
+    return first_rows(rows.repartition(UNBUFFERED, *keys) if many else rows.repartition(*keys), keys, FEED_FIELDS)
 
 
 def messages_from_first_rows(

@@ -210,3 +210,20 @@ def test_publishing_aggregates_text_of_first_sightings_only(spark, scratch, monk
     sizes, first_rows = [], ingest.first_rows
     monkeypatch.setattr(ingest, "first_rows", lambda rows, *a: sizes.append(rows.count()) or first_rows(rows, *a))
     assert ingest.feed_publish_topic(spark, scratch).count() == 9 and sizes == [9]
+
+
+def test_rows_are_dealt_out_by_key_before_their_text_is_sorted(feed):
+    for keys in (TRAIN_KEY, DAILY_KEY):
+        plan = first_per_key(feed, keys)._jdf.queryExecution().executedPlan().toString()
+        first_sort = plan[plan.rindex("SortAggregate"):plan.rindex("Join")]
+        assert "Exchange hashpartitioning(" in first_sort
+
+
+def test_rows_are_dealt_out_without_holding_them(spark, feed):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        plan = first_per_key(feed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ", 200), REPARTITION_BY_NUM" in plan[plan.rindex("SortAggregate"):plan.rindex("Join")]
