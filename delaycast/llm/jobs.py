@@ -95,7 +95,7 @@ def near_duplicates_of_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a language model; a seventh of them is held out from training."""
     docs = read_table(spark, tables_dir, "documents")
-    found = suffix_tree.score_texts(docs, docs.filter(fold("doc_id", 7) != 2))
+    found = suffix_tree.score_texts(docs, fold("doc_id", 7) != 2)
     return found.withColumn("held_out", fold("doc_id", 7) == 2)
 
 

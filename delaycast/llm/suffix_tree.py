@@ -19,14 +19,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from delaycast.config import new_work_dir
 from delaycast.llm.shared import most_frequent, write_once
-from delaycast.llm.text import Words, split_words, text_slices
+from delaycast.llm.text import Words, mix, split_words, text_slices
 
 #: Letters of the longest context, and the symbol that closes a text.
 DEPTH, END = 6, 0x0A
@@ -48,7 +50,10 @@ def _columns(path: str, sort_by: str) -> dict[str, np.ndarray]:
     files, folder = pafs.FileSystem.from_uri(path)
     table = ds.dataset(folder, filesystem=files, format="parquet").to_table()
     order = np.argsort(table.column(sort_by).to_numpy())
-    return {x: table.column(x).to_numpy()[order] for x in table.column_names}
+    columns = {x: table.column(x).to_numpy()[order] for x in table.column_names}
+    del table
+    pa.default_memory_pool().release_unused()
+    return columns
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,16 +116,18 @@ class SuffixTree:
         return np.add.reduceat(self.letters(letters), np.flatnonzero(letters == 0x20)[:-1] + 1)
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Lower-cased (A-Z) words of all texts: ``hash``, ``word`` and ``n``."""
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Lower-cased (A-Z) words of all texts: ``hash``, ``word`` and ``n``, their number in ``trained`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
-            words = split_words(part.column(text))
-            value, first, times = np.unique(words.hashes(), return_index=True, return_counts=True)
+        for part in text_slices(batches, "text"):
+            words = split_words(part.column("text"))
+            value, first, row = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            trained = part.column("trained").to_numpy(zero_copy_only=False)[words.text_of]
+            times = np.bincount(row, trained, len(value)).astype(np.int64)
             yield pa.record_batch([pa.array(value.view(np.int64)), words.take(first).cast(pa.binary()), pa.array(times)], ["hash", "word", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "hash long, word binary, n long")
+    rows = rows.select("text", "trained").mapInArrow(count, "hash long, word binary, n long")
     return rows.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
@@ -191,49 +198,30 @@ def spelt_words(words: DataFrame, tree: SuffixTree) -> DataFrame:
     return write_once(words.mapInArrow(score, "hash long, n long, spelt double"), "words")
 
 
-def held_words(words: DataFrame, most: int = HELD_WORDS) -> str:
-    """Write the ``spelt_words`` that occur most often, up to ``most`` of them; returns the path."""
+def held_words(words: DataFrame, end: DataFrame, most: int = HELD_WORDS) -> str:
+    """Write the ``end`` and the ``spelt_words`` that occur most often, up to ``most`` of them; returns the path."""
     path = new_work_dir(words.sparkSession, "words")
-    most_frequent(words, most).write.parquet(path)
+    most_frequent(words, most).union(end).write.parquet(path)
     return path
 
 
-def _sequences(found: Words) -> pa.Array:
-    """The hashes of each text's words and of its end, as bytes."""
-    hashes = np.insert(found.hashes(), found.bounds[1:], np.uint64(STOP))
-    offsets = 8 * (found.bounds + np.arange(len(found.bounds)))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(hashes)])
-
-
-def _places(sequences: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """For each word of the ``_sequences``: its text's number, and the hashes of the word and of the ``WORDS`` before it."""
-    size = np.array([len(x) // 8 for x in sequences.to_pylist()], np.int64)
-    word = np.frombuffer(b"".join(sequences.to_pylist()), np.int64)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-    before = [np.where(place >= k, np.roll(word, k), START) for k in range(1, WORDS + 1)]
-    return np.repeat(np.arange(len(size)), size), [word, *before]
-
-
 #: A word and the words before it, the nearest first.
 _GRAM = [f"w{k}" for k in range(WORDS + 1)]
-_GRAM_TYPE = ", ".join(f"{x} long" for x in _GRAM)
 
 
-def _trained_places(docs: DataFrame, text: str) -> DataFrame:
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
-            yield pa.record_batch([pa.array(x) for x in _places(_sequences(split_words(part.column(text))))[1]], _GRAM)
+def _in_context(rows: DataFrame, context: list[str], few: bool = False) -> DataFrame:
+    """Add the ``chance`` of each row's word in its ``context``, from ``n`` and the ``shorter`` context's chance.
 
-    return docs.select(text).mapInArrow(places, _GRAM_TYPE)
-
-
-def _scored_places(scored: DataFrame) -> DataFrame:
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "words"):
-            text, words = _places(part.column("words"))
-            yield pa.record_batch([part.column("row").take(pa.array(text)), *(pa.array(x) for x in words)], ["row", *_GRAM])
-
-    return scored.select("row", "words").mapInArrow(places, f"row long, {_GRAM_TYPE}")
+    ``few`` says that there are few contexts, with many words each.
+    """
+    n = F.col("n")
+    seen = rows.filter("n > 0").dropna(subset=context).groupBy(*context).agg(
+        F.sum("n").alias("all"), F.count("*").alias("words"), F.sum(n * F.log(n / F.col("shorter"))).alias("gain")
+    )
+    kept = seen.filter(F.col("gain") - F.col("all") * F.log("all") > GAIN).drop("gain")
+    smoothed = (n + F.col("words") * F.col("shorter")) / (F.col("all") + F.col("words"))
+    rows = rows.join(F.broadcast(kept) if few else kept, context, "left")
+    return rows.withColumn("chance", F.coalesce(smoothed, "shorter")).drop("all", "words")
 
 
 def word_chances(trained: DataFrame, asked: DataFrame, alone: DataFrame) -> DataFrame:
@@ -241,79 +229,291 @@ def word_chances(trained: DataFrame, asked: DataFrame, alone: DataFrame) -> Data
 
     ``alone`` has the ``chance`` of every word (``w0``) without context.  The tree grows by one
     word of context at a time, and a context that isn't kept passes on what the shorter one predicts.
+    ``score_texts`` gives whole texts the same chances without a row for each word.
     """
     counted = trained.withColumn("n", F.lit(1)).union(asked.withColumn("n", F.lit(0)))
     counted = write_once(counted.groupBy(*_GRAM).agg(F.sum("n").alias("n")), "suffix-tree")
-    chances, n = alone, F.col("n")
+    chances = alone
     for depth in range(1, WORDS + 1):
         gram, context = _GRAM[:depth + 1], _GRAM[1:depth + 1]
         rows = counted if depth == WORDS else counted.groupBy(*gram).agg(F.sum("n").alias("n"))
         rows = write_once(rows.join(chances.withColumnRenamed("chance", "shorter"), gram[:-1]), "suffix-tree")
-        seen = rows.filter("n > 0").groupBy(*context).agg(
-            F.sum("n").alias("all"), F.count("*").alias("words"), F.sum(n * F.log(n / F.col("shorter"))).alias("gain")
-        )
-        kept = seen.filter(F.col("gain") - F.col("all") * F.log("all") > GAIN).drop("gain")
-        smoothed = (n + F.col("words") * F.col("shorter")) / (F.col("all") + F.col("words"))
-        chances = rows.join(kept, context, "left").select(*gram, F.coalesce(smoothed, "shorter").alias("chance"))
+        chances = _in_context(rows, context).select(*gram, "chance")
     return chances
 
 
-def score_texts(docs: DataFrame, trained_on: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+#: Bytes of text for each group of contexts, and training occurrences from which a word's contexts are spread over groups.
+GROUP_BYTES, SPREAD = 3 << 20, 1 << 20
+#: Places of words that a task handles at once.
+PLACES = 1 << 20
+#: Sums of logarithms are kept as whole numbers of this size: they compress well, and their order doesn't matter.
+_STEP = 2.0**-24
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed with their bytes of equal weight side by side."""
+    numbers = np.stack(columns).astype("<i8", copy=False)
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, columns: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, columns * size * 8, "zstd"), np.uint8).reshape(columns, 8, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+
+
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of two numbers in order."""
+    return mix(mix(a.view(np.uint64)) + b.view(np.uint64)).view(np.int64)
+
+
+def _whole(sums: np.ndarray) -> np.ndarray:
+    return np.rint(sums / _STEP).astype(np.int64)
+
+
+def _grow(context: np.ndarray, gram: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of each gram's word in its context, as ``_in_context`` has it; a gram's rows are added up."""
+    _, first, row = np.unique(gram, return_index=True, return_inverse=True)
+    n, shorter = np.bincount(row, n, len(first)), shorter[first]
+    kinds, of = np.unique(context[first], return_inverse=True)
+    total, words = (np.bincount(of, x, len(kinds)) for x in (n, n > 0))
+    gain = np.bincount(of, n * np.log(np.maximum(n, 1) / shorter), len(kinds)) - total * np.log(np.maximum(total, 1))
+    total, words = total[of], words[of]
+    return np.where(gain[of] > GAIN, (n + words * shorter) / np.maximum(total + words, 1), shorter)[row]
+
+
+@lru_cache(1)
+def _held(path: str) -> dict[str, np.ndarray]:
+    """In a task, the held words: ``code`` of each sorted ``hash``, from 1 by frequency; ``n`` and ``spelt`` of each code."""
+    table = _columns(path, "hash")
+    _columns.cache_clear()  # words are spelt by now: the task needs no letters any more
+    order = np.argsort(-table["n"], kind="stable")
+    code = np.empty(len(order), np.int32)
+    code[order] = np.arange(1, len(order) + 1)
+    return {"hash": table["hash"], "code": code, "n": np.append(0, table["n"][order]), "spelt": np.append(0.0, table["spelt"][order])}
+
+
+@dataclass
+class ContextGroups:
+    """Scores the words of texts in groups by the word before them, so that each group has its contexts whole.
+
+    Places of words travel packed, a run of texts at a time, and so do the sums that come back.
+    A word is known by its rank among the held ones, else by its hash.  What a group can't know
+    by itself is joined to it: the counts of words that aren't held, and, as very frequent
+    words' contexts are spread over groups by the word before, what such a word alone predicts.
+    """
+
+    held: str
+    tokens: int
+    distinct: int
+    count: int
+
+    def _share(self, n: np.ndarray | Column, letters: np.ndarray | Column) -> np.ndarray | Column:
+        """Chance of a word without context, from its count and the probability of its letters."""
+        return (n + letters * max(self.distinct, 1) + _LEAST) / max(self.tokens + self.distinct, 1)
+
+    def _spread(self, words: np.ndarray) -> np.ndarray:
+        """Which words' contexts are spread over groups."""
+        return (words > 0) & (words <= np.count_nonzero(_held(self.held)["n"] > SPREAD))
+
+    def _places(self, hashes: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each word of texts of a ``size``: its text's number, its code, those of the two before it, and its group."""
+        held = _held(self.held)
+        at, known = _find(held["hash"], hashes)
+        word = np.where(known, held["code"][at], hashes)
+        place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
+        last, older = (np.where(place >= k, np.roll(word, k), START) for k in (1, 2))
+        del at, known, place
+        group = _pair(last, np.where(self._spread(last), older, START)).view(np.uint64) % np.uint64(self.count)
+        return np.repeat(np.arange(len(size)), size), word, last, older, group.astype(np.min_scalar_type(self.count))
+
+    def _packed(self, parts: list[tuple], run: int) -> Iterator[pa.RecordBatch]:
+        """A run of texts: a row with its keys and what held words add to their scores, and one for each group."""
+        hashes, size, trained, asked = (np.concatenate(x) for x in list(zip(*parts))[:4])
+        text, word, last, older, group = self._places(hashes, size)
+        n = _held(self.held)["n"]
+        n = n[np.where((word > 0) & (word < len(n)), word, 0)]
+        base, seen = (np.bincount(text, x, len(size)) for x in (np.log10(n + 1), n > 0))
+        order = np.argsort(group, kind="stable")
+        places = [x[order] for x in (word, last, older, 2 * text + trained[text])]
+        del text, word, last, older, hashes, n
+        edges = np.append(0, np.cumsum(np.bincount(group, minlength=self.count)))
+        own = np.flatnonzero(np.diff(edges))
+        packed = [_pack(size, seen.astype(np.int64), _whole(base), asked)]
+        for start, stop in zip(edges[own], edges[own + 1]):
+            *part, text = (x[start:stop] for x in places)
+            packed.append(_pack(*part, np.diff(text, prepend=0)))
+        keys = pa.concat_arrays([x[4] for x in parts])
+        none = pa.nulls(len(own), pa.list_(keys.type))
+        keys = pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys).cast(none.type), none])
+        sizes = np.append(len(size), np.diff(edges)[own])
+        columns = [pa.array(np.append(run % self.count, own)), pa.array(np.full(len(sizes), run)), keys, pa.array(sizes), pa.array(packed, pa.binary())]
+        yield pa.record_batch(columns, ["group", "run", "keys", "size", "data"])
+
+    def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, parts, places = TaskContext.get().partitionId() << 32, [], 0
+        for part in text_slices(batches, "text"):
+            hashes, size = _hashes(split_words(part.column("text")))
+            flags = (part.column(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in ("trained", "asked"))
+            parts.append((hashes, size, *flags, part.column("key")))
+            places += len(hashes)
+            if places >= PLACES:
+                yield from self._packed(parts, run)
+                run, parts, places = run + 1, [], 0
+        if parts:
+            yield from self._packed(parts, run)
+
+    def _unknown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words that aren't held or follow a spread word, with the groups that ask for them."""
+        held = _held(self.held)
+        for part in text_slices(batches, "text"):
+            hashes, size = _hashes(split_words(part.column("text")))
+            text, word, last, _, group = self._places(hashes, size)
+            spread, rare = self._spread(last), (word <= 0) | (word >= len(held["n"]))
+            trained = part.column("trained").to_numpy(zero_copy_only=False)[text]
+            asked = np.flatnonzero(spread | rare)
+            key = np.where(spread, _pair(last, word), word)[asked]
+            _, first, row = np.unique(_pair(key, group[asked].astype(np.int64)), return_index=True, return_inverse=True)
+            n = np.bincount(row, trained[asked], len(first)).astype(np.int64)
+            key, at = key[first], asked[first]
+            last = pa.array(last[at], mask=~spread[at])
+            columns = [pa.array(key), pa.array(hashes[at]), last, pa.array(n), pa.array(group[at].astype(np.int64))]
+            yield pa.record_batch(columns, ["key", "hash", "w1", "n", "group"])
+
+    def _joined(self, rows: DataFrame, words: DataFrame) -> DataFrame:
+        """For each group, what it can't know by itself: ``key``, the word's count ``alone``, and its ``chance``."""
+        asked = rows.select("text", "trained").mapInArrow(self._unknown, "key long, hash long, w1 long, n long, group long")
+        asked = asked.groupBy("key", "hash", "w1").agg(F.sum("n").alias("n"), F.collect_set("group").alias("groups"))
+        asked = asked.join(words.withColumnRenamed("n", "alone"), "hash")
+        asked = asked.withColumn("shorter", self._share(F.col("alone"), F.pow(F.lit(10.0), F.col("spelt"))))
+        asked = write_once(asked.drop("hash", "spelt"), "words")
+        return _in_context(asked, ["w1"], few=True).select(F.explode("groups").alias("group"), "key", "alone", "chance")
+
+    def _scored(self, places: pa.Table, joined: pa.Table) -> pa.Table:
+        """Score the places of a group; returns sums for each text of each run."""
+        whole = places.filter(pc.is_valid(places["keys"]))
+        places = places.filter(pc.is_null(places["keys"]))
+        sizes, data = places["size"].to_numpy(), places["data"].to_pylist()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PLACES, prepend=-1))
+        parts = [slice(a, b) for a, b in zip(cuts, np.append(cuts[1:], len(sizes)))]
+
+        def unpack(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            found = [_unpack(x, 4, n) for x, n in zip(data[part], sizes[part])]
+            text = np.concatenate([np.cumsum(x[3]) for x in found])
+            found = np.concatenate([x[:3] for x in found], 1)
+            return _pair(_pair(found[1], found[2]), found[0]), found, text
+
+        counted, found_once = [], None
+        for part in parts:
+            gram, found, text = unpack(part)
+            gram, first, row = np.unique(gram, return_index=True, return_inverse=True)
+            counted.append((gram, np.bincount(row, text & 1, len(gram)), *found[:, first]))
+            found_once = (row, text) if len(parts) == 1 else None
+        if not counted:
+            return whole.drop_columns("group")
+        gram, n, word, last, older = (np.concatenate(x) for x in zip(*counted))
+        if len(counted) > 1:
+            gram, first, row = np.unique(gram, return_index=True, return_inverse=True)
+            n, word, last, older = np.bincount(row, n, len(gram)), word[first], last[first], older[first]
+        chance, alone = self._chances(gram, n, word, last, older, joined)
+        values = np.stack([np.log10(chance + _LEAST), np.log10(alone + 1), alone > 0])
+        packed, texts = [], []
+        for part in parts:
+            if found_once:
+                row, text = found_once
+            else:
+                asked, _, text = unpack(part)
+                row = np.searchsorted(gram, asked)
+            ends = np.cumsum(sizes[part])
+            new = np.diff(text, prepend=-1) != 0
+            new[ends[:-1]] = True
+            starts = np.flatnonzero(new)
+            *logs, known = np.add.reduceat(values[:, row], starts, 1)
+            sums = np.stack([*map(_whole, logs), known.astype(np.int64)])
+            edges = np.searchsorted(starts, np.append(0, ends))
+            for a, b in zip(edges, edges[1:]):
+                packed.append(_pack(np.diff(text[starts[a:b]] >> 1, prepend=0), *sums[:, a:b]))
+                texts.append(b - a)
+        places = places.set_column(places.schema.get_field_index("size"), "size", pa.array(texts, pa.int64()))
+        places = places.set_column(places.schema.get_field_index("data"), "data", pa.array(packed, places.schema.field("data").type))
+        return pa.concat_tables([whole, places]).drop_columns("group")
+
+    def _chances(
+        self, gram: np.ndarray, n: np.ndarray, word: np.ndarray, last: np.ndarray, older: np.ndarray, joined: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each gram's word in its longest kept context, and the counts of words that aren't held (else 0)."""
+        held, spread = _held(self.held), self._spread(last)
+        rare = (word <= 0) | (word >= len(held["n"]))
+        code = np.where(rare, 0, word)
+        chance, alone = self._share(held["n"][code], 10 ** held["spelt"][code]), np.zeros(len(word), np.int64)
+        order = np.argsort(joined["key"].to_numpy())
+        keys, counts, chances = (joined[x].to_numpy()[order] for x in ("key", "alone", "chance"))
+        asked = np.flatnonzero(rare | spread)
+        at = np.searchsorted(keys, np.where(spread, _pair(last, word), word)[asked])
+        chance[asked] = chances[at]
+        alone[asked] = np.where(rare[asked], counts[at], 0)
+        near = ~spread
+        chance[near] = _grow(last[near], _pair(last, word)[near], n[near], chance[near])
+        return _grow(_pair(last, older), gram, n, chance), alone
+
+    def score(self, rows: DataFrame, words: DataFrame) -> DataFrame:
+        """Score ``asked`` rows: ``key``, ``n_tokens``, ``n_known``, ``base`` (sum of log10 of counts plus one) and ``score``."""
+        kind = rows.schema["key"].dataType.simpleString()
+        run = f"run long, keys array<{kind}>, size long, data binary"
+
+        def scored(places: pa.Table, joined: pa.Table) -> pa.Table:
+            return self._scored(places, joined)
+
+        places = rows.mapInArrow(self._runs, f"group long, {run}").groupBy("group")
+        sums = places.cogroup(self._joined(rows, words).groupBy("group")).applyInArrow(scored, run)
+        return sums.groupBy("run").applyInArrow(_added, f"key {kind}, n_tokens long, n_known long, base double, score double")
+
+
+def _added(parts: pa.Table) -> pa.Table:
+    """Add up the sums of a run's texts."""
+    whole = parts.filter(pc.is_valid(parts["keys"]))
+    count = whole["size"][0].as_py()
+    size, known, base, asked = _unpack(whole["data"][0].as_py(), 4, count)
+    sums = np.stack([np.zeros(count, np.int64), base, known])
+    others = parts.filter(pc.is_null(parts["keys"]))
+    for data, texts in zip(others["data"].to_pylist(), others["size"].to_pylist()):
+        text, *more = _unpack(data, 4, texts)
+        sums[:, np.cumsum(text)] += np.stack(more)
+    columns = [pc.list_flatten(whole["keys"]), size, sums[2], sums[1] * _STEP, sums[0] * _STEP]
+    return pa.table(columns, ["key", "n_tokens", "n_known", "base", "score"]).filter(pa.array(asked > 0))
+
+
+def _hashes(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and of its end, and how many each text has."""
+    return np.insert(found.hashes().view(np.int64), found.bounds[1:], STOP), np.diff(found.bounds) + 1
+
+
+def score_texts(docs: DataFrame, trained_on: DataFrame | Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score each text with a tree and with single-word counts, both learned from ``trained_on``.
 
+    That is a table of texts, or a condition that says which of ``docs`` to learn from; with
+    a condition, each text is read once for both.
+
     Returns ``key``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability by word counts plus
     one) and ``score`` (by the tree).  A null or empty text is its end alone.  Repeated
     and null keys stay as they are.
     """
-    words = write_once(word_counts(trained_on, text), "words")
-    texts = trained_on.count()
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    tokens, distinct = totals.n + texts, totals.words + (texts > 0)
-    tree = build_tree(words, texts)
+    yes, no = F.lit(True), F.lit(False)
+    if isinstance(trained_on, DataFrame):
+        none = F.lit(None).cast(docs.schema[key].dataType)
+        rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), no.alias("trained"), yes.alias("asked"))
+        rows = rows.union(trained_on.select(none, text, yes, no))
+    else:
+        rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(trained_on, no).alias("trained"), yes.alias("asked"))
+    words = write_once(word_counts(rows), "words")
+    size = rows.agg(F.count_if("trained").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("words")).first()
+    tokens, distinct = totals.n + size.texts, totals.words + (size.texts > 0)
+    tree = build_tree(words.filter("n > 0"), size.texts)
     words = spelt_words(words, tree)
-    held = held_words(words)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _columns(held, "hash")
-        for part in text_slices(batches, text):
-            found: Words = split_words(part.column(text))
-            value, first, word = np.unique(found.hashes(), return_index=True, return_inverse=True)
-            value = value.view(np.int64)
-            at, known = _find(table["hash"], value)
-            n, spelt = np.zeros(len(value)), np.zeros(len(value))
-            n[known] = table["n"][at[known]]
-            spelt[~known] = tree.words(found.take(first[~known]).to_pylist())
-            rare = ~known[word]
-            size, sums = part.num_rows, [known * np.log10(n + 1), known]
-            base, seen = (np.bincount(found.text_of, x[word], size) for x in sums)
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(found.text_of[rare], minlength=size))])
-            pairs = pa.StructArray.from_arrays([pa.array(x[word[rare]]) for x in (value, spelt)], ["hash", "spelt"])
-            others = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pairs)
-            count = pa.array(np.diff(found.bounds) + 1)
-            columns = [part.column(key), count, pa.array(seen.astype(np.int64)), pa.array(base), others, _sequences(found)]
-            yield pa.record_batch(columns, [key, "n_tokens", "seen", "base", "others", "words"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, n_tokens long, seen long, base double, others array<struct<hash: long, spelt: double>>, words binary"
-    scored = docs.select(key, text).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
-    scored = write_once(scored, "scores")
-    # words that tasks don't hold get their counts from the whole table
-    rare = scored.select("row", F.inline("others"))
-    others = rare.join(words.select("hash", "n"), "hash", "left").na.fill(0, ["n"])
-    others = others.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum((F.col("n") > 0).cast("int")).alias("more_seen"))
-
-    new = rare.groupBy("hash").agg(F.lit(0).cast("long").alias("n"), F.first("spelt").alias("spelt")).join(words, "hash", "left_anti")
-    end = docs.sparkSession.createDataFrame([(STOP, texts, float(np.log10(max(texts, 1) / max(tokens, 1))))], words.schema)
-    share = (F.col("n") + max(distinct, 1) * F.pow(F.lit(10.0), F.col("spelt")) + _LEAST) / max(tokens + distinct, 1)
-    alone = words.union(new).union(end).select(F.col("hash").alias("w0"), share.alias("chance"))
-    places = _scored_places(scored)
-    chances = word_chances(_trained_places(trained_on, text), places.drop("row"), alone)
-    by_tree = places.join(chances, _GRAM).groupBy("row").agg(F.sum(F.log10(F.col("chance") + _LEAST)).alias("score"))
-
-    none = F.lit(0)
-    base = F.col("base") + F.coalesce("more_base", none) + F.log10(F.lit(texts + 1)) - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
-    return scored.join(others, "row", "left").join(by_tree, "row").select(
-        key, "n_tokens", (F.col("seen") + F.coalesce("more_seen", none) + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
-    )
+    end = docs.sparkSession.createDataFrame([(STOP, size.texts, float(np.log10(max(size.texts, 1) / max(tokens, 1))))], words.schema)
+    groups = ContextGroups(held_words(words, end), tokens, distinct, 1 + size.bytes // GROUP_BYTES)
+    found = groups.score(rows, words.union(end)).withColumnRenamed("key", key)
+    base = F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
+    return found.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from delaycast.llm import bpe, fingerprints, mixing, near_duplicates, perfect_hash, suffix_tree, token_files, top_k
@@ -188,6 +189,35 @@ def test_contexts_are_judged_by_their_longest_kept_shorter_one(spark):
     assert found[10, 5, 6] == pytest.approx(20.5 / 21) and found[11, 5, 6] == pytest.approx(0.5 / 21) and found[10, 5, 8] == 0.5
 
 
+@pytest.mark.parametrize("places,spread,held", [(1 << 20, 1 << 20, 1 << 20), (50, 9, 1 << 20), (70, 9, 12)])
+def test_whole_texts_get_the_chances_of_their_words(spark, monkeypatch, places, spread, held):
+    """However places are grouped, a text's score is the sum over its words in context; the texts are made up."""
+    pick = random.Random(5)
+    stock = ["the"] * 9 + ["of"] * 5 + [f"w{i}" for i in range(30)]
+    texts = [" ".join(pick.choices(stock, k=pick.randint(0, 40))) for _ in range(60)] + ["the " * 90, "new the newer of", None]
+    docs = spark.createDataFrame([(i // 2, x) for i, x in enumerate(texts)], "doc_id long, text string").repartition(2)
+    for name, value in {"PLACES": places, "SPREAD": spread, "GROUP_BYTES": 40 * places}.items():
+        monkeypatch.setattr(suffix_tree, name, value)
+    monkeypatch.setattr(suffix_tree.held_words, "__defaults__", (held,))
+    found = suffix_tree.score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+
+    learned = [words(x) for i, x in enumerate(texts) if i // 2 % 3]
+    count = Counter(w for x in learned for w in [*x, "\n"])
+    total = sum(count.values()) + len(count)
+    kinds = sorted({w for x in texts for w in words(x)} | {"\n"})
+    made = [(i, bytearray(w.encode()), count[w]) for i, w in enumerate(kinds) if count[w] and w != "\n"]
+    tree = suffix_tree.build_tree(spark.createDataFrame(made, "hash long, word binary, n long"), len(learned))
+    spelt = dict(zip(kinds, (10 ** tree.words([w.encode() for w in kinds])).tolist())) | {"\n": len(learned) / sum(count.values())}
+    gram = "w0 string, w1 string, w2 string"
+    places_of = [[(w, *before) for w, *before in zip([*x, "\n"], ["", *x], ["", "", *x])] for x in map(words, texts)]
+    alone = spark.createDataFrame([(w, (count[w] + len(count) * spelt[w]) / total) for w in kinds], "w0 string, chance double")
+    trained, asked = (spark.createDataFrame([g for i, x in enumerate(places_of) if i // 2 % 3 or every for g in x], gram) for every in (0, 1))
+    chance = {(x.w0, x.w1, x.w2): x.chance for x in suffix_tree.word_chances(trained, asked, alone).collect()}
+    expected = sorted((i // 2, len(x), sum(count[g[0]] > 0 for g in x), sum(math.log10(chance[g]) for g in x)) for i, x in enumerate(places_of))
+    for x, (key, size, known, score) in zip(sorted(found, key=lambda x: (x.doc_id, x.n_tokens, x.n_known, x.score)), expected, strict=True):
+        assert (x.doc_id, x.n_tokens, x.n_known) == (key, size, known) and x.score == pytest.approx(score)
+
+
 def test_letters_that_tell_only_together_are_kept(spark):
     """What follows "b" is about as frequent anywhere, but "ab" is followed by "x" alone."""
     made = [("abx", 2), ("cbe", 4), ("e" * 100 + "x" * 14, 1)]
