@@ -40,6 +40,8 @@ GAIN = 4.0
 UNSEEN = 0xFF
 #: Frequent words whose counts each task holds; the others are joined.
 HELD_WORDS = 1 << 20
+#: Bytes of different words that a task gathers before it passes on their counts.
+WORD_BYTES = 1 << 24
 #: Added to probabilities that may be too small for a number.
 _LEAST = 1e-300
 
@@ -64,6 +66,17 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct value, in the values' order, and for each place the number of its value."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    row = np.empty(len(values), np.int64)
+    row[order] = np.cumsum(new) - 1
+    return order[new], row
+
+
 def _contexts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each letter of spaced words, the ``DEPTH`` letters before it as a number, and how many are of its word."""
     context = np.zeros(len(letters), np.int64)
@@ -116,19 +129,54 @@ class SuffixTree:
         return np.add.reduceat(self.letters(letters), np.flatnonzero(letters == 0x20)[:-1] + 1)
 
 
-def word_counts(rows: DataFrame) -> DataFrame:
-    """Lower-cased (A-Z) words of all texts: ``hash``, ``word`` and ``n``, their number in ``trained`` ones."""
+def word_counts(rows: DataFrame, count: int) -> DataFrame:
+    """Lower-cased (A-Z) words of all texts: ``hash``, ``word`` and ``n``, their number in ``trained`` ones.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Words travel packed, in ``count`` groups by hash.
+    """
+
+    def packed(parts: list[tuple]) -> pa.RecordBatch:
+        hashes, words, n = zip(*parts)
+        hashes = np.concatenate(hashes)
+        first, row = _distinct(hashes)
+        group = hashes[first] % count
+        order = np.argsort(group, kind="stable")
+        own, starts = np.unique(group[order], return_index=True)
+        edges = np.append(starts, len(order))
+        words = pa.concat_arrays(words).take(pa.array(first[order]))
+        words = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), words), b" ")
+        sizes, n = pc.binary_length(words), np.bincount(row, np.concatenate(n), len(first)).astype(np.int64)[order]
+        words = [pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in words]
+        times = [_pack(n[a:b]) for a, b in zip(edges, edges[1:])]
+        columns = [pa.array(own), pa.array(np.diff(edges)), pa.array(times, pa.binary()), sizes.cast(pa.int64()), pa.array(words, pa.binary())]
+        return pa.record_batch(columns, ["group", "size", "n", "bytes", "words"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
         for part in text_slices(batches, "text"):
             words = split_words(part.column("text"))
-            value, first, row = np.unique(words.hashes(), return_index=True, return_inverse=True)
             trained = part.column("trained").to_numpy(zero_copy_only=False)[words.text_of]
-            times = np.bincount(row, trained, len(value)).astype(np.int64)
-            yield pa.record_batch([pa.array(value.view(np.int64)), words.take(first).cast(pa.binary()), pa.array(times)], ["hash", "word", "n"])
+            hashes = words.hashes().view(np.int64)
+            first, row = _distinct(hashes)
+            parts.append((hashes[first], words.take(first).cast(pa.binary()), np.bincount(row, trained, len(first))))
+            size += parts[-1][1].nbytes
+            if size >= WORD_BYTES:
+                yield packed(parts)
+                parts, size = [], 0
+        if parts:
+            yield packed(parts)
 
-    rows = rows.select("text", "trained").mapInArrow(count, "hash long, word binary, n long")
-    return rows.groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
+    def added(parts: pa.Table) -> pa.Table:
+        n = np.concatenate([_unpack(x, 1, size)[0] for x, size in zip(parts["n"].to_pylist(), parts["size"].to_pylist())])
+        texts = [pa.decompress(x, size, "zstd", asbytes=True) for x, size in zip(parts["words"].to_pylist(), parts["bytes"].to_pylist())]
+        words = split_words(pa.array(texts, pa.large_binary()))
+        hashes = words.hashes().view(np.int64)
+        first, row = _distinct(hashes)
+        n = np.bincount(row, n, len(first)).astype(np.int64)
+        return pa.table([pa.array(hashes[first]), words.take(first).cast(pa.binary()), pa.array(n)], ["hash", "word", "n"])
+
+    rows = rows.select("text", "trained").mapInArrow(counted, "group long, size long, n binary, bytes long, words binary")
+    return rows.groupBy("group").applyInArrow(added, "hash long, word binary, n long")
 
 
 def _letter_counts(words: DataFrame, texts: int) -> DataFrame:
@@ -209,18 +257,15 @@ def held_words(words: DataFrame, end: DataFrame, most: int = HELD_WORDS) -> str:
 _GRAM = [f"w{k}" for k in range(WORDS + 1)]
 
 
-def _in_context(rows: DataFrame, context: list[str], few: bool = False) -> DataFrame:
-    """Add the ``chance`` of each row's word in its ``context``, from ``n`` and the ``shorter`` context's chance.
-
-    ``few`` says that there are few contexts, with many words each.
-    """
+def _in_context(rows: DataFrame, context: list[str]) -> DataFrame:
+    """Add the ``chance`` of each row's word in its ``context``, from ``n`` and the ``shorter`` context's chance."""
     n = F.col("n")
     seen = rows.filter("n > 0").dropna(subset=context).groupBy(*context).agg(
         F.sum("n").alias("all"), F.count("*").alias("words"), F.sum(n * F.log(n / F.col("shorter"))).alias("gain")
     )
     kept = seen.filter(F.col("gain") - F.col("all") * F.log("all") > GAIN).drop("gain")
     smoothed = (n + F.col("words") * F.col("shorter")) / (F.col("all") + F.col("words"))
-    rows = rows.join(F.broadcast(kept) if few else kept, context, "left")
+    rows = rows.join(kept, context, "left")
     return rows.withColumn("chance", F.coalesce(smoothed, "shorter")).drop("all", "words")
 
 
@@ -245,7 +290,7 @@ def word_chances(trained: DataFrame, asked: DataFrame, alone: DataFrame) -> Data
 #: Bytes of text for each group of contexts, and training occurrences from which a word's contexts are spread over groups.
 GROUP_BYTES, SPREAD = 3 << 20, 1 << 20
 #: Places of words that a task handles at once.
-PLACES = 1 << 20
+PLACES = 1 << 19
 #: Sums of logarithms are kept as whole numbers of this size: they compress well, and their order doesn't matter.
 _STEP = 2.0**-24
 
@@ -271,26 +316,37 @@ def _whole(sums: np.ndarray) -> np.ndarray:
     return np.rint(sums / _STEP).astype(np.int64)
 
 
-def _grow(context: np.ndarray, gram: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chance of each gram's word in its context, as ``_in_context`` has it; a gram's rows are added up."""
-    _, first, row = np.unique(gram, return_index=True, return_inverse=True)
-    n, shorter = np.bincount(row, n, len(first)), shorter[first]
-    kinds, of = np.unique(context[first], return_inverse=True)
-    total, words = (np.bincount(of, x, len(kinds)) for x in (n, n > 0))
-    gain = np.bincount(of, n * np.log(np.maximum(n, 1) / shorter), len(kinds)) - total * np.log(np.maximum(total, 1))
+def _smooth(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Chance of each word in its context, as ``_in_context`` has it; a context has each word once."""
+    first, of = _distinct(context)
+    total, words = (np.bincount(of, x, len(first)) for x in (n, n > 0))
+    gain = np.bincount(of, n * np.log(np.maximum(n, 1) / shorter), len(first)) - total * np.log(np.maximum(total, 1))
     total, words = total[of], words[of]
-    return np.where(gain[of] > GAIN, (n + words * shorter) / np.maximum(total + words, 1), shorter)[row]
+    return np.where(gain[of] > GAIN, (n + words * shorter) / np.maximum(total + words, 1), shorter)
+
+
+#: Slots in which tasks look up held words.
+_SLOTS = 1 << 22
 
 
 @lru_cache(1)
 def _held(path: str) -> dict[str, np.ndarray]:
-    """In a task, the held words: ``code`` of each sorted ``hash``, from 1 by frequency; ``n`` and ``spelt`` of each code."""
+    """In a task, the held words by their codes, from 1 by frequency: ``hash``, ``n`` and the chance of their ``letters``.
+
+    ``slots`` has the code of the most frequent word for each end of a hash; ``others`` are the hashes
+    of the words that it has no place for, and ``codes`` theirs.
+    """
+    _held.cache_clear()
     table = _columns(path, "hash")
     _columns.cache_clear()  # words are spelt by now: the task needs no letters any more
     order = np.argsort(-table["n"], kind="stable")
-    code = np.empty(len(order), np.int32)
-    code[order] = np.arange(1, len(order) + 1)
-    return {"hash": table["hash"], "code": code, "n": np.append(0, table["n"][order]), "spelt": np.append(0.0, table["spelt"][order])}
+    hashes = np.append(START, table["hash"][order])
+    slots = np.zeros(_SLOTS, np.int32)
+    slots[hashes[:0:-1] & _SLOTS - 1] = np.arange(len(order), 0, -1)
+    codes = np.flatnonzero(slots[hashes & _SLOTS - 1] != np.arange(len(hashes)))
+    codes = codes[np.argsort(hashes[codes])]
+    letters = np.append(1.0, 10 ** table["spelt"][order])
+    return {"hash": hashes, "n": np.append(0, table["n"][order]), "letters": letters, "slots": slots, "others": hashes[codes], "codes": codes}
 
 
 @dataclass
@@ -299,136 +355,199 @@ class ContextGroups:
 
     Places of words travel packed, a run of texts at a time, and so do the sums that come back.
     A word is known by its rank among the held ones, else by its hash.  What a group can't know
-    by itself is joined to it: the counts of words that aren't held, and, as very frequent
-    words' contexts are spread over groups by the word before, what such a word alone predicts.
+    by itself is sent to it: the counts of words that aren't held, and, as the contexts of words with
+    more than ``spread`` occurrences are spread over groups by the word before, how often a word
+    follows such a one anywhere.  A task handles ``places`` of words at once.
     """
 
     held: str
     tokens: int
     distinct: int
     count: int
+    spread: int
+    places: int
 
-    def _share(self, n: np.ndarray | Column, letters: np.ndarray | Column) -> np.ndarray | Column:
+    def _share(self, n: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """Chance of a word without context, from its count and the probability of its letters."""
         return (n + letters * max(self.distinct, 1) + _LEAST) / max(self.tokens + self.distinct, 1)
 
+    def _coded(self, hashes: np.ndarray) -> np.ndarray:
+        """The codes of held words, and the hashes of others."""
+        held = _held(self.held)
+        word = held["slots"][hashes & _SLOTS - 1].astype(np.int64)
+        missed = np.flatnonzero(held["hash"][word] != hashes)
+        at, known = _find(held["others"], hashes[missed])
+        word[missed] = hashes[missed]
+        word[missed[known]] = held["codes"][at[known]]
+        return word
+
+    def _rare(self, words: np.ndarray) -> np.ndarray:
+        """Which words aren't held."""
+        return (words <= 0) | (words >= len(_held(self.held)["n"]))
+
     def _spread(self, words: np.ndarray) -> np.ndarray:
         """Which words' contexts are spread over groups."""
-        return (words > 0) & (words <= np.count_nonzero(_held(self.held)["n"] > SPREAD))
+        return (words > 0) & (words <= np.count_nonzero(_held(self.held)["n"] > self.spread))
 
     def _places(self, hashes: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each word of texts of a ``size``: its text's number, its code, those of the two before it, and its group."""
-        held = _held(self.held)
-        at, known = _find(held["hash"], hashes)
-        word = np.where(known, held["code"][at], hashes)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-        last, older = (np.where(place >= k, np.roll(word, k), START) for k in (1, 2))
-        del at, known, place
+        """For each word of texts of a ``size``: its code, those of the two before it, and its group."""
+        word = self._coded(hashes)
+        last, older = np.full(len(word), START), np.full(len(word), START)
+        last[1:], older[2:] = word[:-1], word[:-2]
+        starts = np.cumsum(size) - size
+        last[starts], older[starts], older[starts[size > 1] + 1] = START, START, START
         group = _pair(last, np.where(self._spread(last), older, START)).view(np.uint64) % np.uint64(self.count)
-        return np.repeat(np.arange(len(size)), size), word, last, older, group.astype(np.min_scalar_type(self.count))
+        return word, last, older, group.astype(np.min_scalar_type(self.count))
 
-    def _packed(self, parts: list[tuple], run: int) -> Iterator[pa.RecordBatch]:
+    def _packed(self, parts: list[tuple], run: int) -> pa.RecordBatch:
         """A run of texts: a row with its keys and what held words add to their scores, and one for each group."""
-        hashes, size, trained, asked = (np.concatenate(x) for x in list(zip(*parts))[:4])
-        text, word, last, older, group = self._places(hashes, size)
-        n = _held(self.held)["n"]
-        n = n[np.where((word > 0) & (word < len(n)), word, 0)]
-        base, seen = (np.bincount(text, x, len(size)) for x in (np.log10(n + 1), n > 0))
+        keys, *parts = zip(*parts)
+        size, trained, asked, seen, base = (np.concatenate(parts.pop(0)) for _ in range(5))
+        group = np.concatenate(parts.pop())
         order = np.argsort(group, kind="stable")
-        places = [x[order] for x in (word, last, older, 2 * text + trained[text])]
-        del text, word, last, older, hashes, n
         edges = np.append(0, np.cumsum(np.bincount(group, minlength=self.count)))
+        places = [np.concatenate(parts.pop(0))[order] for _ in range(3)]
+        text = np.repeat(np.arange(len(size)), size)[order]
         own = np.flatnonzero(np.diff(edges))
-        packed = [_pack(size, seen.astype(np.int64), _whole(base), asked)]
+        packed = [_pack(size, seen, base, asked)]
         for start, stop in zip(edges[own], edges[own + 1]):
-            *part, text = (x[start:stop] for x in places)
-            packed.append(_pack(*part, np.diff(text, prepend=0)))
-        keys = pa.concat_arrays([x[4] for x in parts])
+            at = 2 * text[start:stop] + trained[text[start:stop]]
+            packed.append(_pack(*(x[start:stop] for x in places), np.diff(at, prepend=0)))
+        keys = pa.concat_arrays(keys)
         none = pa.nulls(len(own), pa.list_(keys.type))
         keys = pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys).cast(none.type), none])
         sizes = np.append(len(size), np.diff(edges)[own])
         columns = [pa.array(np.append(run % self.count, own)), pa.array(np.full(len(sizes), run)), keys, pa.array(sizes), pa.array(packed, pa.binary())]
-        yield pa.record_batch(columns, ["group", "run", "keys", "size", "data"])
+        return pa.record_batch(columns, ["group", "run", "keys", "size", "data"])
 
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = _held(self.held)["n"]
+        logs = np.log10(n + 1)
+        pa.default_memory_pool().release_unused()
         run, parts, places = TaskContext.get().partitionId() << 32, [], 0
         for part in text_slices(batches, "text"):
             hashes, size = _hashes(split_words(part.column("text")))
+            found = self._places(hashes, size)
+            text, code = np.repeat(np.arange(len(size)), size), np.where(self._rare(found[0]), 0, found[0])
+            seen, base = (np.bincount(text, x[code], len(size)) for x in (n > 0, logs))
             flags = (part.column(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in ("trained", "asked"))
-            parts.append((hashes, size, *flags, part.column("key")))
+            parts.append((part.column("key"), size, *flags, seen.astype(np.int64), _whole(base), *found))
             places += len(hashes)
-            if places >= PLACES:
-                yield from self._packed(parts, run)
+            if places >= self.places:
+                yield self._packed(parts, run)
                 run, parts, places = run + 1, [], 0
         if parts:
-            yield from self._packed(parts, run)
+            yield self._packed(parts, run)
 
-    def _unknown(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words that aren't held or follow a spread word, with the groups that ask for them."""
-        held = _held(self.held)
+    def _questions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words that aren't held or follow a spread word, packed by word, with the groups that ask for them."""
+
+        def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+            word, last, group, trained = np.concatenate(parts, 1)
+            first, row = _distinct(_pair(_pair(word, last), group))
+            n = np.bincount(row, trained, len(first)).astype(np.int64)
+            return _dealt(word[first] % self.count, word[first], last[first], group[first], n)
+
+        parts, places = [], 0
         for part in text_slices(batches, "text"):
             hashes, size = _hashes(split_words(part.column("text")))
-            text, word, last, _, group = self._places(hashes, size)
-            spread, rare = self._spread(last), (word <= 0) | (word >= len(held["n"]))
-            trained = part.column("trained").to_numpy(zero_copy_only=False)[text]
-            asked = np.flatnonzero(spread | rare)
-            key = np.where(spread, _pair(last, word), word)[asked]
-            _, first, row = np.unique(_pair(key, group[asked].astype(np.int64)), return_index=True, return_inverse=True)
-            n = np.bincount(row, trained[asked], len(first)).astype(np.int64)
-            key, at = key[first], asked[first]
-            last = pa.array(last[at], mask=~spread[at])
-            columns = [pa.array(key), pa.array(hashes[at]), last, pa.array(n), pa.array(group[at].astype(np.int64))]
-            yield pa.record_batch(columns, ["key", "hash", "w1", "n", "group"])
-
-    def _joined(self, rows: DataFrame, words: DataFrame) -> DataFrame:
-        """For each group, what it can't know by itself: ``key``, the word's count ``alone``, and its ``chance``."""
-        asked = rows.select("text", "trained").mapInArrow(self._unknown, "key long, hash long, w1 long, n long, group long")
-        asked = asked.groupBy("key", "hash", "w1").agg(F.sum("n").alias("n"), F.collect_set("group").alias("groups"))
-        asked = asked.join(words.withColumnRenamed("n", "alone"), "hash")
-        asked = asked.withColumn("shorter", self._share(F.col("alone"), F.pow(F.lit(10.0), F.col("spelt"))))
-        asked = write_once(asked.drop("hash", "spelt"), "words")
-        return _in_context(asked, ["w1"], few=True).select(F.explode("groups").alias("group"), "key", "alone", "chance")
-
-    def _scored(self, places: pa.Table, joined: pa.Table) -> pa.Table:
+            word, last, _, group = self._places(hashes, size)
+            spread = self._spread(last)
+            asked = np.flatnonzero(spread | self._rare(word))
+            trained = np.repeat(part.column("trained").to_numpy(zero_copy_only=False), size)
+            parts.append(np.stack([x[asked].astype(np.int64) for x in (word, np.where(spread, last, START), group, trained)]))
+            places += len(asked)
+            if places >= self.places // 2:
+                yield packed(parts)
+                parts, places = [], 0
+        if places:
+            yield packed(parts)
+
+    def _answers(self, asked: pa.Table, words: pa.Table) -> pa.Table:
+        """For each group the words it asked for: count and chance if not held, and how often they follow a spread word.
+
+        Rows without a group have sums over what follows each spread word.
+        """
+        if not len(asked):
+            return pa.table([pa.array([], x) for x in _ANSWER.values()], [*_ANSWER])
+        word, last, group, n = _unpacked(asked, 4)
+        held, rare, spread = _held(self.held), np.flatnonzero(self._rare(word)), last != START
+        alone, letters = (held[x][np.where(self._rare(word), 0, word)] for x in ("n", "letters"))
+        order = np.argsort(words["hash"].to_numpy())
+        at = order[np.searchsorted(words["hash"].to_numpy(), word[rare], sorter=order)]
+        alone[rare], letters[rare] = words["n"].to_numpy()[at], 10 ** words["spelt"].to_numpy()[at]
+        shorter = self._share(alone, letters)
+        first, row = _distinct(_pair(word, last))
+        n = np.bincount(row, n, len(first)).astype(np.int64)
+        own = np.zeros((2, len(word)), np.int64)  # groups know the others
+        own[:, rare] = alone[rare], shorter[rare].view(np.int64)
+        found = _dealt(group, word, last, *own, n[row])
+
+        first, n = first[spread[first] & (n > 0)], n[spread[first] & (n > 0)]
+        kinds, of = np.unique(last[first], return_inverse=True)
+        total, kept = (np.bincount(of, x, len(kinds)).astype(np.int64) for x in (n, n > 0))
+        gain = np.bincount(of, n * np.log(n / shorter[first]), len(kinds)).astype(float)
+        none = [pa.nulls(len(kinds), x) for x in (pa.int64(), pa.int64(), pa.binary())]
+        sums = pa.table([*none, *map(pa.array, (kinds, total, kept, gain))], [*_ANSWER])
+        return pa.concat_tables([pa.Table.from_batches([found]), sums], promote_options="default")
+
+    def _answered(self, rows: DataFrame, words: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """What groups can't know by themselves, and for each spread word the number of words after it, and of different ones.
+
+        Both numbers are 0 for a word that isn't kept as a context.
+        """
+        asked = rows.select("text", "trained").mapInArrow(self._questions, "group long, size long, data binary")
+
+        def answers(asked: pa.Table, words: pa.Table) -> pa.Table:
+            return self._answers(asked, words)
+
+        schema = "group long, size long, data binary, w1 long, total long, words long, gain double"
+        found = asked.groupBy("group").cogroup(words.groupBy(F.pmod("hash", F.lit(self.count)).alias("group"))).applyInArrow(answers, schema)
+        found = write_once(found, "words")
+        sums = found.filter("w1 is not null").groupBy("w1").agg(*(F.sum(x).alias(x) for x in ("total", "words", "gain")))
+        sums = sums.filter(F.col("gain") - F.col("total") * F.log("total") > GAIN).collect()
+        after = np.zeros((2, 1 + max((x.w1 for x in sums), default=0)), np.int64)
+        for x in sums:
+            after[:, x.w1] = x.total, x.words
+        return found.filter("w1 is null").select("group", "size", "data"), after
+
+    def _counted(self, sizes: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Different grams of some places, with their numbers in training and their words; for each place its gram and its text."""
+        found = np.concatenate([_unpack(x, 4, n) for x, n in zip(data, sizes)], 1)
+        text = _running(found[3], sizes)
+        gram = _pair(_pair(found[1], found[2]), found[0])
+        first, row = _distinct(gram)
+        return gram[first], np.bincount(row, text & 1, len(first)), *found[:3, first], row, text
+
+    def _scored(self, places: pa.Table, answers: pa.Table, after: np.ndarray) -> pa.Table:
         """Score the places of a group; returns sums for each text of each run."""
         whole = places.filter(pc.is_valid(places["keys"]))
         places = places.filter(pc.is_null(places["keys"]))
         sizes, data = places["size"].to_numpy(), places["data"].to_pylist()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PLACES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // self.places, prepend=-1))
         parts = [slice(a, b) for a, b in zip(cuts, np.append(cuts[1:], len(sizes)))]
-
-        def unpack(part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = [_unpack(x, 4, n) for x, n in zip(data[part], sizes[part])]
-            text = np.concatenate([np.cumsum(x[3]) for x in found])
-            found = np.concatenate([x[:3] for x in found], 1)
-            return _pair(_pair(found[1], found[2]), found[0]), found, text
-
-        counted, found_once = [], None
-        for part in parts:
-            gram, found, text = unpack(part)
-            gram, first, row = np.unique(gram, return_index=True, return_inverse=True)
-            counted.append((gram, np.bincount(row, text & 1, len(gram)), *found[:, first]))
-            found_once = (row, text) if len(parts) == 1 else None
-        if not counted:
+        if not parts:
             return whole.drop_columns("group")
-        gram, n, word, last, older = (np.concatenate(x) for x in zip(*counted))
-        if len(counted) > 1:
-            gram, first, row = np.unique(gram, return_index=True, return_inverse=True)
-            n, word, last, older = np.bincount(row, n, len(gram)), word[first], last[first], older[first]
-        chance, alone = self._chances(gram, n, word, last, older, joined)
-        values = np.stack([np.log10(chance + _LEAST), np.log10(alone + 1), alone > 0])
+        if len(parts) == 1:
+            *counted, row, text = self._counted(sizes, data)
+        else:
+            counted = [np.concatenate(x) for x in zip(*(self._counted(sizes[x], data[x])[:5] for x in parts))]
+            first, row = _distinct(counted[0])
+            counted = [x[first] if k != 1 else np.bincount(row, x, len(first)) for k, x in enumerate(counted)]
+        gram = counted[0]
+        chance, alone = self._chances(*counted[1:], answers, after)
+        del counted
+        values = [np.log10(chance + _LEAST), np.log10(alone + 1), alone > 0]
         packed, texts = [], []
         for part in parts:
-            if found_once:
-                row, text = found_once
-            else:
-                asked, _, text = unpack(part)
-                row = np.searchsorted(gram, asked)
+            if len(parts) > 1:
+                asked, *_, row, text = self._counted(sizes[part], data[part])
+                row = np.searchsorted(gram, asked)[row]
             ends = np.cumsum(sizes[part])
             new = np.diff(text, prepend=-1) != 0
             new[ends[:-1]] = True
             starts = np.flatnonzero(new)
-            *logs, known = np.add.reduceat(values[:, row], starts, 1)
+            *logs, known = (np.add.reduceat(x[row], starts, dtype=float) for x in values)
             sums = np.stack([*map(_whole, logs), known.astype(np.int64)])
             edges = np.searchsorted(starts, np.append(0, ends))
             for a, b in zip(edges, edges[1:]):
@@ -439,36 +558,69 @@ class ContextGroups:
         return pa.concat_tables([whole, places]).drop_columns("group")
 
     def _chances(
-        self, gram: np.ndarray, n: np.ndarray, word: np.ndarray, last: np.ndarray, older: np.ndarray, joined: pa.Table
+        self, n: np.ndarray, word: np.ndarray, last: np.ndarray, older: np.ndarray, answers: pa.Table, after: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Chance of each gram's word in its longest kept context, and the counts of words that aren't held (else 0)."""
-        held, spread = _held(self.held), self._spread(last)
-        rare = (word <= 0) | (word >= len(held["n"]))
+        held, spread, rare = _held(self.held), self._spread(last), self._rare(word)
         code = np.where(rare, 0, word)
-        chance, alone = self._share(held["n"][code], 10 ** held["spelt"][code]), np.zeros(len(word), np.int64)
-        order = np.argsort(joined["key"].to_numpy())
-        keys, counts, chances = (joined[x].to_numpy()[order] for x in ("key", "alone", "chance"))
+        chance, alone = self._share(held["n"][code], held["letters"][code]), np.zeros(len(word), np.int64)
         asked = np.flatnonzero(rare | spread)
-        at = np.searchsorted(keys, np.where(spread, _pair(last, word), word)[asked])
-        chance[asked] = chances[at]
-        alone[asked] = np.where(rare[asked], counts[at], 0)
-        near = ~spread
-        chance[near] = _grow(last[near], _pair(last, word)[near], n[near], chance[near])
-        return _grow(_pair(last, older), gram, n, chance), alone
+        if len(asked):
+            *keys, counts, shorter, follows = _unpacked(answers, 5)
+            keys = _pair(*keys)
+            order = np.argsort(keys)
+            at = order[np.searchsorted(keys, _pair(word[asked], np.where(spread, last, START)[asked]), sorter=order)]
+            chance[asked] = np.where(rare[asked], shorter.view(np.float64)[at], chance[asked])
+            alone[asked] = counts[at]
+            total, words = after[:, np.where(spread[asked] & (last[asked] < after.shape[1]), last[asked], 0)]
+            chance[asked] = np.where(total > 0, (follows[at] + words * chance[asked]) / np.maximum(total + words, 1), chance[asked])
+        near = np.flatnonzero(~spread)
+        first, row = _distinct(_pair(last[near], word[near]))
+        chance[near] = _smooth(last[near[first]], np.bincount(row, n[near], len(first)), chance[near[first]])[row]
+        return _smooth(_pair(last, older), n, chance), alone
 
     def score(self, rows: DataFrame, words: DataFrame) -> DataFrame:
         """Score ``asked`` rows: ``key``, ``n_tokens``, ``n_known``, ``base`` (sum of log10 of counts plus one) and ``score``."""
         kind = rows.schema["key"].dataType.simpleString()
         run = f"run long, keys array<{kind}>, size long, data binary"
+        answers, after = self._answered(rows, words)
 
-        def scored(places: pa.Table, joined: pa.Table) -> pa.Table:
-            return self._scored(places, joined)
+        def scored(places: pa.Table, answers: pa.Table) -> pa.Table:
+            return self._scored(places, answers, after)
 
         places = rows.mapInArrow(self._runs, f"group long, {run}").groupBy("group")
-        sums = places.cogroup(self._joined(rows, words).groupBy("group")).applyInArrow(scored, run)
+        sums = places.cogroup(answers.groupBy("group")).applyInArrow(scored, run)
         return sums.groupBy("run").applyInArrow(_added, f"key {kind}, n_tokens long, n_known long, base double, score double")
 
 
+#: Columns of what is sent to groups.
+_ANSWER = {
+    "group": pa.int64(), "size": pa.int64(), "data": pa.binary(), "w1": pa.int64(), "total": pa.int64(), "words": pa.int64(), "gain": pa.float64()
+}
+
+
+def _dealt(group: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Pack columns of whole numbers into a row for each group."""
+    order = np.argsort(group, kind="stable")
+    own, starts = np.unique(group[order], return_index=True)
+    columns = [x[order] for x in columns]
+    edges = np.append(starts, len(order))
+    packed = [_pack(*(x[a:b] for x in columns)) for a, b in zip(edges, edges[1:])]
+    return pa.record_batch([pa.array(own.astype(np.int64)), pa.array(np.diff(edges)), pa.array(packed, pa.binary())], ["group", "size", "data"])
+
+
+def _unpacked(rows: pa.Table, columns: int) -> np.ndarray:
+    """The columns of all rows that ``_dealt`` packed."""
+    return np.concatenate([_unpack(x, columns, n) for x, n in zip(rows["data"].to_pylist(), rows["size"].to_pylist())], 1)
+
+
+def _running(steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Running sums that begin anew with each run of a size."""
+    sums = np.cumsum(steps)
+    starts = np.cumsum(sizes) - sizes
+    return sums - np.repeat(sums[starts] - steps[starts], sizes)
+
+
 def _added(parts: pa.Table) -> pa.Table:
     """Add up the sums of a run's texts."""
     whole = parts.filter(pc.is_valid(parts["keys"]))
@@ -506,14 +658,15 @@ def score_texts(docs: DataFrame, trained_on: DataFrame | Column, key: str = "doc
         rows = rows.union(trained_on.select(none, text, yes, no))
     else:
         rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(trained_on, no).alias("trained"), yes.alias("asked"))
-    words = write_once(word_counts(rows), "words")
     size = rows.agg(F.count_if("trained").alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    count = 1 + size.bytes // GROUP_BYTES
+    words = write_once(word_counts(rows, count), "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("words")).first()
     tokens, distinct = totals.n + size.texts, totals.words + (size.texts > 0)
     tree = build_tree(words.filter("n > 0"), size.texts)
     words = spelt_words(words, tree)
     end = docs.sparkSession.createDataFrame([(STOP, size.texts, float(np.log10(max(size.texts, 1) / max(tokens, 1))))], words.schema)
-    groups = ContextGroups(held_words(words, end), tokens, distinct, 1 + size.bytes // GROUP_BYTES)
+    groups = ContextGroups(held_words(words, end), tokens, distinct, count, SPREAD, PLACES)
     found = groups.score(rows, words.union(end)).withColumnRenamed("key", key)
     base = F.col("base") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
     return found.select(key, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")

@@ -6,10 +6,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -218,6 +221,23 @@ def test_whole_texts_get_the_chances_of_their_words(spark, monkeypatch, places,
         assert (x.doc_id, x.n_tokens, x.n_known) == (key, size, known) and x.score == pytest.approx(score)
 
 
+def test_a_run_of_texts_takes_little_memory(monkeypatch, scratch):
+    """A task that deals out the words of texts holds one run of places, not many copies of it; the texts are made up."""
+    pq.write_table(pa.table({"hash": [suffix_tree.STOP], "n": [9], "spelt": [-1.0]}), f"{scratch}/held.parquet")
+    monkeypatch.setattr(suffix_tree, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [" ".join(f"w{(i * 7919 + k * k) % 5000}" for k in range(1000)) for i in range(1500)]
+    yes = pa.array([True] * len(texts))
+    rows = pa.record_batch([pa.array(range(len(texts))), pa.array(texts), yes, yes], ["key", "text", "trained", "asked"])
+    groups = suffix_tree.ContextGroups(scratch, 1_500_000, 5000, 9, suffix_tree.SPREAD, suffix_tree.PLACES)
+    places = sum(sum(x.column("size").to_pylist()[1:]) for x in groups._runs([rows]))
+    tracemalloc.start()
+    for _ in groups._runs([rows]):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert places == 1001 * len(texts) and peak < 80 << 20
+
+
 def test_letters_that_tell_only_together_are_kept(spark):
     """What follows "b" is about as frequent anywhere, but "ab" is followed by "x" alone."""
     made = [("abx", 2), ("cbe", 4), ("e" * 100 + "x" * 14, 1)]
